@@ -79,3 +79,59 @@ def orders_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_orders(spark: SparkSession, data_dir: str) -> list[dict]:
     """Evaluate the silver orders gate and raise ``QualityGateError`` when a rule fails."""
     return quality.enforce(orders_quality_gate(spark, data_dir), what="orders gate")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables (views named after them), used to test the
+# queries above.  ``upper_full`` is full Unicode upper-casing (registered by the
+# tests); it only appears in statements of queries with run-time columns.
+STRIP_SQL = "trim({}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
+
+CURRENT_BRONZE_ORDERS_SQL = """
+SELECT r.* FROM raw_orders r
+WHERE EXISTS (SELECT 1 FROM table_snapshots s
+              WHERE s.snapshot_id = r.snapshot_id AND s.table_name = 'bronze.orders')
+  AND NOT EXISTS (SELECT 1 FROM order_deletes d JOIN table_snapshots s ON s.snapshot_id = d.snapshot_id
+                  WHERE d.row_id = r.row_id AND s.table_name = 'bronze.orders' AND s.operation = 'delete')
+"""
+
+UNCOMMITTED_ORDER_ROWS_SQL = """
+SELECT r.* FROM raw_orders r
+WHERE NOT EXISTS (SELECT 1 FROM table_snapshots s
+                  WHERE s.snapshot_id = r.snapshot_id AND s.table_name = 'bronze.orders')
+"""
+
+KEPT_ORDERS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, row_id DESC) AS rn
+  FROM ({CURRENT_BRONZE_ORDERS_SQL})) WHERE rn = 1
+"""
+
+CLEAN_ORDERS_SQL = f"""
+SELECT order_id, upper_full({STRIP_SQL.format('customer_name')}) AS customer_name,
+       upper_full({STRIP_SQL.format('category')}) AS category, amount, payment_method, status,
+       status IN ('COMPLETED', 'SHIPPED') AS is_delivered, order_timestamp
+FROM ({KEPT_ORDERS_SQL})
+"""
+
+SALES_FINANCIAL_KPIS_SQL = f"""
+SELECT category, count(*) AS total_orders, count(*) FILTER (WHERE is_delivered) AS successful_orders,
+       round(sum(CASE WHEN is_delivered THEN amount ELSE 0.0 END), 2) AS total_revenue,
+       round(avg(CASE WHEN is_delivered THEN amount END), 2) AS avg_order_value
+FROM ({CLEAN_ORDERS_SQL}) GROUP BY category
+"""
+
+CHECK_POSITIVE_AMOUNTS_SQL = f"""
+SELECT 'positive_amount' AS rule, count(*) FILTER (WHERE amount <= 0) AS failures,
+       count(*) FILTER (WHERE amount <= 0) = 0 AS passed
+FROM ({KEPT_ORDERS_SQL})
+"""
+
+CHECK_DUPLICATE_ORDER_IDS_SQL = f"""
+SELECT 'unique_order_id' AS rule, count(*) AS failures, count(*) = 0 AS passed
+FROM (SELECT order_id FROM ({KEPT_ORDERS_SQL}) GROUP BY order_id HAVING count(*) > 1)
+"""
+
+ORDERS_QUALITY_GATE_SQL = f"""
+{CHECK_POSITIVE_AMOUNTS_SQL} UNION ALL {CHECK_DUPLICATE_ORDER_IDS_SQL}
+"""
