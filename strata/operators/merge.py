@@ -1,0 +1,64 @@
+"""Keyed merge (upsert) into a hash-bucketed Parquet table.
+
+The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.  A merge
+rewrites only the buckets that hold a changed key: those folders are read
+(partition pruning), rows of changed keys are replaced, the result is
+checkpointed to cut its lineage from the files it is about to replace, and the
+buckets are overwritten in place with dynamic partition overwrite.  Buckets
+without changed keys are not touched, so a daily batch costs its own size
+plus the touched buckets, not the whole table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata import runtime
+
+BUCKET = "_bucket"
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """Bucket number of a key (NULL keys hash to one fixed bucket)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Full write of a keyed table as hash buckets, one folder per bucket."""
+    (
+        df.withColumn(BUCKET, bucket_of(key, buckets))
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def read_bucketed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(path).select(*columns)
+
+
+def merge_by_key(spark: SparkSession, path: str, key: str, buckets: int, changed: DataFrame) -> list[int]:
+    """Replace the rows of the keys in ``changed`` (insert new keys); leave other keys as they are.
+
+    ``changed`` holds the complete new row of every changed key, in the table's
+    column layout.  Returns the rewritten bucket numbers.
+    """
+    runtime.shared_dir(spark)
+    changed = changed.withColumn(BUCKET, bucket_of(key, buckets))
+    touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
+    if not touched:
+        return []
+    existing = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
+    keys = changed.select(F.col(key).alias("_k")).distinct()
+    kept = existing.join(keys, existing[key].eqNullSafe(keys["_k"]), "left_anti")
+    merged = kept.unionByName(changed.select(*existing.columns)).checkpoint(eager=True)
+    (
+        merged.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+    return touched

@@ -180,7 +180,6 @@ class Warehouse:
         self.spark, self.root = spark, root.rstrip("/")
         self.history_bases = dict(history_bases or {})
         self.table_bases = dict(table_bases or {})
-        self._replaced: set[str] = set()
 
     def path(self, name: str) -> str:
         layer, table = name.split(".", 1)
@@ -218,17 +217,15 @@ class Warehouse:
 
     # ---------------------------------------------------------- plain tables
     def read(self, name: str) -> DataFrame:
-        """Current rows of a plain table (its base, if any, plus its own files)."""
+        """Current rows of a table: a history table's current rows, or a plain table's
+        base (if any) followed by its own files."""
         if name in HISTORY_TABLES:
             return self.history(name).current().drop("row_id", "snapshot_id")
         own = self.spark.read.parquet(self.path(name))
-        if name in schemas.TABLES and name not in self._replaced:
-            own = self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
         base = self.table_bases.get(name)
         if base is None:
             return own
-        base_df = self.spark.read.parquet(base)
-        return align(base_df, T.StructType([base_df.schema[c] for c in own.columns])).unionByName(own)
+        return align(self.spark.read.parquet(base), own.schema).unionByName(own)
 
     def full_refresh(self, name: str, df: DataFrame) -> None:
         """Replace the rows of a plain table, keeping its fixed schema."""
@@ -238,7 +235,6 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> None:
         """Drop and recreate a plain table with ``df``'s schema."""
         self.table_bases.pop(name, None)
-        self._replaced.add(name)
         df.write.mode("overwrite").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
