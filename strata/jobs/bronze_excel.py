@@ -23,9 +23,7 @@ GOLD_EXCEL = "gold.excel_sales_kpis"
 
 def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
     runtime.prepare(spark)
-    wh = Warehouse(spark, runtime.new_run_dir(spark, label))
-    wh.ensure_tables()
-    return wh
+    return Warehouse(spark, runtime.new_run_dir(spark, label))
 
 
 def load_workbooks(wh: Warehouse, folder: str, now: _dt.datetime) -> list[dict]:

@@ -18,6 +18,7 @@ from strata import runtime, schemas
 from strata.operators import merge
 from strata.plans import history, orders, quality
 from strata.runtime import table_path
+from strata.sources import order_batch
 from strata.warehouse.store import HistoryBase, Warehouse
 
 ORDERS = history.ORDERS_TABLE
@@ -42,7 +43,6 @@ def open_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
         history_bases={ORDERS: base},
         table_bases={"bronze.raw_users": table_path(data_dir, "raw_users")},
     )
-    wh.ensure_tables()
     return wh
 
 
@@ -175,7 +175,7 @@ def upsert_orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the three layers and nine tables; list them with their current row counts."""
     wh = open_warehouse(spark, data_dir, "ensure-tables")
-    listing = wh.list_tables()
+    listing = wh.ensure_tables()
     counts = [(f"{layer}.{name}", wh.read(f"{layer}.{name}").count())
               for layer, name in [(r["layer"], r["table_name"]) for r in listing.collect()]]
     sizes = spark.createDataFrame(counts, "qualified string, row_count bigint")
@@ -186,3 +186,22 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         .orderBy("layer", "table_name")
     )
 
+
+
+# --------------------------------------------------------------- batch loads
+def append_order_batch(wh: Warehouse, path: str, now: _dt.datetime) -> dict:
+    """Append a landed JSON-lines batch to bronze orders as one new commit.
+
+    The rows are written under the new snapshot's own folder and the commit row
+    is appended last, so a write that fails before its commit leaves the table
+    unchanged and a rerun is safe.
+    """
+    rows = order_batch.stamp_batch(order_batch.read_order_batch(wh.spark, path), now)
+    return wh.history(ORDERS).append(rows, now)
+
+
+def ingest_order_batch(spark: SparkSession, data_dir: str, batch_path: str) -> DataFrame:
+    """Append the batch at ``batch_path`` to bronze orders; return the appended rows."""
+    wh = open_warehouse(spark, data_dir, "order-batch")
+    commit = append_order_batch(wh, batch_path, runtime.run_time())
+    return committed_rows_of(wh, commit["snapshot_id"])

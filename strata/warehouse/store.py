@@ -75,7 +75,10 @@ class HistoryTable:
                 self.spark.createDataFrame([], schema).write.mode("append").parquet(self._own(part) + "/init")
 
     def _read(self, part: str, schema: T.StructType, base_path: str | None) -> DataFrame:
-        own = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self._own(part))
+        if _exists(self.spark, self._own(part)):
+            own = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self._own(part))
+        else:
+            own = self.spark.createDataFrame([], schema)
         if base_path is None:
             return own
         base = self.spark.read.schema(schema).parquet(base_path)
@@ -189,7 +192,11 @@ class Warehouse:
 
     # --------------------------------------------------------------- DDL
     def ensure_tables(self) -> DataFrame:
-        """Create every layer and table that is missing; return the listing."""
+        """Create every layer and table that is missing; return the listing.
+
+        Reads and writes also work on tables that were never created: a missing
+        table reads as empty with its fixed schema.
+        """
         for name, schema in schemas.TABLES.items():
             if name in HISTORY_TABLES:
                 self.history(name).ensure()
@@ -221,7 +228,10 @@ class Warehouse:
         base (if any) followed by its own files."""
         if name in HISTORY_TABLES:
             return self.history(name).current().drop("row_id", "snapshot_id")
-        own = self.spark.read.parquet(self.path(name))
+        if _exists(self.spark, self.path(name)):
+            own = self.spark.read.parquet(self.path(name))
+        else:
+            own = self.spark.createDataFrame([], schemas.TABLES[name])
         base = self.table_bases.get(name)
         if base is None:
             return own
