@@ -168,7 +168,7 @@ def upsert_orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         silver = orders.clean_orders(table.as_of(parent), runtime.run_time())
     merge.write_bucketed(silver, path, "order_id", SILVER_BUCKETS)
     upsert_silver_orders(wh, path, latest, runtime.run_time())
-    return merge.read_bucketed(spark, path, list(orders.SILVER_COLUMNS))
+    return merge.read_bucketed(spark, path, schemas.SILVER_ORDERS)
 
 
 # ------------------------------------------------------------------ DDL + listing

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata import runtime
 
@@ -35,8 +36,10 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
     )
 
 
-def read_bucketed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a bucketed table in ``schema``'s layout (an empty table reads as empty)."""
+    with_bucket = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+    return spark.read.schema(with_bucket).parquet(path).select(*schema.fieldNames())
 
 
 def merge_by_key(spark: SparkSession, path: str, key: str, buckets: int, changed: DataFrame) -> list[int]:
@@ -50,7 +53,7 @@ def merge_by_key(spark: SparkSession, path: str, key: str, buckets: int, changed
     touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
     if not touched:
         return []
-    existing = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
+    existing = spark.read.schema(changed.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
     keys = changed.select(F.col(key).alias("_k")).distinct()
     kept = existing.join(keys, existing[key].eqNullSafe(keys["_k"]), "left_anti")
     merged = kept.unionByName(changed.select(*existing.columns)).checkpoint(eager=True)

@@ -71,11 +71,11 @@ class HistoryTable:
     def ensure(self) -> None:
         """Create the three log folders, each holding an empty file with its schema."""
         for part, schema in (("rows", self.schema), ("deletes", DELETE_SCHEMA), ("commits", COMMIT_SCHEMA)):
-            if not _exists(self.spark, self._own(part)):
+            if not path_exists(self.spark, self._own(part)):
                 self.spark.createDataFrame([], schema).write.mode("append").parquet(self._own(part) + "/init")
 
     def _read(self, part: str, schema: T.StructType, base_path: str | None) -> DataFrame:
-        if _exists(self.spark, self._own(part)):
+        if path_exists(self.spark, self._own(part)):
             own = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self._own(part))
         else:
             own = self.spark.createDataFrame([], schema)
@@ -161,7 +161,8 @@ class HistoryTable:
         return [self.delete_where(F.lit(True), now), self.append(df, now)]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     try:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -200,7 +201,7 @@ class Warehouse:
         for name, schema in schemas.TABLES.items():
             if name in HISTORY_TABLES:
                 self.history(name).ensure()
-            elif not _exists(self.spark, self.path(name)):
+            elif not path_exists(self.spark, self.path(name)):
                 self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
         return self.list_tables()
 
@@ -228,7 +229,7 @@ class Warehouse:
         base (if any) followed by its own files."""
         if name in HISTORY_TABLES:
             return self.history(name).current().drop("row_id", "snapshot_id")
-        if _exists(self.spark, self.path(name)):
+        if path_exists(self.spark, self.path(name)):
             own = self.spark.read.parquet(self.path(name))
         else:
             own = self.spark.createDataFrame([], schemas.TABLES[name])
