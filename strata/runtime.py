@@ -69,3 +69,32 @@ def run_time(now: _dt.datetime | None = None) -> _dt.datetime:
 def table_path(data_dir: str, name: str) -> str:
     """Location of one input table (a Parquet file or folder) under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by the Python workers, once per session.
+
+    Operators that run Python on executors (``mapInPandas`` decoders) need
+    their module there.  The package folder (this package by default) is zipped
+    on the driver and added with ``addPyFile``, which is what ``--py-files``
+    does for a submitted job.
+    """
+    import os
+    import shutil
+
+    sc = _context(spark)
+    if sc is None:
+        return
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (id(sc._jsc), package_dir)
+    if key in _SHIPPED:
+        return
+    parent, name = os.path.split(package_dir)
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="strata-pkg-"), name), "zip", root_dir=parent, base_dir=name
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

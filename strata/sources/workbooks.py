@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata import schemas
+from strata import runtime, schemas
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -235,6 +235,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_name`` is the workbook path relative to ``folder``.
     """
+    runtime.ship_package(spark)
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
