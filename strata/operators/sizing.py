@@ -1,9 +1,12 @@
 """Size-checked broadcast.
 
-A side is broadcast only after counting it and finding it under a bound; past
-the bound the plain DataFrame is returned and Spark shuffles both sides.  The
-count runs on small, fixed-size tables (commit log, rule table), so it costs one
-short job.
+A side is broadcast only after its size is checked against a bound.  The check
+first reads Catalyst's size estimate of the optimised plan (for a file scan
+this is the files' size, an upper bound even after filters; no job runs).  When
+the estimate is over the byte bound, the rows are counted (one short job,
+reading at most ``max_rows + 1`` rows) and the side is broadcast only if the
+count is under the row bound.  Past both bounds the plain DataFrame is
+returned and Spark's planner shuffles both sides.
 """
 
 from __future__ import annotations
@@ -11,14 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound for broadcasting a dimension-like side.
+# Byte bound on the estimated size of a broadcast side.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Row bound for broadcasting a side whose byte estimate is not conclusive.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's estimate of the plan's output size in bytes, when available."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when ``df`` is provably small, else ``df``."""
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
+        return F.broadcast(df)
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:

@@ -23,21 +23,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ordering keys pack (ingested_at micros + 1, row_id) into one decimal so a plain
-# numeric max (hash aggregation) finds the latest row; row ids stay below 10**20.
+# Ordering keys pack (ingested_at, row_id) into one number so a plain numeric max
+# (hash aggregation) finds the latest row.  The compact form is a bigint built
+# from the dense rank of the timestamp and the row id; it is used when a checked
+# bound shows both fit in 63 bits.  Otherwise a decimal(38,0) holds
+# (micros + 1) * 10**20 + row_id, for row ids below 10**20.
 _ROW_SPACE = 10**20
 _KEY_TYPE = "decimal(38,0)"
-
-
-def ordering_key(ts_col: str = "ingested_at", id_col: str = "row_id"):
-    """Packed (timestamp desc, row id desc) ordering; NULL timestamps rank lowest."""
+# Most distinct timestamps ranked for the compact key (the rank table is broadcast).
+MAX_RANKED_STAMPS = 1 << 22
+
+
+class OrderingKey:
+    """A packed (timestamp, row id) ordering: greater key = later row."""
+
+    def __init__(self, id_bits: int | None):
+        self.id_bits = id_bits
+
+    @property
+    def compact(self) -> bool:
+        return self.id_bits is not None
+
+    def row_id(self, key_col: str):
+        """The row id packed into a key column."""
+        if self.compact:
+            return F.col(key_col).bitwiseAND(F.lit((1 << self.id_bits) - 1))
+        return F.pmod(F.col(key_col), F.lit(str(_ROW_SPACE)).cast(_KEY_TYPE)).cast("bigint")
+
+
+def add_ordering_key(df: DataFrame, out: str = "_key", ts_col: str = "ingested_at",
+                     id_col: str = "row_id") -> tuple[DataFrame, OrderingKey]:
+    """Add ``out``, a numeric key ordering rows by ``ts_col`` then ``id_col`` (NULL time lowest)."""
+    stamps = df.select(ts_col).distinct()
+    n = stamps.limit(MAX_RANKED_STAMPS + 1).count()
+    lo, hi = df.agg(F.min(id_col), F.max(id_col)).collect()[0]
+    rank_bits = max(1, int(n + 1).bit_length())
+    id_bits = max(1, int(hi or 0).bit_length())
+    if n <= MAX_RANKED_STAMPS and (lo is None or lo >= 0) and rank_bits + id_bits <= 63:
+        ranks = stamps.filter(F.col(ts_col).isNotNull()).select(
+            ts_col, F.dense_rank().over(Window.orderBy(ts_col)).cast("bigint").alias("_rank")
+        )
+        keyed = df.join(F.broadcast(ranks), ts_col, "left")
+        key = F.shiftleft(F.coalesce(F.col("_rank"), F.lit(0).cast("bigint")), id_bits).bitwiseOR(F.col(id_col))
+        return keyed.withColumn(out, key).drop("_rank"), OrderingKey(id_bits)
     micros = F.coalesce(F.unix_micros(F.col(ts_col)) + 1, F.lit(0)).cast(_KEY_TYPE)
-    return micros * F.lit(str(_ROW_SPACE)).cast(_KEY_TYPE) + F.col(id_col).cast(_KEY_TYPE)
-
-
-def key_row_id(key_col: str):
-    """The row id packed into an ordering key."""
-    return F.pmod(F.col(key_col), F.lit(str(_ROW_SPACE)).cast(_KEY_TYPE)).cast("bigint")
+    key = micros * F.lit(str(_ROW_SPACE)).cast(_KEY_TYPE) + F.col(id_col).cast(_KEY_TYPE)
+    return df.withColumn(out, key), OrderingKey(None)
 
 
 def levels_for(max_seq: int) -> int:
@@ -87,11 +118,8 @@ def kept_changes(rows: DataFrame, key: str, born: str, died: str, order: str, ma
         .agg(F.max(order).alias("_best"))
     )
     events = (
-        base.select(key, F.col(born).cast("bigint").alias("_at"))
-        .unionByName(
-            base.filter(F.col(died).isNotNull()).select(key, F.col(died).cast("bigint").alias("_at"))
-        )
-        .filter(F.col("_at") < end)
+        base.select(key, F.explode(F.array(F.col(born).cast("bigint"), F.col(died).cast("bigint"))).alias("_at"))
+        .filter(F.col("_at").isNotNull() & (F.col("_at") < end))
         .distinct()
     )
     probes = events.withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.lit(levels)))).withColumn(

@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata import runtime
 from strata.functions import round_money, upper_stripped
 from strata.operators.sizing import broadcast_if_small
-from strata.operators.sweep import kept_changes, key_row_id, ordering_key
+from strata.operators.sweep import OrderingKey, add_ordering_key, kept_changes
 from strata.plans import history
 from strata.plans.orders import DELIVERED_STATUSES
 
@@ -37,16 +38,20 @@ def _max_seq(snapshots: DataFrame, table: str) -> int:
     return 0 if got is None else int(got)
 
 
-def _contributions(changes: DataFrame, rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
+def _contributions(changes: DataFrame, rows: DataFrame, measures: dict[str, Column], key: OrderingKey) -> DataFrame:
     """Signed per-change contributions: +measures of the new kept row, - of the old one."""
     projected = rows.select("row_id", *[m.alias(name) for name, m in measures.items()])
-    new = changes.filter(F.col("_new").isNotNull()).select(
-        F.col("_at"), key_row_id("_new").alias("row_id"), F.lit(1).alias("_sign")
+    sides = F.array(
+        F.struct(F.col("_new").alias("_k"), F.lit(1).alias("_sign")),
+        F.struct(F.col("_old").alias("_k"), F.lit(-1).alias("_sign")),
     )
-    old = changes.filter(F.col("_old").isNotNull()).select(
-        F.col("_at"), key_row_id("_old").alias("row_id"), F.lit(-1).alias("_sign")
+    signed = (
+        changes.select("_at", F.explode(sides).alias("_s"))
+        .filter(F.col("_s._k").isNotNull())
+        .select("_at", F.col("_s._k").alias("_k"), F.col("_s._sign").alias("_sign"))
+        .select("_at", key.row_id("_k").alias("row_id"), "_sign")
     )
-    return new.unionByName(old).join(projected, "row_id", "inner")
+    return signed.join(projected, "row_id", "inner")
 
 
 def _per_snapshot(deltas: DataFrame, group: str | None, sums: list[str], snapshots: DataFrame,
@@ -76,16 +81,25 @@ def _per_snapshot(deltas: DataFrame, group: str | None, sums: list[str], snapsho
 
 
 def _kept_state(rows: DataFrame, deletes: DataFrame, snapshots: DataFrame, table: str):
+    """Narrow lifetimes of the committed rows, checkpointed once, and the kept-row changes.
+
+    The lifetimes feed four passes (node maxima, change points, and both sides
+    of the contributions); a reliable checkpoint in the shared folder computes
+    the delete join once and cuts the lineage the passes would otherwise repeat.
+    """
+    runtime.shared_dir(rows.sparkSession)
     max_seq = _max_seq(snapshots, table)
-    life = _lifetimes(rows, deletes, snapshots, table).withColumn("_key", ordering_key())
+    narrow = rows.select("row_id", "snapshot_id", "order_id", "category", "amount", "status", "ingested_at")
+    life, key = add_ordering_key(_lifetimes(narrow, deletes, snapshots, table))
+    life = life.drop("snapshot_id", "ingested_at").checkpoint(eager=True)
     changes = kept_changes(life, "order_id", "_born", "_died", "_key", max_seq)
-    return life, changes, max_seq
+    return life, changes, max_seq, key
 
 
 def sales_kpis_by_snapshot(rows: DataFrame, deletes: DataFrame, snapshots: DataFrame,
                            table: str = history.ORDERS_TABLE) -> DataFrame:
     """Per commit and category: the KPIs the gold model gives over the rows as of that commit."""
-    life, changes, max_seq = _kept_state(rows, deletes, snapshots, table)
+    life, changes, max_seq, key = _kept_state(rows, deletes, snapshots, table)
     delivered = F.col("status").isin(*DELIVERED_STATUSES)
     amount = F.col("amount").cast(_DEC)
     zero = F.lit(0).cast(_DEC)
@@ -97,7 +111,7 @@ def sales_kpis_by_snapshot(rows: DataFrame, deletes: DataFrame, snapshots: DataF
         "revenue": F.when(delivered, F.coalesce(amount, zero)).otherwise(zero),
         "n_delivered_amounts": F.when(delivered & amount.isNotNull(), 1).otherwise(0).cast("bigint"),
     }
-    deltas = _contributions(changes, life, measures)
+    deltas = _contributions(changes, life, measures, key)
     sums = ["n_orders", "n_delivered", "n_revenue_terms", "revenue", "n_delivered_amounts"]
     state = _per_snapshot(deltas, "category", sums, snapshots, table, max_seq)
     return state.filter(F.col("n_orders") > 0).select(
@@ -122,12 +136,12 @@ def orders_gate_by_snapshot(rows: DataFrame, deletes: DataFrame, snapshots: Data
     so ``unique_order_id`` is evaluated by counting ids whose kept-row count at a
     commit exceeds one.
     """
-    life, changes, max_seq = _kept_state(rows, deletes, snapshots, table)
+    life, changes, max_seq, key = _kept_state(rows, deletes, snapshots, table)
     measures = {
         "bad_amounts": F.when(F.col("amount") <= 0, 1).otherwise(0).cast("bigint"),
         "silver_rows": F.lit(1).cast("bigint"),
     }
-    deltas = _contributions(changes, life, measures)
+    deltas = _contributions(changes, life, measures, key)
     state = _per_snapshot(deltas, None, ["bad_amounts", "silver_rows"], snapshots, table, max_seq)
     # Ids holding more than one silver row at a commit: per id and change point
     # the kept-row count is 1 (a kept row) or 0, as the change points show.
