@@ -205,3 +205,49 @@ def ingest_order_batch(spark: SparkSession, data_dir: str, batch_path: str) -> D
     wh = open_warehouse(spark, data_dir, "order-batch")
     commit = append_order_batch(wh, batch_path, runtime.run_time())
     return committed_rows_of(wh, commit["snapshot_id"])
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables for the jobs above whose results SQL can state.
+def _reference_sql() -> dict[str, str]:
+    from strata.jobs.history import rows_as_of_sql
+    from strata.jobs.orders import CURRENT_BRONZE_ORDERS_SQL, ORDERS_QUALITY_GATE_SQL
+
+    commits = "SELECT * FROM table_snapshots WHERE table_name = 'bronze.orders'"
+    latest_delete_parent_seq = f"""
+SELECT sequence_number FROM ({commits}) WHERE snapshot_id =
+  (SELECT parent_id FROM ({commits}) WHERE operation = 'delete' ORDER BY sequence_number DESC LIMIT 1)
+"""
+    latest_seq = f"SELECT max(sequence_number) FROM ({commits})"
+    business = ", ".join(schemas.BRONZE_ORDERS.fieldNames())
+    deleted = "category = 'Audio & Video'"
+    return {
+        "delete": f"""
+SELECT count(*) FILTER (WHERE {deleted}) AS deleted_rows,
+       count(*) FILTER (WHERE NOT coalesce({deleted}, false)) AS remaining_rows
+FROM ({CURRENT_BRONZE_ORDERS_SQL})
+""",
+        "restore": f"""
+SELECT {business} FROM ({rows_as_of_sql(latest_delete_parent_seq)}) WHERE category = 'Outdoor Gear'
+""",
+        "recovery": f"""
+WITH cur AS ({CURRENT_BRONZE_ORDERS_SQL}),
+before AS ({rows_as_of_sql(latest_seq)}),
+steps AS (
+  SELECT 1 AS step, 'before_delete' AS step_name, amount FROM cur
+  UNION ALL SELECT 2, 'after_delete', amount FROM cur WHERE NOT coalesce({deleted}, false)
+  UNION ALL SELECT 3, 'as_of_before_delete', amount FROM before
+  UNION ALL SELECT 4, 'after_restore', amount FROM cur WHERE NOT coalesce({deleted}, false)
+  UNION ALL SELECT 4, 'after_restore', amount FROM before WHERE {deleted})
+SELECT CAST(step AS INTEGER) AS step, step_name, count(*) AS order_count, round(sum(amount), 2) AS total_amount
+FROM steps GROUP BY step, step_name
+""",
+        "elt": ORDERS_QUALITY_GATE_SQL,
+    }
+
+
+_SQL = _reference_sql()
+DELETE_ORDERS_WHERE_SQL = _SQL["delete"]
+RESTORE_DELETED_ORDERS_SQL = _SQL["restore"]
+RECOVERY_RECONCILIATION_SQL = _SQL["recovery"]
+ORDERS_ELT_RUN_SQL = _SQL["elt"]

@@ -101,3 +101,17 @@ def users_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = open_warehouse(spark, data_dir, "users-models")
     run_users_models(wh, runtime.run_time())
     return wh.read(GOLD_USERS)
+
+
+def rejected_user_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses the users load sets aside (status other than 200)."""
+    runtime.prepare(spark)
+    return json_users.rejected_payloads(tables.user_payloads(spark, data_dir))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over ``user_payloads``, used to test the listing above.
+REJECTED_USER_PAYLOADS_SQL = """
+SELECT payload_id, fetched_at, source_url, status_code FROM user_payloads
+WHERE NOT coalesce(status_code = 200, false)
+"""

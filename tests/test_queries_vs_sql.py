@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.jobs import access, excel, history, orders, quality, users
+from strata.jobs import access, bronze_orders, bronze_users, excel, history, orders, quality, users
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -53,3 +53,19 @@ def test_query_matches_reference_sql(spark, duck, sf_dir, fn, sql, drop):
     got = fn(spark, sf_dir).toPandas()
     want = duck.execute(sql).df()
     assert_same_rows(got, want, drop=drop)
+
+
+WRITING_CASES = [
+    (bronze_orders.delete_orders_where, bronze_orders.DELETE_ORDERS_WHERE_SQL, ()),
+    (bronze_orders.restore_deleted_orders, bronze_orders.RESTORE_DELETED_ORDERS_SQL, ()),
+    (bronze_orders.recovery_reconciliation, bronze_orders.RECOVERY_RECONCILIATION_SQL, ()),
+    (bronze_orders.orders_elt_run, bronze_orders.ORDERS_ELT_RUN_SQL, ()),
+    (bronze_users.rejected_user_payloads, bronze_users.REJECTED_USER_PAYLOADS_SQL, ()),
+]
+
+
+@pytest.mark.parametrize("fn,sql,drop", WRITING_CASES, ids=[c[0].__name__ for c in WRITING_CASES])
+def test_writing_job_matches_reference_sql(spark, duck, sf_dir, fn, sql, drop):
+    got = fn(spark, sf_dir).toPandas()
+    want = duck.execute(sql).df()
+    assert_same_rows(got, want, drop=drop)
