@@ -131,6 +131,7 @@ def test_flatten_made_up_payloads(spark):
 
 
 def test_malformed_accepted_body_fails(spark):
+    # A deliberately truncated body, made up for the test.
     payloads = spark.createDataFrame([(1, NOW, "u", 200, "[{\"id\": 1,")], schemas.USER_PAYLOADS)
     with pytest.raises(Exception):
         json_users.ingest_json_users(payloads, NOW).collect()
@@ -162,6 +163,7 @@ def test_order_batch_keeps_every_record(spark, tmp_path):
     assert len(rows) == 3
     assert rows[0]["order_timestamp"] == dt.datetime(2026, 9, 10, 8, 0, 0, 1)
     assert rows[0]["customer_name"] == " x " and rows[2]["amount"] is None
+    # A deliberately truncated record, made up for the test.
     (path / "part-1.json").write_text('{"order_id": "B", "amount": ')
     with pytest.raises(Exception):
         order_batch.read_order_batch(spark, str(path)).collect()
