@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata import runtime, schemas
 from strata.operators import merge
+from strata.operators.sizing import broadcast_if_small
 from strata.plans import history, orders, quality
 from strata.runtime import table_path
 from strata.sources import order_batch
@@ -144,14 +145,18 @@ def upsert_silver_orders(wh: Warehouse, path: str, batch_snapshot: int, now: _dt
 
     Keys of the batch get the row the silver rule keeps among all rows as of
     that snapshot (new or existing); other keys keep their rows and stamps.
+    The row log is first cut down to the batch's keys (a size-checked broadcast
+    semi join, NULL id included), so a merge reads the history of the keys it
+    touches rather than the whole table.
     """
     table = wh.history(ORDERS)
-    batch_keys = (
-        table.rows().filter(F.col("snapshot_id") == F.lit(batch_snapshot)).select("order_id").distinct()
-    )
-    as_of = table.as_of(batch_snapshot)
-    candidates = as_of.join(batch_keys.withColumnRenamed("order_id", "_k"),
-                            as_of["order_id"].eqNullSafe(F.col("_k")), "left_semi")
+    rows = table.rows()
+    batch_keys = rows.filter(F.col("snapshot_id") == F.lit(batch_snapshot)).select(
+        F.col("order_id").alias("_k")
+    ).distinct()
+    keys = broadcast_if_small(batch_keys)
+    touched_rows = rows.join(keys, rows["order_id"].eqNullSafe(keys["_k"]), "left_semi")
+    candidates = history.rows_as_of(touched_rows, table.deletes(), table.commits(), batch_snapshot, ORDERS)
     changed = orders.clean_orders(candidates, now)
     return merge.merge_by_key(wh.spark, path, "order_id", SILVER_BUCKETS, changed)
 
@@ -200,6 +205,15 @@ def append_order_batch(wh: Warehouse, path: str, now: _dt.datetime) -> dict:
     return wh.history(ORDERS).append(rows, now)
 
 
+def run_orders_pipeline(wh: Warehouse, batch_path: str, now: _dt.datetime) -> list[dict]:
+    """The whole daily orders job: append the landed batch, then rebuild, gate and publish.
+
+    Raises ``QualityGateError`` (after silver is written) when a rule fails.
+    """
+    append_order_batch(wh, batch_path, now)
+    return run_orders_elt(wh, now)
+
+
 def ingest_order_batch(spark: SparkSession, data_dir: str, batch_path: str) -> DataFrame:
     """Append the batch at ``batch_path`` to bronze orders; return the appended rows."""
     wh = open_warehouse(spark, data_dir, "order-batch")

@@ -49,11 +49,13 @@ def merge_by_key(spark: SparkSession, path: str, key: str, buckets: int, changed
     column layout.  Returns the rewritten bucket numbers.
     """
     runtime.shared_dir(spark)
-    changed = changed.withColumn(BUCKET, bucket_of(key, buckets))
+    changed = changed.withColumn(BUCKET, bucket_of(key, buckets)).checkpoint(eager=True)
     touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
     if not touched:
         return []
     existing = spark.read.schema(changed.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
+    # The changed rows are materialised once; the merged buckets are checkpointed
+    # again because they are written over the folders they are read from.
     keys = changed.select(F.col(key).alias("_k")).distinct()
     kept = existing.join(keys, existing[key].eqNullSafe(keys["_k"]), "left_anti")
     merged = kept.unionByName(changed.select(*existing.columns)).checkpoint(eager=True)
