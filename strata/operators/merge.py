@@ -36,10 +36,16 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
     )
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of a bucketed table in ``schema``'s layout (an empty table reads as empty)."""
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+    """Rows of a bucketed table in ``schema``'s layout (an empty table reads as empty).
+
+    With ``buckets``, only those bucket folders are read (partition pruning).
+    """
     with_bucket = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(with_bucket).parquet(path).select(*schema.fieldNames())
+    df = spark.read.schema(with_bucket).parquet(path)
+    if buckets is not None:
+        df = df.filter(F.col(BUCKET).isin(buckets))
+    return df.select(*schema.fieldNames())
 
 
 def merge_by_key(spark: SparkSession, path: str, key: str, buckets: int, changed: DataFrame) -> list[int]:

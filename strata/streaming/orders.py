@@ -98,9 +98,9 @@ def _silver_rows(kept: DataFrame, now: _dt.datetime) -> DataFrame:
     return orders.silver_projection(flat, stamp(now))
 
 
-def _read_silver(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+def _read_silver(spark: SparkSession, paths: StreamPaths, buckets: list[int] | None = None) -> DataFrame:
     if path_exists(spark, paths.silver):
-        return merge.read_bucketed(spark, paths.silver, schemas.SILVER_ORDERS)
+        return merge.read_bucketed(spark, paths.silver, schemas.SILVER_ORDERS, buckets)
     return spark.createDataFrame([], schemas.SILVER_ORDERS)
 
 
@@ -184,8 +184,12 @@ def batch_writer(spark: SparkSession, paths: StreamPaths, with_kpis: bool):
         wal = paths.wal(epoch)
         if not path_exists(spark, f"{wal}/_ready"):
             now = _dt.datetime.now(_dt.timezone.utc)
-            silver = _read_silver(spark, paths)
-            fresh = _silver_rows(updates, now)
+            fresh = _silver_rows(updates, now).withColumn(merge.BUCKET, merge.bucket_of("order_id", SILVER_BUCKETS))
+            fresh = fresh.checkpoint(eager=True)
+            buckets = [r[0] for r in fresh.select(merge.BUCKET).distinct().collect()]
+            # Only the buckets holding updated keys are read back from silver.
+            silver = _read_silver(spark, paths, buckets)
+            fresh = fresh.drop(merge.BUCKET)
             changed = fresh.join(silver, [fresh[c].eqNullSafe(silver[c]) for c in BUSINESS], "left_anti")
             changed.write.mode("overwrite").parquet(f"{wal}/changed")
             keys = spark.read.parquet(f"{wal}/changed").select(F.col("order_id").alias("_k"))

@@ -35,6 +35,10 @@ LAYERS = ("bronze", "silver", "gold")
 HISTORY_TABLES = (history.ORDERS_TABLE, history.EXCEL_TABLE)
 COMMIT_SCHEMA = schemas.TABLE_SNAPSHOTS
 DELETE_SCHEMA = schemas.ORDER_DELETES
+# Row ids handed out per commit: the next free id after each append.
+ROW_RANGE_SCHEMA = T.StructType([
+    T.StructField("snapshot_id", T.LongType()), T.StructField("next_row_id", T.LongType()),
+])
 
 
 def row_log_schema(name: str) -> T.StructType:
@@ -130,18 +134,37 @@ class HistoryTable:
         )
         return row
 
+    def _next_row_id(self) -> int:
+        """First free row id: from the row-range log, or (first time only) a scan of the row ids."""
+        ranges = self._own("row_ranges")
+        if path_exists(self.spark, ranges):
+            got = self.spark.read.schema(ROW_RANGE_SCHEMA).option("recursiveFileLookup", "true").parquet(
+                ranges).agg(F.max("next_row_id")).collect()[0][0]
+            if got is not None:
+                return int(got)
+        high = self.rows().agg(F.max("row_id")).collect()[0][0]
+        return 0 if high is None else int(high) + 1
+
     def append(self, df: DataFrame, now: _dt.datetime) -> dict:
-        """Append ``df`` (business columns) as one new commit with fresh row ids."""
+        """Append ``df`` (business columns) as one new commit with fresh row ids.
+
+        Row ids continue from the row-range log, so an append reads the ids of
+        its own batch, not the whole table.
+        """
         snapshot_id, parent, seq = self._next_commit()
-        high = self.rows().agg(F.max("row_id")).collect()[0][0]
-        start = 0 if high is None else int(high) + 1
+        start = self._next_row_id()
         business = align(df, schemas.TABLES[self.name])
         staged = business.select(
             (F.lit(start) + F.monotonically_increasing_id()).alias("row_id"),
             F.lit(snapshot_id).cast("bigint").alias("snapshot_id"),
             *business.columns,
         )
-        staged.write.mode("overwrite").parquet(self._own("rows") + f"/commit-{snapshot_id}")
+        target = self._own("rows") + f"/commit-{snapshot_id}"
+        staged.write.mode("overwrite").parquet(target)
+        high = self.spark.read.schema(self.schema).parquet(target).agg(F.max("row_id")).collect()[0][0]
+        following = start if high is None else int(high) + 1
+        self.spark.createDataFrame([(snapshot_id, following)], ROW_RANGE_SCHEMA).coalesce(1).write.mode(
+            "overwrite").parquet(self._own("row_ranges") + f"/commit-{snapshot_id}")
         return self._commit(snapshot_id, parent, seq, "append", now)
 
     def delete_where(self, predicate: Column, now: _dt.datetime) -> dict:
