@@ -3,18 +3,22 @@
 Each row of a history table is alive on an interval of commit sequence numbers
 ``[born, died)``.  The question "which row does the latest-per-key rule keep for
 key k as of snapshot S" is a *maximum over the rows alive at S*, and the answer
-only changes at the snapshots where some row of k is born or dies.  So:
-
-1. every alive interval is split into its canonical dyadic nodes over the
-   sequence axis (at most two per level, ``O(log N)`` rows per input row) and
-   the best ordering key is aggregated per ``(key, node)``;
-2. for every change point ``e`` of a key, the kept row is the best node
-   maximum over the ``log N`` ancestors of leaf ``e`` (an equi-join);
+only changes at the commits where some row of k is born or dies.
+
+Rows of a key are grouped by the commit that deletes them (NULL: never).  Inside
+one such group every row lives until the same commit, so the best row alive at
+S is a running maximum over the commits of birth.  The kept row at a change
+point ``e`` is then the best of those running maxima over the groups that are
+still alive at ``e``:
+
+1. per ``(key, death, birth)`` the best ordering key (hash aggregation, so a hot
+   key is combined on the map side), then a running max per ``(key, death)``;
+2. every change point of a key probes each of the key's death groups that
+   outlive it and reads that group's running max as of the change point;
 3. a window over each key's change points keeps only real changes.
 
-All steps are hash aggregations and equi-joins, so a hot key is pre-aggregated
-on the map side.  A key has at most ``2 * N`` change points (N = number of
-commits, a small bounded log), which bounds the one per-key window.  Nothing
+Every window partition holds at most one row per commit of the bounded commit
+log (per key: births, deaths and probes), so no group is unbounded, and nothing
 scales with ``rows x snapshots``.
 """
 
@@ -71,35 +75,6 @@ def add_ordering_key(df: DataFrame, out: str = "_key", ts_col: str = "ingested_a
     return df.withColumn(out, key), OrderingKey(None)
 
 
-def levels_for(max_seq: int) -> int:
-    """Number of dyadic levels needed to cover sequence numbers ``0 .. max_seq + 1``."""
-    return max(1, int(max_seq + 2).bit_length())
-
-
-def canonical_nodes(df: DataFrame, born: str, died: str, levels: int, end: int) -> DataFrame:
-    """Explode each row into the dyadic nodes ``(_lvl, _idx)`` exactly covering ``[born, died)``.
-
-    ``died`` NULL means alive through ``end``.  A node ``(j, i)`` spans
-    ``[i * 2**j, (i + 1) * 2**j)``; it is in the cover when it lies inside the
-    interval and its parent does not.  Candidates per level are the leftmost
-    and rightmost fully contained nodes.
-    """
-    lo = F.col(born).cast("bigint")
-    hi = F.coalesce(F.col(died).cast("bigint"), F.lit(end))
-    out = df.withColumn("_lo", lo).withColumn("_hi", hi).filter(F.col("_hi") > F.col("_lo"))
-    out = out.withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.lit(levels))))
-    width = F.expr("shiftleft(1L, _lvl)")
-    left = F.floor((F.col("_lo") + width - 1) / width).cast("bigint")
-    right = (F.floor(F.col("_hi") / width) - 1).cast("bigint")
-    out = out.withColumn("_idx", F.explode(F.array_distinct(F.array(left, right))))
-    start = F.col("_idx") * width
-    inside = (start >= F.col("_lo")) & (start + width <= F.col("_hi")) & (F.col("_idx") >= 0)
-    pwidth = width * 2
-    pstart = F.shiftright(F.col("_idx"), 1) * pwidth
-    parent_inside = (pstart >= F.col("_lo")) & (pstart + pwidth <= F.col("_hi"))
-    return out.filter(inside & ~parent_inside).drop("_lo", "_hi")
-
-
 def kept_changes(rows: DataFrame, key: str, born: str, died: str, order: str, max_seq: int) -> DataFrame:
     """Change points of the kept row per ``key`` along the commit sequence.
 
@@ -109,29 +84,35 @@ def kept_changes(rows: DataFrame, key: str, born: str, died: str, order: str, ma
     sequence ``_at`` on, the kept ordering key is ``_new`` (NULL when the key has
     no live row) where it was ``_old`` before.  NULL keys form one group.
     """
-    levels = levels_for(max_seq)
     end = max_seq + 1
-    base = rows.select(key, born, died, order)
-    nodes = (
-        canonical_nodes(base, born, died, levels, end)
-        .groupBy(key, "_lvl", "_idx")
-        .agg(F.max(order).alias("_best"))
-    )
+    live = rows.select(
+        key,
+        F.col(born).cast("bigint").alias("_b"),
+        F.coalesce(F.col(died).cast("bigint"), F.lit(end)).alias("_g"),
+        F.col(order).alias("_o"),
+    ).filter(F.col("_g") > F.col("_b"))
+    births = live.groupBy(key, "_g", "_b").agg(F.max("_o").alias("_best"))
+    groups = births.select(F.col(key).alias("_gk"), F.col("_g").alias("_gg")).distinct()
     events = (
-        base.select(key, F.explode(F.array(F.col(born).cast("bigint"), F.col(died).cast("bigint"))).alias("_at"))
-        .filter(F.col("_at").isNotNull() & (F.col("_at") < end))
+        live.select(key, F.explode(F.array(F.col("_b"), F.col("_g"))).alias("_at"))
+        .filter(F.col("_at") < end)
         .distinct()
     )
-    probes = events.withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.lit(levels)))).withColumn(
-        "_idx", F.expr("shiftright(_at, _lvl)")
+    probes = events.join(groups, events[key].eqNullSafe(groups["_gk"]) & (groups["_gg"] > events["_at"]), "inner")
+    timeline = (
+        births.select(key, "_g", F.col("_b").alias("_t"), "_best", F.lit(0).alias("_probe"))
+        .unionByName(probes.select(key, F.col("_gg").alias("_g"), F.col("_at").alias("_t"),
+                                   F.lit(None).cast(births.schema["_best"].dataType).alias("_best"),
+                                   F.lit(1).alias("_probe")))
     )
-    n = nodes.select(F.col(key).alias("_nk"), F.col("_lvl").alias("_nl"), F.col("_idx").alias("_ni"), "_best")
-    joined = probes.join(
-        n,
-        probes[key].eqNullSafe(n["_nk"]) & (probes["_lvl"] == n["_nl"]) & (probes["_idx"] == n["_ni"]),
-        "left",
+    upto = Window.partitionBy(key, "_g").orderBy("_t", "_probe").rowsBetween(Window.unboundedPreceding,
+                                                                             Window.currentRow)
+    read = timeline.select(key, "_t", "_probe", F.max("_best").over(upto).alias("_pm")).filter(F.col("_probe") == 1)
+    # Every change point appears once more with no group, so points where no row is alive read NULL.
+    empty = events.select(key, F.col("_at").alias("_t"), F.lit(None).cast(births.schema["_best"].dataType).alias("_pm"))
+    kept = read.select(key, "_t", "_pm").unionByName(empty).groupBy(key, F.col("_t").alias("_at")).agg(
+        F.max("_pm").alias("_new")
     )
-    kept = joined.groupBy(key, "_at").agg(F.max("_best").alias("_new"))
     w = Window.partitionBy(key).orderBy("_at")
     return (
         kept.withColumn("_old", F.lag("_new").over(w))
