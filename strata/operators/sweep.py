@@ -17,9 +17,10 @@ still alive at ``e``:
    outlive it and reads that group's running max as of the change point;
 3. a window over each key's change points keeps only real changes.
 
-Every window partition holds at most one row per commit of the bounded commit
-log (per key: births, deaths and probes), so no group is unbounded, and nothing
-scales with ``rows x snapshots``.
+Every window partition holds a few rows per commit of the bounded commit log
+(births, deaths and probes of one key and death group), and a key's probes are
+at most its change points times its death groups, both bounded by the commit
+log; so no group grows with the data, and nothing scales with ``rows x snapshots``.
 """
 
 from __future__ import annotations
