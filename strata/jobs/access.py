@@ -44,7 +44,7 @@ def schema_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.schema_ownership(requests, rules)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB SQL over ``access_requests`` and ``access_rules``, used to test the
 # queries above.  Matching joins every request with every rule of a level and
 # keeps the first-ranked match.

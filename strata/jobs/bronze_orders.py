@@ -221,9 +221,9 @@ def ingest_order_batch(spark: SparkSession, data_dir: str, batch_path: str) -> D
     return committed_rows_of(wh, commit["snapshot_id"])
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB SQL over the raw tables for the jobs above whose results SQL can state.
-def _reference_sql() -> dict[str, str]:
+def _result_sql() -> dict[str, str]:
     from strata.jobs.history import rows_as_of_sql
     from strata.jobs.orders import CURRENT_BRONZE_ORDERS_SQL, ORDERS_QUALITY_GATE_SQL
 
@@ -260,7 +260,7 @@ FROM steps GROUP BY step, step_name
     }
 
 
-_SQL = _reference_sql()
+_SQL = _result_sql()
 DELETE_ORDERS_WHERE_SQL = _SQL["delete"]
 RESTORE_DELETED_ORDERS_SQL = _SQL["restore"]
 RECOVERY_RECONCILIATION_SQL = _SQL["recovery"]

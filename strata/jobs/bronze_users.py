@@ -109,7 +109,7 @@ def rejected_user_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_users.rejected_payloads(tables.user_payloads(spark, data_dir))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB SQL over ``user_payloads``, used to test the listing above.
 REJECTED_USER_PAYLOADS_SQL = """
 SELECT payload_id, fetched_at, source_url, status_code FROM user_payloads

@@ -38,7 +38,7 @@ def check_excel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_excel_orders(silver_excel_orders(spark, data_dir))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB SQL over ``sheet_rows``, used to test the queries above.
 _STRIP = "trim({}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
 

@@ -107,7 +107,7 @@ def orders_gate_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.orders_gate_by_snapshot(*_logs(spark, data_dir))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB SQL over the raw tables, used to test the queries above.
 _ORDER_COMMITS_SQL = "SELECT * FROM table_snapshots WHERE table_name = 'bronze.orders'"
 _FIRST_DELETE_PARENT_SQL = f"""

@@ -81,7 +81,7 @@ def gate_orders(spark: SparkSession, data_dir: str) -> list[dict]:
     return quality.enforce(orders_quality_gate(spark, data_dir), what="orders gate")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB SQL over the raw tables (views named after them), used to test the
 # queries above.  ``upper_full`` is full Unicode upper-casing (registered by the
 # tests); it only appears in statements of queries with run-time columns.

@@ -28,7 +28,7 @@ def quality_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB SQL over the raw tables, used to test the report above.
 def _quality_report_all_sql() -> str:
     from strata.jobs.excel import CHECK_EXCEL_ORDERS_SQL

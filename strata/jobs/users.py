@@ -62,7 +62,7 @@ def check_not_null_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_not_null_users(users.stg_users_detailed(_bronze(spark, data_dir), runtime.run_time()))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB SQL over ``raw_users``, used to test the queries above.  ``lower_full``
 # is full Unicode lower-casing (registered by the tests).
 _STRIP = "trim({}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"

@@ -23,29 +23,29 @@ RULES = [
     (6, "table", 2, ".*analyst.*", None, "bronze.*", ".*", [], None, None),
     (7, "table", 3, ".*analyst.*", None, "silver.*", ".*", ["SELECT"], None, None),
     (8, "table", 4, ".*analyst.*", None, "gold.*", ".*", ["SELECT"], None, None),
-    (9, "catalog", 2, "auditor", "iceberg", None, None, None, "read-only", None),
+    (9, "catalog", 2, "auditor", "lake", None, None, None, "read-only", None),
     (10, "catalog", 3, "blocked", ".*", None, None, None, "none", None),
     (11, "table", 5, "auditor", None, None, None, ["SELECT"], None, None),
 ]
 
 REQUESTS = [
-    (1, "demo-analyst", "iceberg", "gold", "sales_financial_kpis", "SELECT"),
-    (2, "demo-analyst", "iceberg", "silver", "orders_cleaned", "SELECT"),
-    (3, "demo-analyst", "iceberg", "bronze", "orders", "SELECT"),
-    (4, "demo-analyst", "iceberg", "gold", "sales_financial_kpis", "DELETE"),
-    (5, "my-admin", "iceberg", "bronze", "orders", "SELECT"),
-    (6, "trino", "iceberg", "gold", "sales_financial_kpis", "SELECT"),
-    (7, "engineer", "iceberg", "silver", "orders_cleaned", "INSERT"),
-    (8, "analyst123", "iceberg", "gold", "sales_financial_kpis", "SELECT"),
-    (9, "my-admin ", "iceberg", "bronze", "orders", "SELECT"),
-    (10, "my-admin\n", "iceberg", "bronze", "orders", "SELECT"),
-    (11, "auditor", "iceberg", "gold", "t", "INSERT"),
-    (12, "auditor", "iceberg", "gold", "t", "SELECT"),
-    (13, "auditor", "iceberg", "gold", "t", None),
-    (14, "blocked", "iceberg", "gold", "t", "SELECT"),
-    (15, "demo-analyst", "iceberg", None, "t", "SELECT"),
-    (16, "my-admin", "iceberg", "gold", "t", None),
-    (17, "my-admin", "iceberg", "gold", "t", "select"),
+    (1, "demo-analyst", "lake", "gold", "sales_financial_kpis", "SELECT"),
+    (2, "demo-analyst", "lake", "silver", "orders_cleaned", "SELECT"),
+    (3, "demo-analyst", "lake", "bronze", "orders", "SELECT"),
+    (4, "demo-analyst", "lake", "gold", "sales_financial_kpis", "DELETE"),
+    (5, "my-admin", "lake", "bronze", "orders", "SELECT"),
+    (6, "svc-engine", "lake", "gold", "sales_financial_kpis", "SELECT"),
+    (7, "engineer", "lake", "silver", "orders_cleaned", "INSERT"),
+    (8, "analyst123", "lake", "gold", "sales_financial_kpis", "SELECT"),
+    (9, "my-admin ", "lake", "bronze", "orders", "SELECT"),
+    (10, "my-admin\n", "lake", "bronze", "orders", "SELECT"),
+    (11, "auditor", "lake", "gold", "t", "INSERT"),
+    (12, "auditor", "lake", "gold", "t", "SELECT"),
+    (13, "auditor", "lake", "gold", "t", None),
+    (14, "blocked", "lake", "gold", "t", "SELECT"),
+    (15, "demo-analyst", "lake", None, "t", "SELECT"),
+    (16, "my-admin", "lake", "gold", "t", None),
+    (17, "my-admin", "lake", "gold", "t", "select"),
 ]
 
 EXPECTED = {
@@ -102,7 +102,7 @@ def test_schema_ownership(frames, force_join):
     assert got[("demo-analyst", "bronze")] == (False, 3)
     assert got[("demo-analyst", "gold")] == (False, 4)
     assert got[("auditor", "gold")] == (False, None)
-    assert got[("trino", "gold")] == (False, None)
+    assert got[("svc-engine", "gold")] == (False, None)
 
 
 def test_matrix_and_counts(frames):

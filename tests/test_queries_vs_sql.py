@@ -1,4 +1,4 @@
-"""Every batch query against its reference SQL, run by DuckDB over the same raw tables.
+"""Every batch query against its result SQL, run by DuckDB over the same raw tables.
 
 Run-time stamp columns cannot be stated by SQL and are left out of the comparison.
 """
@@ -49,7 +49,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql,drop", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, duck, sf_dir, fn, sql, drop):
+def test_query_matches_its_sql(spark, duck, sf_dir, fn, sql, drop):
     got = fn(spark, sf_dir).toPandas()
     want = duck.execute(sql).df()
     assert_same_rows(got, want, drop=drop)
@@ -65,7 +65,7 @@ WRITING_CASES = [
 
 
 @pytest.mark.parametrize("fn,sql,drop", WRITING_CASES, ids=[c[0].__name__ for c in WRITING_CASES])
-def test_writing_job_matches_reference_sql(spark, duck, sf_dir, fn, sql, drop):
+def test_writing_job_matches_its_sql(spark, duck, sf_dir, fn, sql, drop):
     got = fn(spark, sf_dir).toPandas()
     want = duck.execute(sql).df()
     assert_same_rows(got, want, drop=drop)
