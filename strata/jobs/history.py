@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata import runtime
 from strata.plans import history, orders, snapshots
+from strata.operators.sizing import broadcast_if_small
 from strata.sources import tables
 from strata.jobs.orders import STRIP_SQL
 
@@ -67,20 +68,27 @@ def orders_changes_between(spark: SparkSession, data_dir: str, from_snapshot: in
 def deleted_orders_not_restored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deleted row contents with fewer copies in the current table than were deleted.
 
-    Deleted and current rows are tagged and unioned, then counted per content
-    tuple in one grouped aggregation (NULL equals NULL in grouping): no join of
-    the two sides is needed.
+    One left join of the row log with the delete log (a single shuffle by
+    ``row_id``) tags every row as deleted and/or current; a grouped count per
+    content tuple (NULL equals NULL in grouping) then compares the two.
     """
     runtime.prepare(spark)
     rows, deletes, snaps = _logs(spark, data_dir)
-    deleted = rows.join(deletes.select("row_id"), "row_id", "left_semi").select(
-        *ORDER_TUPLE, F.lit(1).alias("_deleted"), F.lit(0).alias("_current")
+    committed = broadcast_if_small(history.table_commits(snaps).select(
+        "snapshot_id", F.lit(True).alias("_committed")))
+    delete_commits = broadcast_if_small(history.table_commits(snaps).filter(F.col("operation") == "delete").select(
+        F.col("snapshot_id").alias("_del_snapshot"), F.lit(True).alias("_by_delete_commit")))
+    removed = (
+        deletes.join(delete_commits, deletes["snapshot_id"] == delete_commits["_del_snapshot"], "left")
+        .groupBy("row_id")
+        .agg(F.lit(True).alias("_in_deletes"),
+             F.max(F.coalesce("_by_delete_commit", F.lit(False))).alias("_removed"))
     )
-    current = history.current_rows(rows, deletes, snaps).select(
-        *ORDER_TUPLE, F.lit(0).alias("_deleted"), F.lit(1).alias("_current")
-    )
-    counts = deleted.unionByName(current).groupBy(*ORDER_TUPLE).agg(
-        F.sum("_deleted").alias("_d"), F.sum("_current").alias("_c")
+    tagged = rows.join(committed, "snapshot_id", "left").join(removed, "row_id", "left")
+    is_deleted = F.coalesce(F.col("_in_deletes"), F.lit(False))
+    is_current = F.coalesce(F.col("_committed"), F.lit(False)) & ~F.coalesce(F.col("_removed"), F.lit(False))
+    counts = tagged.filter(is_deleted | is_current).groupBy(*ORDER_TUPLE).agg(
+        F.count_if(is_deleted).alias("_d"), F.count_if(is_current).alias("_c")
     )
     return counts.filter(F.col("_d") > F.col("_c")).select(
         *ORDER_TUPLE, (F.col("_d") - F.col("_c")).cast("bigint").alias("missing_copies")
