@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.sizing import broadcast_if_small, row_count_at_most
+from strata.operators.sizing import broadcast_if_small
 
 # The five table privileges of the permission matrix.
 PRIVILEGES = ("SELECT", "INSERT", "DELETE", "UPDATE", "OWNERSHIP")
@@ -74,10 +74,11 @@ class Rule:
 
 def load_rules(rules: DataFrame) -> list[Rule] | None:
     """The rules ordered by level rank, or None when the table is past the compile bound."""
-    if not row_count_at_most(rules, MAX_COMPILED_RULES):
+    got = rules.orderBy("level", "rule_order", "rule_id").limit(MAX_COMPILED_RULES + 1).collect()
+    if len(got) > MAX_COMPILED_RULES:
         return None
     out = []
-    for r in rules.orderBy("level", "rule_order", "rule_id").collect():
+    for r in got:
         out.append(Rule(
             int(r["rule_id"]), r["level"], int(r["rule_order"]),
             {k: r[k] for k in DIMENSIONS},
@@ -197,7 +198,11 @@ def denied_requests_by_user(labelled: DataFrame) -> DataFrame:
 
 
 def rule_hit_counts(labelled: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per rule: requests it decided, allowed and denied; plus one row for undecided requests."""
+    """Per rule: requests it decided, allowed and denied; plus one row for undecided requests.
+
+    The labelled log is aggregated once by deciding rule; the rule table (small)
+    is joined to those counts, and the NULL-rule group becomes the extra row.
+    """
     hits = labelled.groupBy("rule_id").agg(
         F.count(F.lit(1)).alias("decided"),
         F.count_if(F.col("decision") == "allow").alias("allowed"),
@@ -205,11 +210,12 @@ def rule_hit_counts(labelled: DataFrame, rules: DataFrame) -> DataFrame:
     )
     per_rule = rules.select("rule_id", "level").join(hits.filter(F.col("rule_id").isNotNull()), "rule_id", "left")
     per_rule = per_rule.na.fill(0, ["decided", "allowed", "denied"])
-    undecided = labelled.filter(F.col("rule_id").isNull()).agg(
-        F.count(F.lit(1)).alias("decided"),
-        F.count_if(F.col("decision") == "allow").alias("allowed"),
-        F.count_if(F.col("decision") == "deny").alias("denied"),
-    ).select(F.lit(None).cast("bigint").alias("rule_id"), F.lit(None).cast("string").alias("level"), "*")
+    zero = labelled.sparkSession.createDataFrame([(None, 0, 0, 0)], "rule_id bigint, decided long, allowed long, denied long")
+    undecided = (
+        hits.filter(F.col("rule_id").isNull()).unionByName(zero)
+        .agg(*[F.sum(c).alias(c) for c in ("decided", "allowed", "denied")])
+        .select(F.lit(None).cast("bigint").alias("rule_id"), F.lit(None).cast("string").alias("level"), "*")
+    )
     return per_rule.unionByName(undecided).select(
         "rule_id", "level",
         F.col("decided").cast("bigint"), F.col("allowed").cast("bigint"), F.col("denied").cast("bigint"),
