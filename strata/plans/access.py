@@ -130,29 +130,42 @@ def _label_compiled(requests: DataFrame, rules: list[Rule]) -> DataFrame:
     return requests.select("*", *_decide(cat_id, cat_allow, tab_id, tab_ok))
 
 
-def _first_match_join(requests: DataFrame, rules: DataFrame, level: str, key: str, fields: list[str]) -> DataFrame:
-    """Per request key: the first-ranked rule of ``level`` that matches (join strategy)."""
+def _first_match_join(requests: DataFrame, rules: DataFrame, level: str, fields: list[str]) -> DataFrame:
+    """First-ranked matching rule of ``level`` per distinct tuple of the level's dimensions.
+
+    Decisions depend only on those dimensions, so each distinct tuple is matched
+    once (join strategy); the result is keyed by the tuple itself.
+    """
+    cols = [DIMENSIONS[d] for d in LEVEL_DIMENSIONS[level]]
+    keys = requests.select(*cols).distinct()
     lvl = rules.filter(F.col("level") == level)
     cond = F.lit(True)
     for d in LEVEL_DIMENSIONS[level]:
-        cond = cond & whole_match_col(requests[DIMENSIONS[d]], lvl[d])
-    pairs = requests.join(broadcast_if_small(lvl), cond, "inner")
+        cond = cond & whole_match_col(keys[DIMENSIONS[d]], lvl[d])
+    pairs = keys.join(broadcast_if_small(lvl), cond, "inner")
     best = F.min_by(F.struct(*[F.col(f) for f in fields]), F.struct("rule_order", "rule_id"))
-    return pairs.groupBy(requests[key]).agg(best.alias("_r")).select(key, "_r.*")
+    grouped = pairs.groupBy(*[keys[c] for c in cols]).agg(best.alias("_r"))
+    return grouped.select(*[F.col(c).alias(f"_{level}_{c}") for c in cols], "_r.*")
+
+
+def _join_on_tuple(left: DataFrame, right: DataFrame, level: str) -> DataFrame:
+    cols = [DIMENSIONS[d] for d in LEVEL_DIMENSIONS[level]]
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(right[f"_{level}_{c}"])
+    return left.join(right, cond, "left")
 
 
 def _label_joined(requests: DataFrame, rules: DataFrame) -> DataFrame:
-    keyed = requests.withColumn("_req", F.monotonically_increasing_id())
-    cat = _first_match_join(keyed, rules, "catalog", "_req", ["rule_id", "allow"]).select(
-        "_req", F.col("rule_id").alias("_cat_id"), F.col("allow").alias("_cat_allow")
-    )
-    tab = _first_match_join(keyed, rules, "table", "_req", ["rule_id", "privileges"]).select(
-        "_req", F.col("rule_id").alias("_tab_id"), F.col("privileges").alias("_privs")
-    )
+    cat = _first_match_join(requests, rules, "catalog", ["rule_id", "allow"])
+    cat = cat.withColumnRenamed("rule_id", "_cat_id").withColumnRenamed("allow", "_cat_allow")
+    tab = _first_match_join(requests, rules, "table", ["rule_id", "privileges"])
+    tab = tab.withColumnRenamed("rule_id", "_tab_id").withColumnRenamed("privileges", "_privs")
+    out = _join_on_tuple(_join_on_tuple(requests, cat, "catalog"), tab, "table")
     tab_ok = F.coalesce(F.array_contains(F.col("_privs"), F.col("privilege")), F.lit(False))
-    out = keyed.join(cat, "_req", "left").join(tab, "_req", "left")
     return out.select(
-        *requests.columns, *_decide(F.col("_cat_id"), F.col("_cat_allow"), F.col("_tab_id"), tab_ok)
+        *[requests[c] for c in requests.columns],
+        *_decide(F.col("_cat_id"), F.col("_cat_allow"), F.col("_tab_id"), tab_ok),
     )
 
 
@@ -239,17 +252,15 @@ def schema_ownership(requests: DataFrame, rules: DataFrame, compiled: list[Rule]
             F.when(entered & sch_id.isNotNull(), sch_owner).otherwise(F.lit(False)).cast("boolean").alias("is_owner"),
             F.when(entered, sch_id).cast("bigint").alias("rule_id"),
         )
-    keyed = triples.withColumn("_req", F.monotonically_increasing_id())
-    cat = _first_match_join(keyed, rules, "catalog", "_req", ["rule_id", "allow"]).select(
-        "_req", F.col("rule_id").alias("_cat_id"), F.col("allow").alias("_cat_allow")
-    )
-    sch = _first_match_join(keyed, rules, "schema", "_req", ["rule_id", "owner"]).select(
-        "_req", F.col("rule_id").alias("_sch_id"), F.col("owner").alias("_owner")
-    )
-    out = keyed.join(cat, "_req", "left").join(sch, "_req", "left")
+    cat = _first_match_join(triples, rules, "catalog", ["rule_id", "allow"])
+    cat = cat.withColumnRenamed("rule_id", "_cat_id").withColumnRenamed("allow", "_cat_allow")
+    sch = _first_match_join(triples, rules, "schema", ["rule_id", "owner"])
+    sch = sch.withColumnRenamed("rule_id", "_sch_id").withColumnRenamed("owner", "_owner")
+    out = _join_on_tuple(_join_on_tuple(triples, cat, "catalog"), sch, "schema")
     entered = F.col("_cat_id").isNotNull() & F.coalesce(F.col("_cat_allow") == "all", F.lit(False))
     return out.select(
-        "user_name", "catalog_name", "schema_name",
-        F.when(entered & F.col("_sch_id").isNotNull(), F.col("_owner")).otherwise(F.lit(False)).cast("boolean").alias("is_owner"),
+        triples["user_name"], triples["catalog_name"], triples["schema_name"],
+        F.when(entered & F.col("_sch_id").isNotNull(), F.col("_owner")).otherwise(F.lit(False)).cast("boolean")
+        .alias("is_owner"),
         F.when(entered, F.col("_sch_id")).cast("bigint").alias("rule_id"),
     )
