@@ -84,38 +84,45 @@ def kept_changes(rows: DataFrame, key: str, born: str, died: str, order: str, ma
     ordering key, greatest wins).  Returns ``key, _at, _new, _old``: from
     sequence ``_at`` on, the kept ordering key is ``_new`` (NULL when the key has
     no live row) where it was ``_old`` before.  NULL keys form one group.
+
+    The key is carried as ``struct(key)``, which is never NULL and compares NULL
+    fields as equal, so NULL keys join like plain keys.  The first aggregation is
+    combined map-side (a hot key is pre-aggregated) and checkpointed; every later
+    step shuffles only that per-key data, which the commit log bounds.
     """
     end = max_seq + 1
+    kk = "_kk"
     live = rows.select(
-        key,
+        F.struct(F.col(key)).alias(kk),
         F.col(born).cast("bigint").alias("_b"),
         F.coalesce(F.col(died).cast("bigint"), F.lit(end)).alias("_g"),
         F.col(order).alias("_o"),
     ).filter(F.col("_g") > F.col("_b"))
-    births = live.groupBy(key, "_g", "_b").agg(F.max("_o").alias("_best"))
-    groups = births.select(F.col(key).alias("_gk"), F.col("_g").alias("_gg")).distinct()
+    # Aggregated once and checkpointed: the four uses below read it instead of re-aggregating.
+    births = live.groupBy(kk, "_g", "_b").agg(F.max("_o").alias("_best")).checkpoint(eager=True)
+    best_type = births.schema["_best"].dataType
+    groups = births.select(kk, F.col("_g").alias("_gg")).distinct()
     events = (
-        live.select(key, F.explode(F.array(F.col("_b"), F.col("_g"))).alias("_at"))
+        births.select(kk, F.explode(F.array(F.col("_b"), F.col("_g"))).alias("_at"))
         .filter(F.col("_at") < end)
         .distinct()
     )
-    probes = events.join(groups, events[key].eqNullSafe(groups["_gk"]) & (groups["_gg"] > events["_at"]), "inner")
-    timeline = (
-        births.select(key, "_g", F.col("_b").alias("_t"), "_best", F.lit(0).alias("_probe"))
-        .unionByName(probes.select(key, F.col("_gg").alias("_g"), F.col("_at").alias("_t"),
-                                   F.lit(None).cast(births.schema["_best"].dataType).alias("_best"),
-                                   F.lit(1).alias("_probe")))
+    probes = events.join(groups, kk, "inner").filter(F.col("_gg") > F.col("_at"))
+    timeline = births.select(kk, "_g", F.col("_b").alias("_t"), "_best", F.lit(0).alias("_probe")).unionByName(
+        probes.select(kk, F.col("_gg").alias("_g"), F.col("_at").alias("_t"),
+                      F.lit(None).cast(best_type).alias("_best"), F.lit(1).alias("_probe"))
     )
-    upto = Window.partitionBy(key, "_g").orderBy("_t", "_probe").rowsBetween(Window.unboundedPreceding,
-                                                                             Window.currentRow)
-    read = timeline.select(key, "_t", "_probe", F.max("_best").over(upto).alias("_pm")).filter(F.col("_probe") == 1)
+    upto = Window.partitionBy(kk, "_g").orderBy("_t", "_probe").rowsBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)
+    read = timeline.select(kk, "_t", "_probe", F.max("_best").over(upto).alias("_pm")).filter(F.col("_probe") == 1)
     # Every change point appears once more with no group, so points where no row is alive read NULL.
-    empty = events.select(key, F.col("_at").alias("_t"), F.lit(None).cast(births.schema["_best"].dataType).alias("_pm"))
-    kept = read.select(key, "_t", "_pm").unionByName(empty).groupBy(key, F.col("_t").alias("_at")).agg(
+    empty = events.select(kk, F.col("_at").alias("_t"), F.lit(None).cast(best_type).alias("_pm"))
+    kept = read.select(kk, "_t", "_pm").unionByName(empty).groupBy(kk, F.col("_t").alias("_at")).agg(
         F.max("_pm").alias("_new")
     )
-    w = Window.partitionBy(key).orderBy("_at")
+    w = Window.partitionBy(kk).orderBy("_at")
     return (
         kept.withColumn("_old", F.lag("_new").over(w))
         .filter(~F.col("_new").eqNullSafe(F.col("_old")))
+        .select(F.col(f"{kk}.{key}").alias(key), "_at", "_new", "_old")
     )
