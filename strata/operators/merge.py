@@ -48,14 +48,18 @@ def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, buckets:
     return df.select(*schema.fieldNames())
 
 
-def merge_by_key(spark: SparkSession, path: str, key: str, buckets: int, changed: DataFrame) -> list[int]:
+def merge_by_key(spark: SparkSession, path: str, key: str, buckets: int, changed: DataFrame,
+                 materialized: bool = False) -> list[int]:
     """Replace the rows of the keys in ``changed`` (insert new keys); leave other keys as they are.
 
     ``changed`` holds the complete new row of every changed key, in the table's
-    column layout.  Returns the rewritten bucket numbers.
+    column layout; pass ``materialized=True`` when it already reads stored files,
+    so it is not checkpointed again.  Returns the rewritten bucket numbers.
     """
     runtime.shared_dir(spark)
-    changed = changed.withColumn(BUCKET, bucket_of(key, buckets)).checkpoint(eager=True)
+    changed = changed.withColumn(BUCKET, bucket_of(key, buckets))
+    if not materialized:
+        changed = changed.checkpoint(eager=True)
     touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
     if not touched:
         return []

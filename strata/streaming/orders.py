@@ -203,7 +203,8 @@ def batch_writer(spark: SparkSession, paths: StreamPaths, with_kpis: bool):
         if not path_exists(spark, paths.silver):
             merge.write_bucketed(spark.createDataFrame([], schemas.SILVER_ORDERS), paths.silver, "order_id",
                                  SILVER_BUCKETS)
-        merge.merge_by_key(spark, paths.silver, "order_id", SILVER_BUCKETS, changed.select(*orders.SILVER_COLUMNS))
+        merge.merge_by_key(spark, paths.silver, "order_id", SILVER_BUCKETS, changed.select(*orders.SILVER_COLUMNS),
+                           materialized=True)
         if with_kpis:
             _apply_kpis(spark, paths, epoch, changed, replaced, now)
 
