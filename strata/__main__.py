@@ -38,6 +38,7 @@ JOBS = {
     "excel_sales_kpis": excel.excel_sales_kpis,
     "excel_sales_kpis_raw": excel.excel_sales_kpis_raw,
     "check_excel_orders": excel.check_excel_orders,
+    "excel_kpis_by_load": excel.excel_kpis_by_load,
     "stg_users": users.stg_users,
     "stg_users_all": users.stg_users_all,
     "stg_users_detailed": users.stg_users_detailed,

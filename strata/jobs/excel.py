@@ -32,6 +32,12 @@ def excel_sales_kpis_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return excel.excel_sales_kpis_raw(tables.sheet_rows(spark, data_dir), runtime.run_time())
 
 
+def excel_kpis_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw workbook KPIs per weekly load stamp and category, over the rows each load read."""
+    runtime.prepare(spark)
+    return excel.excel_kpis_by_load(tables.sheet_rows(spark, data_dir))
+
+
 def check_excel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbook gate report over silver workbook orders."""
     runtime.prepare(spark)
@@ -72,3 +78,9 @@ UNION ALL
 SELECT 'positive_amount', count(*) FILTER (WHERE amount IS NULL OR amount <= 0),
        count(*) FILTER (WHERE amount IS NULL OR amount <= 0) = 0 FROM s
 """
+
+EXCEL_KPIS_BY_LOAD_SQL = """
+SELECT ingested_at AS load_stamp, category, count(*) AS total_orders, round(sum(amount), 2) AS total_sales,
+       round(avg(amount), 2) AS avg_order_value, max(city COLLATE "C") AS top_city
+FROM sheet_rows GROUP BY ingested_at, category
+"""

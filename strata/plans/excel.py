@@ -68,3 +68,17 @@ def excel_sales_kpis(orders: DataFrame, now: _dt.datetime) -> DataFrame:
 def excel_sales_kpis_raw(bronze: DataFrame, now: _dt.datetime) -> DataFrame:
     """Workbook KPIs straight from bronze: no deduplication, trimming or amount filter."""
     return excel_sales_kpis(bronze, now)
+
+
+def excel_kpis_by_load(bronze: DataFrame) -> DataFrame:
+    """Raw-bronze KPIs per weekly load stamp and category: the rows each load read, measured
+    as the default workbook job measures bronze.
+
+    One grouped aggregation over all loads; no run-time column.
+    """
+    return bronze.groupBy("ingested_at", "category").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        round_money(F.sum("amount")).alias("total_sales"),
+        round_money(F.avg("amount")).alias("avg_order_value"),
+        F.max("city").alias("top_city"),
+    ).withColumnRenamed("ingested_at", "load_stamp")

@@ -31,6 +31,7 @@ CASES = [
     (excel.excel_sales_kpis, excel.EXCEL_SALES_KPIS_SQL, ("calculated_at",)),
     (excel.excel_sales_kpis_raw, excel.EXCEL_SALES_KPIS_RAW_SQL, ("calculated_at",)),
     (excel.check_excel_orders, excel.CHECK_EXCEL_ORDERS_SQL, ()),
+    (excel.excel_kpis_by_load, excel.EXCEL_KPIS_BY_LOAD_SQL, ()),
     (users.stg_users, users.STG_USERS_SQL, ("transformed_at",)),
     (users.stg_users_all, users.STG_USERS_ALL_SQL, ("transformed_at",)),
     (users.stg_users_detailed, users.STG_USERS_DETAILED_SQL, ("transformed_at",)),
