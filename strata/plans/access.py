@@ -34,8 +34,9 @@ from strata.operators.sizing import broadcast_if_small
 # The five table privileges of the permission matrix.
 PRIVILEGES = ("SELECT", "INSERT", "DELETE", "UPDATE", "OWNERSHIP")
 
-# Rule tables up to this many rows are compiled into expressions.
-MAX_COMPILED_RULES = 2_000
+# Rule tables up to this many rows are compiled into expressions; larger ones are
+# matched by a join, which keeps generated code small.
+MAX_COMPILED_RULES = 256
 
 DIMENSIONS = {
     "user_pattern": "user_name",
