@@ -26,9 +26,6 @@ ORDERS = history.ORDERS_TABLE
 SILVER_ORDERS = "silver.orders_cleaned"
 GOLD_KPIS = "gold.sales_financial_kpis"
 
-# Hash buckets of the incrementally merged silver orders table.
-SILVER_BUCKETS = 64
-
 
 def open_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
     """A fresh warehouse whose bronze tables sit on the raw tables of ``data_dir``."""
@@ -158,7 +155,7 @@ def upsert_silver_orders(wh: Warehouse, path: str, batch_snapshot: int, now: _dt
     touched_rows = rows.join(keys, rows["order_id"].eqNullSafe(keys["_k"]), "left_semi")
     candidates = history.rows_as_of(touched_rows, table.deletes(), table.commits(), batch_snapshot, ORDERS)
     changed = orders.clean_orders(candidates, now)
-    return merge.merge_by_key(wh.spark, path, "order_id", SILVER_BUCKETS, changed)
+    return merge.merge_by_key(wh.spark, path, "order_id", changed)
 
 
 def upsert_orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +168,7 @@ def upsert_orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         silver = spark.createDataFrame([], schemas.SILVER_ORDERS)
     else:
         silver = orders.clean_orders(table.as_of(parent), runtime.run_time())
-    merge.write_bucketed(silver, path, "order_id", SILVER_BUCKETS)
+    merge.write_bucketed(silver, path, "order_id")
     upsert_silver_orders(wh, path, latest, runtime.run_time())
     return merge.read_bucketed(spark, path, schemas.SILVER_ORDERS)
 

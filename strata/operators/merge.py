@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import runtime
+from strata.operators.sizing import estimated_bytes
 
 BUCKET = "_bucket"
+# Target bytes per bucket when a table is first written, and the bucket-count range.
+TARGET_BUCKET_BYTES = 128 * 1024 * 1024
+MIN_BUCKETS, MAX_BUCKETS = 16, 1 << 15
+LAYOUT = "_layout"
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -25,8 +30,26 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Full write of a keyed table as hash buckets, one folder per bucket."""
+def choose_buckets(df: DataFrame) -> int:
+    """A power-of-two bucket count giving about ``TARGET_BUCKET_BYTES`` per bucket.
+
+    Sized from Catalyst's estimate of ``df`` (an upper bound for file scans).
+    """
+    est = estimated_bytes(df)
+    if est is None or est >= 1 << 60:
+        return 64
+    n = max(1, -(-est // TARGET_BUCKET_BYTES))
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (int(n) - 1).bit_length())))
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int | None = None) -> int:
+    """Full write of a keyed table as hash buckets, one folder per bucket; returns the count.
+
+    The bucket count (sized from the data unless given) is recorded in the
+    table's ``_layout`` folder, which Spark's readers skip, so later merges
+    hash keys the same way.
+    """
+    buckets = buckets or choose_buckets(df)
     (
         df.withColumn(BUCKET, bucket_of(key, buckets))
         .repartition(BUCKET)
@@ -34,6 +57,14 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
         .partitionBy(BUCKET)
         .parquet(path)
     )
+    df.sparkSession.createDataFrame([(key, buckets)], "key string, buckets int").coalesce(1).write.mode(
+        "overwrite").parquet(f"{path}/{LAYOUT}")
+    return buckets
+
+
+def table_buckets(spark: SparkSession, path: str) -> int:
+    """The bucket count recorded when the table was written."""
+    return int(spark.read.parquet(f"{path}/{LAYOUT}").collect()[0]["buckets"])
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
@@ -48,7 +79,7 @@ def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, buckets:
     return df.select(*schema.fieldNames())
 
 
-def merge_by_key(spark: SparkSession, path: str, key: str, buckets: int, changed: DataFrame,
+def merge_by_key(spark: SparkSession, path: str, key: str, changed: DataFrame,
                  materialized: bool = False) -> list[int]:
     """Replace the rows of the keys in ``changed`` (insert new keys); leave other keys as they are.
 
@@ -57,6 +88,7 @@ def merge_by_key(spark: SparkSession, path: str, key: str, buckets: int, changed
     so it is not checkpointed again.  Returns the rewritten bucket numbers.
     """
     runtime.shared_dir(spark)
+    buckets = table_buckets(spark, path)
     changed = changed.withColumn(BUCKET, bucket_of(key, buckets))
     if not materialized:
         changed = changed.checkpoint(eager=True)

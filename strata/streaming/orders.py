@@ -39,6 +39,7 @@ from strata.operators.sizing import broadcast_if_small
 from strata.plans import history, orders
 from strata.warehouse.store import path_exists
 
+# Bucket count of a silver table the stream creates (its final size is unknown then).
 SILVER_BUCKETS = 64
 _DEC = "decimal(38,6)"
 BUSINESS = [c for c in orders.SILVER_COLUMNS if c != "transformed_at"]
@@ -177,18 +178,22 @@ def _publish_gold(spark: SparkSession, paths: StreamPaths, state: DataFrame) ->
     gold.write.mode("overwrite").parquet(paths.gold)
 
 
-def batch_writer(spark: SparkSession, paths: StreamPaths, with_kpis: bool):
+def batch_writer(spark: SparkSession, paths: StreamPaths, with_kpis: bool, buckets: int = SILVER_BUCKETS):
     """The ``foreachBatch`` function applying one micro-batch of kept-row updates."""
 
     def apply(updates: DataFrame, epoch: int) -> None:
         wal = paths.wal(epoch)
         if not path_exists(spark, f"{wal}/_ready"):
             now = _dt.datetime.now(_dt.timezone.utc)
-            fresh = _silver_rows(updates, now).withColumn(merge.BUCKET, merge.bucket_of("order_id", SILVER_BUCKETS))
+            if not path_exists(spark, paths.silver):
+                merge.write_bucketed(spark.createDataFrame([], schemas.SILVER_ORDERS), paths.silver, "order_id",
+                                     buckets)
+            n = merge.table_buckets(spark, paths.silver)
+            fresh = _silver_rows(updates, now).withColumn(merge.BUCKET, merge.bucket_of("order_id", n))
             fresh = fresh.checkpoint(eager=True)
-            buckets = [r[0] for r in fresh.select(merge.BUCKET).distinct().collect()]
+            touched = [r[0] for r in fresh.select(merge.BUCKET).distinct().collect()]
             # Only the buckets holding updated keys are read back from silver.
-            silver = _read_silver(spark, paths, buckets)
+            silver = _read_silver(spark, paths, touched)
             fresh = fresh.drop(merge.BUCKET)
             changed = fresh.join(silver, [fresh[c].eqNullSafe(silver[c]) for c in BUSINESS], "left_anti")
             changed.write.mode("overwrite").parquet(f"{wal}/changed")
@@ -200,10 +205,7 @@ def batch_writer(spark: SparkSession, paths: StreamPaths, with_kpis: bool):
         changed = spark.read.parquet(f"{wal}/changed")
         replaced = spark.read.parquet(f"{wal}/replaced")
         now = spark.read.parquet(f"{wal}/_ready").collect()[0]["batch_time"]
-        if not path_exists(spark, paths.silver):
-            merge.write_bucketed(spark.createDataFrame([], schemas.SILVER_ORDERS), paths.silver, "order_id",
-                                 SILVER_BUCKETS)
-        merge.merge_by_key(spark, paths.silver, "order_id", SILVER_BUCKETS, changed.select(*orders.SILVER_COLUMNS),
+        merge.merge_by_key(spark, paths.silver, "order_id", changed.select(*orders.SILVER_COLUMNS),
                            materialized=True)
         if with_kpis:
             _apply_kpis(spark, paths, epoch, changed, replaced, now)
@@ -212,7 +214,7 @@ def batch_writer(spark: SparkSession, paths: StreamPaths, with_kpis: bool):
 
 
 def run_orders_stream(spark: SparkSession, landing: str, commits: DataFrame, root: str, with_kpis: bool = True,
-                      max_files: int = 1):
+                      max_files: int = 1, buckets: int = SILVER_BUCKETS):
     """Process every landed file available now and return the stopped query.
 
     Restarting with the same ``root`` resumes from the checkpoint.
@@ -222,7 +224,7 @@ def run_orders_stream(spark: SparkSession, landing: str, commits: DataFrame, roo
     kept = kept_per_order(committed_appends(spark, landing, commits, max_files))
     query = (
         kept.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(spark, paths, with_kpis))
+        .foreachBatch(batch_writer(spark, paths, with_kpis, buckets))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -31,7 +31,7 @@ def test_merge_replaces_changed_keys_only(spark, tmp_path):
     merge.write_bucketed(base, path, "k", 16)
     before = bucket_files(path)
     changed = spark.createDataFrame([("k3", 300), (None, -2), ("new", 7)], SCHEMA)
-    touched = merge.merge_by_key(spark, path, "k", 16, changed)
+    touched = merge.merge_by_key(spark, path, "k", changed)
     got = {r["k"]: r["v"] for r in merge.read_bucketed(spark, path, spark.createDataFrame([], SCHEMA).schema).collect()}
     assert got["k3"] == 300 and got[None] == -2 and got["new"] == 7 and got["k4"] == 4
     assert len(got) == 202
@@ -40,6 +40,11 @@ def test_merge_replaces_changed_keys_only(spark, tmp_path):
     assert untouched and all(before[b] == after[b] for b in untouched)
 
 
+def test_bucket_count_follows_estimated_size(spark, tmp_path):
+    spark.createDataFrame([("a", 1)], SCHEMA).write.parquet(str(tmp_path / "small"))
+    assert merge.choose_buckets(spark.read.parquet(str(tmp_path / "small"))) == merge.MIN_BUCKETS
+
+
 def test_appends_get_unique_ids_without_rescanning(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     table = wh.history(history.ORDERS_TABLE)
