@@ -23,7 +23,7 @@ BROADCAST_MAX_ROWS = 1_000_000
 def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's estimate of the plan's output size in bytes, when available."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 
