@@ -36,11 +36,8 @@ from strata import runtime, schemas
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 # Header names of the workbook columns, in bronze order.
-TEXT_COLUMNS = ("order_id", "customer_name", "category", "order_date", "city")
-NUMBER_COLUMNS = ("amount",)
 SHEET_COLUMNS = ("order_id", "customer_name", "category", "amount", "order_date", "city")
 
 DECODED_SCHEMA = (

@@ -76,7 +76,7 @@ class StreamPaths:
 def committed_appends(spark: SparkSession, landing: str, commits: DataFrame, max_files: int = 1) -> DataFrame:
     """Stream of landed bronze order rows whose snapshot is a committed ``bronze.orders`` commit."""
     stream = (
-        spark.readStream.schema(history_row_schema())
+        spark.readStream.schema(schemas.RAW_ORDERS)
         .option("maxFilesPerTrigger", max_files)
         .parquet(landing)
     )
@@ -84,10 +84,6 @@ def committed_appends(spark: SparkSession, landing: str, commits: DataFrame, max
     return stream.join(committed, "snapshot_id", "left_semi")
 
 
-def history_row_schema():
-    return schemas.RAW_ORDERS
-
-
 def kept_per_order(appends: DataFrame) -> DataFrame:
     """Streaming aggregation: the latest row per order id (NULL ids form one group)."""
     best = F.max(F.struct("ingested_at", "row_id", *PAYLOAD)).alias("_kept")
