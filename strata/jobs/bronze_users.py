@@ -24,10 +24,23 @@ SILVER_USERS = "silver.stg_users"
 GOLD_USERS = "gold.dim_users_summary"
 
 
+def load_payloads(wh: Warehouse, payloads: DataFrame, now: _dt.datetime) -> DataFrame:
+    """Append every 200 response's users to bronze users under the run's ISO stamp.
+
+    Responses with another status are written to ``bronze/rejected_user_payloads``
+    and not loaded.  Returns the loaded rows with their payload id and position.
+    """
+    rows = json_users.ingest_json_users(payloads, now)
+    wh.append(BRONZE_USERS, rows.select(*json_users.BRONZE_USER_COLUMNS))
+    json_users.rejected_payloads(payloads).write.mode("overwrite").parquet(
+        f"{wh.root}/bronze/rejected_user_payloads")
+    return rows
+
+
 def ingest_json_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten every 200 response of ``user_payloads`` into bronze user rows with one load stamp."""
-    runtime.prepare(spark)
-    return json_users.ingest_json_users(tables.user_payloads(spark, data_dir), runtime.run_time())
+    """Load every 200 response of ``user_payloads`` into bronze users with one load stamp."""
+    wh = open_warehouse(spark, data_dir, "ingest-users")
+    return load_payloads(wh, tables.user_payloads(spark, data_dir), runtime.run_time())
 
 
 def load_stamp(wh: Warehouse, now: _dt.datetime) -> str:

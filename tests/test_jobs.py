@@ -138,3 +138,14 @@ def test_ensure_tables_lists_nine(spark, sf_dir):
     listing = bronze_orders.ensure_tables(spark, sf_dir).collect()
     assert len(listing) == 9
     assert {r["layer"] for r in listing} == {"bronze", "silver", "gold"}
+
+
+def test_ingest_json_users_appends_to_bronze(spark, sf_dir):
+    wh = bronze_orders.open_warehouse(spark, sf_dir, "ingest-users-test")
+    payloads = tables.user_payloads(spark, sf_dir)
+    loaded = bronze_users.load_payloads(wh, payloads, NOW)
+    bronze = wh.read("bronze.raw_users")
+    assert bronze.count() == tables.raw_users(spark, sf_dir).count() + loaded.count()
+    stamp = loaded.select("ingested_at").distinct().collect()
+    assert len(stamp) == 1
+    assert bronze.filter(F.col("ingested_at") == stamp[0][0]).count() == loaded.count()
