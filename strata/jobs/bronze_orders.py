@@ -18,32 +18,15 @@ from strata import runtime, schemas
 from strata.operators import merge
 from strata.operators.sizing import broadcast_if_small
 from strata.plans import history, orders, quality
-from strata.runtime import table_path
 from strata.sources import order_batch
-from strata.warehouse.store import HistoryBase, Warehouse
+from strata.jobs.publish import open_warehouse
+from strata.warehouse.store import Warehouse
 
 ORDERS = history.ORDERS_TABLE
 SILVER_ORDERS = "silver.orders_cleaned"
 GOLD_KPIS = "gold.sales_financial_kpis"
 
 
-def open_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
-    """A fresh warehouse whose bronze tables sit on the raw tables of ``data_dir``."""
-    runtime.prepare(spark)
-    base = HistoryBase(
-        rows=table_path(data_dir, "raw_orders"),
-        deletes=table_path(data_dir, "order_deletes"),
-        commits=table_path(data_dir, "table_snapshots"),
-    )
-    wh = Warehouse(
-        spark,
-        runtime.new_run_dir(spark, label),
-        history_bases={ORDERS: base},
-        table_bases={"bronze.raw_users": table_path(data_dir, "raw_users")},
-    )
-    return wh
-
-
 def _measure(rows: DataFrame) -> tuple[int, float | None]:
     got = history.measure(rows).collect()[0]
     return int(got["order_count"]), got["total_amount"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata import runtime
 from strata.functions import iso_text
-from strata.jobs.bronze_orders import open_warehouse
+from strata.jobs.publish import open_warehouse
 from strata.plans import quality, users
 from strata.sources import json_users, tables
 from strata.warehouse.store import Warehouse

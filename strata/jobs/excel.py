@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import runtime
+from strata.jobs.publish import publish
 from strata.plans import excel, quality
 from strata.sources import tables
 
@@ -14,22 +15,33 @@ def silver_excel_orders(spark: SparkSession, data_dir: str, now=None) -> DataFra
 
 
 def clean_excel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver workbook orders: latest row per raw id, positive amount, trimmed, dated."""
+    """Silver workbook orders: latest row per raw id, positive amount, trimmed, dated.
+
+    Full refresh of ``silver.excel_orders_cleaned``; returns its rows.
+    """
     runtime.prepare(spark)
-    return silver_excel_orders(spark, data_dir)
+    return publish(spark, data_dir, "silver.excel_orders_cleaned", lambda wh: silver_excel_orders(spark, data_dir))
 
 
 def excel_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold workbook KPIs per category from silver workbook orders."""
+    """Gold workbook KPIs per category from silver workbook orders.
+
+    Full refresh of ``gold.excel_sales_kpis``; returns its rows.
+    """
     runtime.prepare(spark)
     now = runtime.run_time()
-    return excel.excel_sales_kpis(silver_excel_orders(spark, data_dir, now), now)
+    return publish(spark, data_dir, "gold.excel_sales_kpis",
+                   lambda wh: excel.excel_sales_kpis(silver_excel_orders(spark, data_dir, now), now))
 
 
 def excel_sales_kpis_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Workbook KPIs per raw category straight from bronze rows."""
+    """Workbook KPIs per raw category straight from bronze rows.
+
+    Full refresh of ``gold.excel_sales_kpis``; returns its rows.
+    """
     runtime.prepare(spark)
-    return excel.excel_sales_kpis_raw(tables.sheet_rows(spark, data_dir), runtime.run_time())
+    return publish(spark, data_dir, "gold.excel_sales_kpis",
+                   lambda wh: excel.excel_sales_kpis_raw(tables.sheet_rows(spark, data_dir), runtime.run_time()))
 
 
 def excel_kpis_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata import runtime
+from strata.jobs.publish import publish
 from strata.plans import history, orders, quality
 from strata.sources import tables
 
@@ -42,16 +44,24 @@ def silver_orders(spark: SparkSession, data_dir: str, now: _dt.datetime | None =
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver orders: latest delivery per order id, normalised, with a delivered flag."""
+    """Silver orders: latest delivery per order id, normalised, with a delivered flag.
+
+    Full refresh of ``silver.orders_cleaned`` (fixed schema); returns its rows.
+    """
     runtime.prepare(spark)
-    return silver_orders(spark, data_dir)
+    return publish(spark, data_dir, "silver.orders_cleaned", lambda wh: silver_orders(spark, data_dir))
 
 
 def sales_financial_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold financial KPIs per category from silver orders."""
+    """Gold financial KPIs per category from silver orders, by revenue (NULL last).
+
+    Full refresh of ``gold.sales_financial_kpis`` (fixed schema); returns its rows.
+    """
     runtime.prepare(spark)
     now = runtime.run_time()
-    return orders.sales_financial_kpis(silver_orders(spark, data_dir, now), now)
+    gold = publish(spark, data_dir, "gold.sales_financial_kpis",
+                   lambda wh: orders.sales_financial_kpis(silver_orders(spark, data_dir, now), now))
+    return gold.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("category").asc_nulls_last())
 
 
 def check_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,40 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import runtime
+from strata.jobs.publish import publish
 from strata.plans import quality, users
 from strata.sources import tables
 
 
+SILVER_USERS = "silver.stg_users"
+GOLD_USERS = "gold.dim_users_summary"
+
+
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     runtime.prepare(spark)
     return tables.raw_users(spark, data_dir)
 
 
+def _silver(spark: SparkSession, data_dir: str, model) -> DataFrame:
+    now = runtime.run_time()
+    return publish(spark, data_dir, SILVER_USERS, lambda wh: model(_bronze(spark, data_dir), now), replace=True)
+
+
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated silver users."""
-    return users.stg_users(_bronze(spark, data_dir), runtime.run_time())
+    """Deduplicated silver users; replaces ``silver.stg_users`` and returns its rows."""
+    return _silver(spark, data_dir, users.stg_users)
 
 
 def stg_users_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver users, every loaded row with an id."""
-    return users.stg_users_all(_bronze(spark, data_dir), runtime.run_time())
+    """Silver users, every loaded row with an id; replaces ``silver.stg_users``."""
+    return _silver(spark, data_dir, users.stg_users_all)
 
 
 def stg_users_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detailed silver users model with username and typed load time."""
-    return users.stg_users_detailed(_bronze(spark, data_dir), runtime.run_time())
+    """Detailed silver users model with username and typed load time; replaces ``silver.stg_users``."""
+    return _silver(spark, data_dir, users.stg_users_detailed)
 
 
 def users_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold users per city from deduplicated silver users."""
+    """Gold users per city from deduplicated silver users; replaces ``gold.dim_users_summary``."""
     now = runtime.run_time()
-    return users.users_summary(users.stg_users(_bronze(spark, data_dir), now), now)
+    return publish(spark, data_dir, GOLD_USERS,
+                   lambda wh: users.users_summary(users.stg_users(_bronze(spark, data_dir), now), now), replace=True)
 
 
 def users_summary_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detailed gold users per city over every load."""
+    """Detailed gold users per city over every load; replaces ``gold.dim_users_summary``."""
     now = runtime.run_time()
-    return users.users_summary_detailed(users.stg_users_detailed(_bronze(spark, data_dir), now), now)
+    return publish(
+        spark, data_dir, GOLD_USERS,
+        lambda wh: users.users_summary_detailed(users.stg_users_detailed(_bronze(spark, data_dir), now), now),
+        replace=True,
+    )
 
 
 def users_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:

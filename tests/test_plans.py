@@ -28,8 +28,13 @@ def test_no_python_in_batch_jobs(spark, sf_dir, fn):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def silver_plan(spark, sf_dir) -> str:
+    """Plan of the silver orders model over current bronze (the job writes its result)."""
+    return plan_of(orders.silver_orders(spark, sf_dir))
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf_dir):
-    plan = plan_of(orders.clean_orders(spark, sf_dir))
+    plan = silver_plan(spark, sf_dir)
     raw_scan = [line for line in plan.splitlines() if "raw_orders.parquet" in line][0]
     assert "customer_email" not in raw_scan
     snaps = [line for line in plan.splitlines() if "table_snapshots.parquet" in line]
@@ -37,7 +42,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf_dir):
 
 
 def test_latest_row_is_a_group_limit_around_one_shuffle(spark, sf_dir):
-    plan = plan_of(orders.clean_orders(spark, sf_dir))
+    plan = silver_plan(spark, sf_dir)
     assert plan.count("WindowGroupLimit") >= 2
 
 
