@@ -99,14 +99,19 @@ def users_elt_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_users_models(wh: Warehouse, now: _dt.datetime) -> dict:
     """Build the detailed silver and gold user models, then run the declared tests.
 
-    Failed tests are reported (counts returned) but never hold gold back.
+    Failed tests are reported (returned, and written to ``quality/users_model_tests``
+    under the warehouse) but never hold gold back.
     """
     wh.replace(SILVER_USERS, users.stg_users_detailed(wh.read(BRONZE_USERS), now))
     silver = wh.read(SILVER_USERS)
     wh.replace(GOLD_USERS, users.users_summary_detailed(silver, now))
     duplicated = quality.check_unique_user_ids(silver).count()
     not_null = {r["column_name"]: r["failures"] for r in quality.check_not_null_users(silver).collect()}
-    return {"unique_user_id_failures": duplicated, **{f"not_null_{k}": v for k, v in not_null.items()}}
+    report = {"unique_user_id": duplicated, **{f"not_null_{k}": v for k, v in not_null.items()}}
+    wh.spark.createDataFrame(
+        [(name, int(n), n == 0) for name, n in report.items()], "test string, failures bigint, passed boolean"
+    ).coalesce(1).write.mode("overwrite").parquet(f"{wh.root}/quality/users_model_tests")
+    return report
 
 
 def users_models_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,3 +149,11 @@ def test_ingest_json_users_appends_to_bronze(spark, sf_dir):
     stamp = loaded.select("ingested_at").distinct().collect()
     assert len(stamp) == 1
     assert bronze.filter(F.col("ingested_at") == stamp[0][0]).count() == loaded.count()
+
+
+def test_users_models_report_their_tests(spark, sf_dir):
+    wh = bronze_orders.open_warehouse(spark, sf_dir, "users-models-test")
+    report = bronze_users.run_users_models(wh, NOW)
+    assert report["unique_user_id"] > 0 and wh.read("gold.dim_users_summary").count() > 0
+    written = {r["test"]: r["failures"] for r in spark.read.parquet(f"{wh.root}/quality/users_model_tests").collect()}
+    assert written == report
