@@ -157,3 +157,24 @@ def test_users_models_report_their_tests(spark, sf_dir):
     assert report["unique_user_id"] > 0 and wh.read("gold.dim_users_summary").count() > 0
     written = {r["test"]: r["failures"] for r in spark.read.parquet(f"{wh.root}/quality/users_model_tests").collect()}
     assert written == report
+
+
+def test_daily_pipeline_appends_batch_then_publishes(spark, tmp_path):
+    import json
+
+    batch = tmp_path / "batch"
+    batch.mkdir()
+    # A made-up landed batch of two orders.
+    lines = [
+        {"order_id": "A", "customer_name": " ann ", "customer_email": "a@example.invalid", "category": " toys",
+         "amount": 5.0, "payment_method": "Card", "status": "SHIPPED", "order_timestamp": "2026-09-10T10:00:00Z"},
+        {"order_id": "B", "customer_name": "bo", "customer_email": None, "category": "Pets",
+         "amount": 2.5, "payment_method": "Card", "status": "PLACED", "order_timestamp": "2026-09-10T11:00:00Z"},
+    ]
+    (batch / "part-0.json").write_text("\n".join(json.dumps(x) for x in lines))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    report = bronze_orders.run_orders_pipeline(wh, str(batch), NOW)
+    assert all(r["passed"] for r in report)
+    gold = {r["category"]: (r["total_orders"], r["total_revenue"]) for r in wh.read("gold.sales_financial_kpis").collect()}
+    assert gold == {"TOYS": (1, 5.0), "PETS": (1, 0.0)}
+    assert [r["operation"] for r in wh.history(history.ORDERS_TABLE).commits().collect()] == ["append"]
