@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: order dedup and KPIs, users payload ingestion and the
+access audit, each resumable from its checkpoint."""

@@ -1,0 +1 @@
+"""The layered table store: plain tables and commit-logged bronze history tables."""
