@@ -84,7 +84,7 @@ def deleted_orders_not_restored(spark: SparkSession, data_dir: str) -> DataFrame
         .agg(F.lit(True).alias("_in_deletes"),
              F.max(F.coalesce("_by_delete_commit", F.lit(False))).alias("_removed"))
     )
-    tagged = rows.join(committed, "snapshot_id", "left").join(removed, "row_id", "left")
+    tagged = rows.join(committed, "snapshot_id", "left").join(broadcast_if_small(removed), "row_id", "left")
     is_deleted = F.coalesce(F.col("_in_deletes"), F.lit(False))
     is_current = F.coalesce(F.col("_committed"), F.lit(False)) & ~F.coalesce(F.col("_removed"), F.lit(False))
     counts = tagged.filter(is_deleted | is_current).groupBy(*ORDER_TUPLE).agg(

@@ -14,8 +14,10 @@ whose ``snapshot_id`` is absent from the commit log come from writes that never
 committed and are never visible.  Later commits never change what S returns.
 
 The commit log is small and bounded (one row per commit), so it is broadcast
-behind a size check; the row and delete logs grow with the data and are joined
-by Spark's planner (shuffle or runtime broadcast under adaptive execution).
+behind a size check.  The delete log grows with the data but is usually far
+smaller than the row log: its row ids are broadcast when a size check allows,
+so the anti-join does not shuffle the row log; past the bound both logs are
+shuffled by ``row_id``.
 """
 
 from __future__ import annotations
@@ -67,7 +69,7 @@ def current_rows(rows: DataFrame, deletes: DataFrame, snapshots: DataFrame,
     """Current rows: committed appends minus committed deletes, all columns as stored."""
     live = committed_rows(rows, snapshots, table)
     gone = deleted_row_ids(deletes, snapshots, table, operation="delete").select("row_id")
-    return live.join(gone, "row_id", "left_anti").select(*rows.columns)
+    return live.join(broadcast_if_small(gone), "row_id", "left_anti").select(*rows.columns)
 
 
 def uncommitted_rows(rows: DataFrame, snapshots: DataFrame, table: str = ORDERS_TABLE) -> DataFrame:
@@ -146,7 +148,7 @@ def rows_as_of(rows: DataFrame, deletes: DataFrame, snapshots: DataFrame, snapsh
     seq = snapshot_sequence(snapshots, snapshot_id, table)
     live = committed_rows(rows, snapshots, table).filter(F.col(SEQ) <= seq)
     gone = deleted_row_ids(deletes, snapshots, table).filter(F.col(SEQ) <= seq).select("row_id")
-    return live.join(gone, "row_id", "left_anti").select(*rows.columns)
+    return live.join(broadcast_if_small(gone), "row_id", "left_anti").select(*rows.columns)
 
 
 def changes_between(rows: DataFrame, deletes: DataFrame, snapshots: DataFrame,
@@ -163,7 +165,7 @@ def changes_between(rows: DataFrame, deletes: DataFrame, snapshots: DataFrame,
     born = committed_rows(rows, snapshots, table).filter(F.col(SEQ) <= hi)
     died = deleted_row_ids(deletes, snapshots, table).filter(F.col(SEQ) <= hi)
     died = died.select("row_id", F.col(SEQ).alias("_died"))
-    life = born.join(died, "row_id", "left")
+    life = born.join(broadcast_if_small(died), "row_id", "left")
     in_a = (F.col(SEQ) <= a) & (F.col("_died").isNull() | (F.col("_died") > a))
     in_b = (F.col(SEQ) <= b) & (F.col("_died").isNull() | (F.col("_died") > b))
     change = F.when(in_b & ~in_a, F.lit("added")).when(in_a & ~in_b, F.lit("removed"))

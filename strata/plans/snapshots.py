@@ -30,7 +30,7 @@ def _lifetimes(rows: DataFrame, deletes: DataFrame, snapshots: DataFrame, table:
     died = history.deleted_row_ids(deletes, snapshots, table).groupBy("row_id").agg(
         F.min(history.SEQ).alias("_died")
     )
-    return born.join(died, "row_id", "left")
+    return born.join(broadcast_if_small(died), "row_id", "left")
 
 
 def _max_seq(snapshots: DataFrame, table: str) -> int:
