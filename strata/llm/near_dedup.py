@@ -9,10 +9,12 @@ an alignment of their shingles within the band that the threshold allows finds
 enough matches: matches / (all shingles - matches) >= ``similarity``.
 
 Equal word sequences are merged first, and the rest of the work sees one of
-them.  In a bucket of candidates each text is compared with the smallest and the
-largest key; after that only texts in different components are compared.  So a
-bucket of copies costs as much as it has rows, and no candidate link between
-components is left out.
+them.  In a bucket of candidates each text is first compared with the one that
+shares most buckets with others, which in a group of edited copies is the least
+edited.  After that only texts in different components are compared, and of them
+only those that could be similar at all: a text's matches are bounded by how many
+of its shingles any other such text has.  So a bucket of copies costs as much as
+it has rows, and no candidate link between components is left out.
 
 Null and wordless texts take part with their characters as one word.  A group is
 named by its smallest ``doc_id``; rows without an id are left alone.
@@ -114,20 +116,20 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def sequences(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and its shingles (unsigned 32-bit hashes) for ``nodes`` with a ``doc_id`` each."""
+    """``node`` and its shingles (32-bit hashes) for ``nodes`` with a ``doc_id`` each."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2 << 20):
             flat, firsts, digests = shingles(batch.column("text"))
-            raw = (flat >> np.uint64(32)).astype("<u4").tobytes()
-            ends = [*(firsts[1:] * 4).tolist(), len(raw)]
-            rows = [(d, raw[a:b]) for d, n, a, b in zip(digests, batch.column("node"), (firsts * 4).tolist(), ends)
-                    if d == n.as_py()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in (zip(*rows) if rows else ([], []))],
-                                             ["node", "shingles"])
+            short = pa.array((flat >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            lists = pa.ListArray.from_arrays(pa.array([*firsts, len(flat)], pa.int32()), short)
+            # An id can stand for several texts; only the wanted one counts.
+            digests = pa.array(digests, pa.binary())
+            same = pc.equal(digests, batch.column("node").cast(pa.binary()))
+            yield pa.RecordBatch.from_arrays([digests, lists], ["node", "shingles"]).filter(same)
 
     wanted = id_and_text(docs).join(broadcast_if_small(nodes), "doc_id").select("text", "node")
-    return map_texts(wanted, work, "node binary, shingles binary").dropDuplicates(["node"])
+    return map_texts(wanted, work, "node binary, shingles array<int>").dropDuplicates(["node"])
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -161,8 +163,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            read = lambda cell: np.frombuffer(cell.as_buffer(), dtype="<u4")
-            good = [similarity(read(x), read(y), least) >= least
+            good = [similarity(x.values.to_numpy(), y.values.to_numpy(), least) >= least
                     for x, y in zip(batch.column("shingles_a"), batch.column("shingles_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
@@ -172,27 +173,42 @@ def confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return map_texts(both, work, "a binary, b binary")
 
 
+def shared_shingles(texts: DataFrame) -> DataFrame:
+    """``node``, its number of shingles ``n``, and how many of them another text has too (``common``)."""
+    each = texts.select("node", F.explode("shingles").alias("shingle"))
+    repeated = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    common = each.join(repeated, "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("common"))
+    return texts.select("node", F.size("shingles").alias("n")).join(common, "node")
+
+
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """One row per input row: ``doc_id``, ``group_id``, ``group_size``, ``kept``."""
     sketches = stored(sketch(docs).where("doc_id is not null"), "sketches")
     nodes = sketches.groupBy("node").agg(F.min(F.struct("doc_id", "keys")).alias("row"))
     buckets = nodes.select("node", "row.doc_id", F.explode("row.keys").alias("key"))
-    ends = buckets.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = stored(buckets.join(ends, "key"), "buckets")
+    sizes = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(buckets.join(sizes, "key"), "buckets")
     texts = stored(sequences(docs, shared.select("doc_id", "node").distinct()), "shingles")
-    pairs = shared.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    links = stored(confirmed(ordered(pairs), texts, least), "links")
+    company = shared.groupBy("node").agg(F.sum("n").alias("company"))
+    hubs = shared.join(company, "node").groupBy("key").agg(F.max(F.struct("company", "node")).alias("hub"))
+    pairs = ordered(shared.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub.node").alias("b")))
+    links = stored(confirmed(pairs, texts, least), "links")
     roots = components(links)
 
     # What is left: members of a bucket that are in different components so far.
     members = stored(shared.select("key", "node").join(roots, "node", "left").select(
         "key", "node", F.coalesce("root", "node").alias("root")), "members")
-    sizes = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("roots"))
+    parts = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("key").agg(F.max(F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("roots"))
     open_ = members.join(largest.where("roots > 1").select("key", F.col("top.root").alias("top")), "key")
-    few = open_.where("root != top").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    rest = few.join(open_.select("key", F.col("node").alias("b"), "root"), "key").where("root != root_a")
-    more = confirmed(ordered(rest.select("a", "b")).join(ordered(pairs), ["a", "b"], "left_anti"), texts, least)
+    reach = stored(shared_shingles(texts.join(open_.select("node").distinct(), "node", "left_semi")).where(
+        F.col("common") >= F.col("n") * least), "reach")
+    open_ = stored(open_.join(reach, "node"), "open")
+    few = open_.where("root != top").select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "root", "n", "common")))
+    enough = F.least("common", "common_a") * (1 + least) >= (F.col("n") + F.col("n_a")) * least
+    rest = few.join(open_, "key").where((F.col("root") != F.col("root_a")) & enough)
+    rest = ordered(rest.select(F.col("node_a").alias("a"), F.col("node").alias("b")))
+    more = confirmed(rest.join(pairs, ["a", "b"], "left_anti"), texts, least)
     roots = components(links.unionByName(more))
 
     rooted = sketches.select("doc_id", "node").join(roots, "node", "left").select(
@@ -204,7 +220,7 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFra
 
 def ordered(pairs: DataFrame) -> DataFrame:
     """Each pair once, the smaller key first."""
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

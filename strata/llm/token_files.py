@@ -15,19 +15,22 @@ ranks are a second table beside the blocks.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.batches import coded_pieces, id_and_text, id_type, joined, map_texts, slices, stored
+from strata.llm.bpe import byte_letters
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 20
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 
 #: Lengths of the four values that a control byte describes, for each control byte.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
@@ -54,10 +57,11 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer that drops white space, one distinct piece at a time.
+    """Encodes texts with a lower-casing tokenizer that drops white space, one distinct piece at a time.
 
     White space separates tokens in such a tokenizer, so the ids of a text are
-    those of its pieces between spaces in order.
+    those of its pieces between spaces in order.  A piece of lower-case letters
+    is a single word and goes straight to the tokenizer's model.
     """
 
     def __init__(self, path: str):
@@ -67,17 +71,25 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.known: dict[str, np.ndarray] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
-        pieces, codes, starts = coded_pieces(texts)
+        pieces, codes, starts = coded_pieces(spaced(texts))
         if len(self.known) > CACHED_PIECES:
             self.known = {}
-        known = self.known
-        new = [p for p in pieces if p not in known]
-        for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
+        known, mixed = self.known, []
+        for piece in pieces:
+            if piece not in known:
+                if piece.isalpha() and piece.lower() == piece and unicodedata.is_normalized("NFC", piece):
+                    word = piece if piece.isascii() else "".join(map(self.letters.__getitem__, piece.encode()))
+                    known[piece] = np.array([t.id for t in self.model.tokenize(word)], dtype=np.uint32)
+                else:
+                    mixed.append(piece)
+        for at in range(0, len(mixed), 4096):
+            part = mixed[at : at + 4096]
             for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 known[piece] = np.array(found.ids, dtype=np.uint32)
         flat, ends = joined([known[p] for p in pieces], codes)
@@ -85,6 +97,20 @@ class PieceEncoder:
         return flat, np.diff(stops, prepend=0)
 
 
+def spaced(texts: pa.Array) -> pa.Array:
+    """Texts with the same tokens and fewer distinct pieces.
+
+    Lower case, and a space between a word and the point or comma behind it.
+    Texts with a run of punctuation, which is one token, with a letter that lower
+    case turns into a letter and a mark, or with the start of a
+    special token stay as they are.
+    """
+    plain = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
+    for mark in ".,":
+        plain = pc.replace_substring(plain, mark + " ", f" {mark} ")
+    return pc.if_else(pc.match_substring_regex(texts, r"[^\pL\pN\s][^\pL\pN\s]|[<İ]"), texts, plain)
+
+
 _ENCODERS: dict[str, PieceEncoder] = {}
 
 
