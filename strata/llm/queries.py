@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, exact_dedup, language, near_dedup, token_files, toxicity
-from strata.llm.batches import documents
+from strata.llm import bpe, decontaminate, exact_dedup, language, licenses, near_dedup, repeats, secrets, token_files, toxicity
+from strata.llm.batches import documents, sample_rows
 from strata.runtime import new_run_dir, table_path
 
+#: Texts whose findings train the forest for secrets.
+LABELLED_TEXTS = 20_000
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -25,6 +28,19 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return licenses.find_licenses(documents(spark, data_dir))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents, by a forest trained on findings whose form leaves no doubt."""
+    docs = documents(spark, data_dir)
+    dictionary = secrets.common_words(docs)
+    labelled = secrets.label_by_format(secrets.candidates(sample_rows(docs.select("doc_id", "text"), LABELLED_TEXTS)))
+    return secrets.find_secrets(docs, secrets.fit(labelled, dictionary), dictionary)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stands for each of the equal texts."""
     return exact_dedup.label_duplicates(documents(spark, data_dir))
@@ -59,6 +75,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.group_near_duplicates(documents(spark, data_dir))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is a repeat of 200 bytes or more, and a digest of the rest."""
+    found = repeats.remove_repeats(documents(spark, data_dir))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token-id files and describe what is read back."""
     path = new_run_dir(spark, "token-files")
