@@ -7,8 +7,8 @@ Every such string is filed under an anchor: of its 32-byte parts, the leftmost
 with the least hash.  Neighbouring strings mostly share an anchor, so a text has
 one run of strings per hundred bytes or so, and equal strings lie in runs with the
 same anchor.  Runs that are equal as a whole are settled by counting them.  Only
-where runs with one anchor differ, at the ends of a repeated passage, are their
-strings counted one by one.  All counting is by key with partial sums, so a
+where runs with one anchor differ, at the ends of a repeated passage, are they cut
+into blocks, and only the blocks that still differ into single strings.  All counting is by key with partial sums, so a
 passage that a third of all texts share costs no task more than another.
 """
 
@@ -28,6 +28,8 @@ from strata.operators.sizing import broadcast_if_small
 LENGTH = 200
 PART = 32
 SLICE = 2 << 20
+#: Starts in a block where runs differ.
+STEP = 16
 BASE = 0x5851F42D4C957F2D
 BYTES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: The low bits of a part's hash hold its position.
@@ -54,13 +56,13 @@ class Rolling:
 
 
 def runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor hash, content hash, first and last start of each run of strings.
+    """Anchor hash, content hash, anchor position, first and last start of each run of strings.
 
     ``data`` holds texts in a row, ``ends`` where each ends.
     """
     width = LENGTH - PART + 1
     if len(data) < LENGTH:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
     rolling = Rolling(data)
     at = np.arange(len(data) - PART + 1)
     parts = rolling.part(at, at + PART)
@@ -77,12 +79,12 @@ def runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     inside = start + LENGTH <= ends[text]
     start, least, text = start[inside], least[inside], text[inside]
     if not len(start):
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
     new = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (text[1:] != text[:-1]))))
     first, last = start[new], start[np.concatenate((new[1:], [len(start)])) - 1]
     anchor = first + (((least[new] & POSITION).astype(np.int64) - first) & int(POSITION))
     content = mixed(rolling.part(first, last + LENGTH) + (anchor - first).astype(np.uint64))
-    return parts[anchor], content, first, last
+    return parts[anchor], content, anchor, first, last
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,58 +100,89 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def find_runs(docs: DataFrame) -> DataFrame:
-    """Every run of strings: ``anchor``, ``content``, ``key`` of its text, ``first`` and ``last`` start."""
+    """Every run of strings: ``anchor``, ``content``, ``key`` of its text, position
+    ``at`` of the anchor, ``first`` and ``last`` start."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE):
             data, ends = flat_bytes(batch.column("text"))
-            anchor, content, first, last = runs(data, ends)
+            anchor, content, at, first, last = runs(data, ends)
             text = np.searchsorted(ends, first, side="right")
             begin = (ends - np.diff(ends, prepend=0))[text]
             keys = batch.column("key").to_numpy()[text]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(keys),
-                 pa.array((first - begin).astype(np.int32)), pa.array((last - begin).astype(np.int32))],
-                ["anchor", "content", "key", "first", "last"])
+                 *(pa.array((x - begin).astype(np.int32)) for x in (at, first, last))],
+                ["anchor", "content", "key", "at", "first", "last"])
 
-    return map_texts(keyed(docs), work, "anchor long, content long, key long, first int, last int")
+    return map_texts(keyed(docs), work, "anchor long, content long, key long, at int, first int, last int")
 
 
-def single_strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each string of the ``wanted`` runs: ``anchor``, its hash ``string``, ``key`` and ``start``."""
+def with_spans(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``text``, ``key`` and all ``wanted`` runs of each text that has any, as ``spans``."""
+    by_text = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "at", "first", "last")).alias("spans"))
+    return keyed(docs).join(broadcast_if_small(stored(by_text, "spans")), "key").dropDuplicates(["key"]).select(
+        "text", "key", "spans")
+
+
+def cut_runs(docs: DataFrame, wanted: DataFrame, step: int) -> DataFrame:
+    """The ``wanted`` runs cut into ``block``s of ``step`` starts, counted back from the anchor.
+
+    ``inner`` is the hash of the bytes that all strings of a block share, ``outer``
+    that of all bytes they cover.  Equal strings lie in blocks of the same number.
+    If no other ``inner`` is equal, no string of the block repeats; if another
+    ``outer`` is, all do.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE):
-            for text, key, spans in zip(batch.column("text"), batch.column("key"), batch.column("spans")):
-                rolling = Rolling(np.frombuffer(text.as_buffer(), dtype=np.uint8))
-                anchor, first, last = (spans.values.field(k).to_numpy() for k in range(3))
-                sizes = (last - first + 1).astype(np.int64)
-                start = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(anchor, sizes)), pa.array(rolling.part(start, start + LENGTH).view(np.int64)),
-                     pa.array(np.full(len(start), key.as_py())), pa.array(start.astype(np.int32))],
-                    ["anchor", "string", "key", "start"])
+            data, ends = flat_bytes(batch.column("text"))
+            rolling = Rolling(data)
+            sizes = [len(s.values) for s in batch.column("spans")]
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            begin, end = (ends - np.diff(ends, prepend=0))[text], ends[text]
+            anchor, at, first, last = (x.to_numpy() for x in batch.column("spans").flatten().flatten())
+            low, high = (at - last) // step, (at - first) // step
+            count = high - low + 1
+            row = np.repeat(np.arange(len(at)), count)
+            block = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            near, far = begin[row] + at[row] - block * step, begin[row] + at[row] - block * step - step + 1
+            inner = rolling.part(near, far + LENGTH)
+            inside = (far >= begin[row]) & (near + LENGTH <= end[row])
+            outer = rolling.part(np.where(inside, far, 0), np.where(inside, near + LENGTH, 0))
+            key = batch.column("key").to_numpy()[text[row]]
+            alone = mixed(mixed(key.view(np.uint64)) + near.astype(np.uint64) - begin[row].astype(np.uint64))
+            starts = np.maximum(far - begin[row], first[row]), np.minimum(near - begin[row], last[row])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[row]), pa.array(block.astype(np.int32)), pa.array(inner.view(np.int64)),
+                 pa.array(np.where(inside, outer, alone).view(np.int64)), pa.array(key), pa.array(at[row]),
+                 *(pa.array(x.astype(np.int32)) for x in starts)],
+                ["anchor", "block", "inner", "outer", "key", "at", "first", "last"])
 
-    by_text = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("spans"))
-    texts = keyed(docs).join(broadcast_if_small(stored(by_text, "run-spans")), "key").dropDuplicates(["key"])
-    return map_texts(texts.select("text", "key", "spans"), work, "anchor long, string long, key long, start int")
+    return map_texts(with_spans(docs, wanted), work,
+                     "anchor long, block int, inner long, outer long, key long, at int, first int, last int")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``key``, ``first`` and ``last`` start of strings that also start elsewhere."""
-    found = stored(find_runs(docs), "runs")
-    anchors = found.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("uses"), (F.min("content") != F.max("content")).alias("differ")).where("uses > 1")
-    shared = stored(found.join(anchors.select("anchor", "differ"), "anchor"), "shared-runs")
-    variants = shared.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first", "last")).alias("run"), F.max("differ").alias("differ"))
-    variants = stored(variants, "run-variants")
-    whole = shared.join(variants.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-    strings = stored(single_strings(docs, variants.where("differ").select("anchor", "run.*")), "strings")
-    again = strings.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = strings.join(again, ["anchor", "string"], "left_semi")
-    return whole.select("key", "first", "last").unionByName(
-        single.select("key", F.col("start").alias("first"), F.col("start").alias("last")))
+    found, kind, spans = stored(find_runs(docs), "runs"), ["anchor", "content"], []
+    anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    found = stored(found.join(anchors.select("anchor"), "anchor"), "shared-runs")
+    for step in (STEP, 1, None):
+        # Runs of one kind are equal as a whole.  Where kinds with one anchor differ, their parts are compared.
+        whole = kind if step != 1 else [*kind, "outer"]
+        variants = stored(found.groupBy(*whole).agg(
+            F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "at", "first", "last")).alias("run")), "variants")
+        repeated = variants.where("copies > 1").select(*whole)
+        spans.append(found.join(repeated, whole, "left_semi").select("key", "first", "last"))
+        if step is None:
+            break
+        group = ["anchor"] if step == STEP else kind
+        differ = variants.groupBy(*group).agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least"))
+        differ = differ.where("kinds > 1 and least = 1").select(*group)
+        found = stored(cut_runs(docs, variants.join(differ, group, "left_semi").select("anchor", "run.*"), step), "parts")
+        kind = ["anchor", "block", "inner"]
+    return spans[0].unionByName(spans[1]).unionByName(spans[2])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
