@@ -121,8 +121,9 @@ def find_runs(docs: DataFrame) -> DataFrame:
 def with_spans(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``text``, ``key`` and all ``wanted`` runs of each text that has any, as ``spans``."""
     by_text = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "at", "first", "last")).alias("spans"))
-    return keyed(docs).join(broadcast_if_small(stored(by_text, "spans")), "key").dropDuplicates(["key"]).select(
-        "text", "key", "spans")
+    by_text = stored(by_text, "spans")
+    texts = keyed(docs).join(broadcast_if_small(by_text.select("key")), "key", "left_semi")
+    return texts.join(by_text, "key").dropDuplicates(["key"]).select("text", "key", "spans")
 
 
 def cut_runs(docs: DataFrame, wanted: DataFrame, step: int) -> DataFrame:
@@ -191,7 +192,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null text counts as empty.
     """
     spans = repeated_spans(docs).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    texts = keyed(docs).join(broadcast_if_small(stored(spans, "repeats")), "key", "left")
+    texts = keyed(docs).join(stored(spans, "repeats"), "key", "left")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
