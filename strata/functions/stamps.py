@@ -38,5 +38,7 @@ def parse_iso_ntz(c: Column) -> Column:
 
 
 def parse_order_date(c: Column) -> Column:
-    """Text ``yyyy-MM-dd`` or ``yyyy-MM-dd 00:00:00`` as a date; NULL stays NULL."""
-    return F.to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    """Text ``yyyy-MM-dd`` or ``yyyy-MM-dd 00:00:00`` as a date; NULL stays NULL, other text fails."""
+    known = c.isNull() | c.rlike(r"^\d{4}-\d{2}-\d{2}( 00:00:00)?$")
+    wrong = F.raise_error(F.concat(F.lit("not an order date: "), c)).cast("date")
+    return F.when(known, F.to_date(F.substring(c, 1, 10), "yyyy-MM-dd")).otherwise(wrong)

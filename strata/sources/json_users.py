@@ -58,14 +58,18 @@ def flatten_payloads(payloads: DataFrame, ingested_at) -> DataFrame:
     example the micro-batch time in a stream).
     """
     stamp = F.lit(ingested_at) if isinstance(ingested_at, str) else ingested_at
+    # The JSON reader takes a blank body for null, an object for one item, and ignores text after the array.
+    is_array = F.coalesce(F.col("body").rlike(r"^\s*\[") & F.col("body").rlike(r"\]\s*\z"), F.lit(False))
+    wrong = F.raise_error(F.concat(F.lit("the body is not a JSON array, payload "), F.col("payload_id").cast("string")))
+    body = F.when(is_array, F.col("body")).otherwise(wrong.cast("string"))
     parsed = accepted(payloads).select(
         "payload_id",
-        F.posexplode(F.from_json(F.col("body"), PAYLOAD_SCHEMA, {"mode": "FAILFAST"})).alias("item_index", "u"),
+        F.posexplode(F.from_json(body, PAYLOAD_SCHEMA, {"mode": "FAILFAST"})).alias("item_index", "u"),
     )
     return parsed.select(
         "payload_id",
         F.col("item_index").cast("int"),
-        F.coalesce(F.col("u.id").cast("bigint"), F.lit(0).cast("bigint")).alias("id"),
+        F.coalesce(F.regexp_replace("u.id", r"\.0+\s*$", "").cast("bigint"), F.lit(0).cast("bigint")).alias("id"),
         _text(F.col("u.name")).alias("name"),
         _text(F.col("u.username")).alias("username"),
         _text(F.col("u.email")).alias("email"),

@@ -26,6 +26,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import chain, islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -69,11 +70,9 @@ def column_index(letters: str) -> int:
 def _text_of(node) -> str:
     """Concatenated text of a string item (plain or rich runs), phonetic runs excluded."""
     parts = []
-    for child in node.iter():
-        if child.tag == _q("rPh"):
-            continue
-        if child.tag == _q("t") and child.text:
-            parts.append(child.text)
+    for child in node:
+        if child.tag != _q("rPh"):
+            parts += [t.text for t in child.iter(_q("t")) if t.text]
     return decode_escapes("".join(parts))
 
 
@@ -149,17 +148,17 @@ def _as_number(value):
         try:
             value = float(value.strip())
         except ValueError:
-            return None
+            raise ValueError(f"the amount {value!r} is not a number") from None
     return None if math.isnan(value) else float(value)
 
 
-def read_sheet_rows(content: bytes, file_name: str) -> list[tuple]:
+def read_sheet_rows(content: bytes, file_name: str) -> Iterator[tuple]:
     """Decode one workbook's first sheet into ``(file_name, sheet_row, six columns)`` tuples."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         sheet, strings_path = _first_sheet_paths(zf)
         strings = _shared_strings(zf, strings_path)
         header: dict[int, str] = {}
-        out = []
+        last = 0
         with zf.open(sheet) as fh:
             for event, row in ET.iterparse(fh, events=("end",)):
                 if row.tag != _q("row"):
@@ -179,15 +178,18 @@ def read_sheet_rows(content: bytes, file_name: str) -> list[tuple]:
                     if value is not None:
                         values[col] = value
                 row.clear()
+                number = last = number or last + 1
                 if number == 1:
                     header = {i: str(v).strip().lower() for i, v in values.items()}
+                    if missing := [c for c in SHEET_COLUMNS if c not in header.values()]:
+                        raise ValueError(f"{file_name}: no column {', '.join(missing)} among {list(header.values())}")
                     continue
                 if not values:
                     continue
                 named = {header.get(i): v for i, v in values.items() if header.get(i) in SHEET_COLUMNS}
                 if not named:
                     continue
-                out.append((
+                yield (
                     file_name,
                     number,
                     _as_text(named.get("order_id"), "order_id"),
@@ -196,8 +198,7 @@ def read_sheet_rows(content: bytes, file_name: str) -> list[tuple]:
                     _as_number(named.get("amount")),
                     _as_text(named.get("order_date"), "order_date"),
                     _as_text(named.get("city"), "city"),
-                ))
-        return out
+                )
 
 
 def _relative(path: str, root: str) -> str:
@@ -210,15 +211,18 @@ def _relative(path: str, root: str) -> str:
     return p[len(r) + 1:] if p.startswith(r + "/") else p
 
 
+#: Rows of workbooks that a task holds at once.
+CHUNK_ROWS = 10_000
+
+
 def _decoder(root: str):
     columns = [c.split()[0] for c in DECODED_SCHEMA.split(", ")]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                rows.extend(read_sheet_rows(bytes(content), _relative(path, root)))
-            if rows:
+            found = chain.from_iterable(
+                read_sheet_rows(bytes(content), _relative(path, root)) for path, content in zip(pdf["path"], pdf["content"]))
+            while rows := list(islice(found, CHUNK_ROWS)):
                 out = pd.DataFrame(rows, columns=columns)
                 out["sheet_row"] = out["sheet_row"].astype("int64")
                 out["amount"] = out["amount"].astype("float64")

@@ -19,17 +19,21 @@ from strata.warehouse.store import path_exists
 AUDIT_SCHEMA = "request_id bigint, decision string, level string, rule_id bigint"
 
 
-def run_access_audit(spark: SparkSession, landing: str, rules: DataFrame, root: str, max_files: int = 1) -> None:
+def run_access_audit(spark: SparkSession, landing: str, rules: DataFrame, root: str, max_files: int | None = None) -> None:
     """Label every landed request available now into ``<root>/audit/access_decisions``."""
     runtime.prepare(spark)
     compiled = access.load_rules(rules)
+    limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    stream = spark.readStream.schema(schemas.ACCESS_REQUESTS).options(**limit).parquet(landing)
+    path = f"{root}/audit/access_decisions"
     if compiled is None:
-        raise ValueError("the streaming audit compiles its rules; the rule table is larger than the bound")
-    stream = spark.readStream.schema(schemas.ACCESS_REQUESTS).option("maxFilesPerTrigger", max_files).parquet(landing)
-    labelled = access.audit_access(stream, rules, compiled=compiled)
+        # More rules than expressions can hold are joined, which works on a batch; a repeated batch replaces its folder.
+        writer = stream.writeStream.foreachBatch(lambda batch, number: access.audit_access(batch, rules).write.mode(
+            "overwrite").parquet(f"{path}/batch={number}"))
+    else:
+        writer = access.audit_access(stream, rules, compiled=compiled).writeStream.format("parquet").option("path", path)
     q = (
-        labelled.writeStream.format("parquet")
-        .option("path", f"{root}/audit/access_decisions")
+        writer
         .option("checkpointLocation", f"{root}/_checkpoints/access_audit")
         .trigger(availableNow=True)
         .start()
@@ -41,4 +45,4 @@ def read_decisions(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/audit/access_decisions"
     if not path_exists(spark, path):
         return spark.createDataFrame([], AUDIT_SCHEMA)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("batch")

@@ -23,11 +23,13 @@ LOADED_SCHEMA = (
 )
 
 
-def payload_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
-    return spark.readStream.schema(schemas.USER_PAYLOADS).option("maxFilesPerTrigger", max_files).parquet(landing)
+def payload_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """New payloads, all waiting files at a time unless ``max_files`` is given."""
+    limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    return spark.readStream.schema(schemas.USER_PAYLOADS).options(**limit).parquet(landing)
 
 
-def run_payload_ingest(spark: SparkSession, landing: str, root: str, max_files: int = 1) -> None:
+def run_payload_ingest(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> None:
     """Load every landed payload available now into ``<root>/bronze/raw_users``; list rejects."""
     runtime.prepare(spark)
     stream = payload_stream(spark, landing, max_files)

@@ -24,7 +24,7 @@ import datetime as _dt
 import secrets
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,8 +180,14 @@ class HistoryTable:
         return commit
 
     def overwrite(self, df: DataFrame, now: _dt.datetime) -> list[dict]:
-        """Full refresh: one delete commit of every current row, then one append commit."""
-        return [self.delete_where(F.lit(True), now), self.append(df, now)]
+        """Full refresh: one delete commit of every current row, then one append commit.
+
+        The new rows are computed and stored first, so a failure in them leaves the table as it was.
+        """
+        staged = self._own("staged") + f"/refresh-{secrets.token_hex(8)}"
+        df.write.parquet(staged)
+        rows = self.spark.read.schema(df.schema).parquet(staged)
+        return [self.delete_where(F.lit(True), now), self.append(rows, now)]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -199,6 +205,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
             return False
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder on its file system, making the folders above ``target``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(source), hadoop.Path(target)
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    if not files.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+    spark.catalog.refreshByPath(target.toString())
+
+
 class Warehouse:
     """The bronze, silver and gold layers under one root folder."""
 
@@ -263,13 +280,25 @@ class Warehouse:
 
     def full_refresh(self, name: str, df: DataFrame) -> None:
         """Replace the rows of a plain table, keeping its fixed schema."""
-        self.table_bases.pop(name, None)
-        align(df, schemas.TABLES[name]).write.mode("overwrite").parquet(self.path(name))
+        self._switch(name, align(df, schemas.TABLES[name]).write)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Drop and recreate a plain table with ``df``'s schema."""
+        self._switch(name, df.write)
+
+    def _switch(self, name: str, writer: DataFrameWriter) -> None:
+        """Write a plain table's new rows beside it, then put them in its place.
+
+        If the rows cannot be computed, the table keeps its old ones.  Old rows
+        are moved to a folder of their own under ``_replaced``, not deleted.
+        """
+        run = secrets.token_hex(8)
+        staged, old = f"{self.root}/_staged/{name}-{run}", f"{self.root}/_replaced/{name}-{run}"
+        writer.parquet(staged)
+        if path_exists(self.spark, self.path(name)):
+            move(self.spark, self.path(name), old)
+        move(self.spark, staged, self.path(name))
         self.table_bases.pop(name, None)
-        df.write.mode("overwrite").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a plain table, keeping duplicates."""
@@ -280,11 +309,10 @@ class Warehouse:
         """Full refresh of a plain table, one folder per distinct value of ``cols``.
 
         Rows are clustered by the partition columns first so each task writes
-        few folders and each folder gets few files.
+        few folders; a value with very many rows is split over several tasks.
         """
-        self.table_bases.pop(name, None)
         aligned = align(df, schemas.TABLES[name])
-        aligned.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(self.path(name))
+        self._switch(name, aligned.hint("rebalance", *cols).write.partitionBy(*cols))
 
     def read_partitioned(self, name: str) -> DataFrame:
         """Read a partitioned plain table back, partition columns taken from the folders."""

@@ -13,7 +13,10 @@ import zipfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from strata import schemas
+from strata.functions.stamps import parse_order_date
 from strata.sources import json_users, order_batch, tables, workbooks
 from tests.conftest import data_dir
 
@@ -59,9 +62,9 @@ def test_decode_sheet_kinds():
           '<c r="F2" t="s"><v>7</v></c></row>'
         + '<row r="4"><c r="B4"/><c r="C4"><v>1001</v></c><c r="E4"><v>46275</v></c></row>'
         + '<row r="5"></row>'
-        + '<row r="6"><c r="B6" t="str"><v>abc</v></c><c r="D6" t="b"><v>1</v></c></row>'
+        + '<row r="6"><c r="D6" t="b"><v>1</v></c></row>'
     )
-    got = workbooks.read_sheet_rows(xlsx(rows, SHARED), "a/b.xlsx")
+    got = list(workbooks.read_sheet_rows(xlsx(rows, SHARED), "a/b.xlsx"))
     assert got == [
         ("a/b.xlsx", 2, " X-1\t", "_x0041_ literal", "Rich Text", 12.5, "2026-09-10 00:00:00", " Bursa\r\n"),
         ("a/b.xlsx", 4, "1001", None, None, None, "2026-09-10", None),
@@ -167,3 +170,31 @@ def test_order_batch_keeps_every_record(spark, tmp_path):
     (path / "part-1.json").write_text('{"order_id": "B", "amount": ')
     with pytest.raises(Exception):
         order_batch.read_order_batch(spark, str(path)).collect()
+
+
+def test_sheet_errors_are_not_dropped():
+    text_amount = HEADER + '<row r="2"><c r="B2" t="str"><v>abc</v></c></row>'
+    with pytest.raises(ValueError, match="abc"):
+        list(workbooks.read_sheet_rows(xlsx(text_amount, SHARED), "a.xlsx"))
+    unknown = '<row r="1"><c r="A1" t="str"><v>colour</v></c></row><row r="2"><c r="A2"><v>1</v></c></row>'
+    with pytest.raises(ValueError, match="a.xlsx.*colour"):
+        list(workbooks.read_sheet_rows(xlsx(unknown, SHARED), "a.xlsx"))
+
+
+@pytest.mark.parametrize("body", ["", "  ", '[{"id":1}] trailing', '{"id":1}', None])
+def test_bodies_that_are_no_array_fail(spark, body):
+    row = spark.createDataFrame([(1, 200, body)], "payload_id long, status_code int, body string")
+    with pytest.raises(Exception, match="not a JSON array"):
+        json_users.flatten_payloads(row, "2026-01-01T00:00:00").collect()
+
+
+def test_whole_number_ids_with_a_fraction(spark):
+    row = spark.createDataFrame([(1, 200, '[{"id":7.0}]')], "payload_id long, status_code int, body string")
+    assert json_users.flatten_payloads(row, "2026-01-01T00:00:00").first()["id"] == 7
+
+
+def test_order_dates_take_two_forms_only(spark):
+    dates = spark.createDataFrame([("2026-03-01",), ("2026-03-01 00:00:00",), (None,)], "d string")
+    assert [r[0] for r in dates.select(parse_order_date(F.col("d"))).collect()] == [dt.date(2026, 3, 1)] * 2 + [None]
+    with pytest.raises(Exception, match="not an order date"):
+        dates.select(parse_order_date(F.lit("2026-03-01 and more"))).collect()

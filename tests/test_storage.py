@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata import schemas
@@ -58,3 +59,27 @@ def test_appends_get_unique_ids_without_rescanning(spark, tmp_path):
               .agg(F.max("next_row_id")).collect()[0][0])
     assert ranges == max(ids) + 1
     assert table.current().count() == 150
+
+
+def test_failed_refresh_keeps_the_old_rows(spark, tmp_path):
+    house = Warehouse(spark, str(tmp_path / "house"))
+    name = "silver.excel_orders_cleaned"
+    empty = spark.createDataFrame([], schemas.TABLES[name])
+    row = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in empty.schema])
+    house.full_refresh(name, row)
+    broken = row.withColumn(row.columns[0], F.raise_error(F.lit("broken input")).cast("string"))
+    for write in (house.full_refresh, house.replace, lambda n, d: house.write_partitioned(n, d, ["city"])):
+        with pytest.raises(Exception, match="broken input"):
+            write(name, broken)
+        assert house.read(name).count() == 1
+
+
+def test_failed_reload_keeps_the_history_table(spark, tmp_path):
+    house = Warehouse(spark, str(tmp_path / "house"))
+    table = house.history("bronze.excel_orders")
+    schema = schemas.TABLES["bronze.excel_orders"]
+    row = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    table.append(row, T0)
+    with pytest.raises(Exception, match="broken workbook"):
+        table.overwrite(row.withColumn("city", F.raise_error(F.lit("broken workbook")).cast("string")), T0)
+    assert table.current().count() == 1
