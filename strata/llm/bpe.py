@@ -36,7 +36,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: A space before something that no definition counts as white space always starts a word.
 WORD_START = re.compile(r"(?= [^\s\x1c-\x1f\x85])")
 ODD_SPACES = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] | [\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
-CACHED_PIECES = 300_000
+CACHED_PIECES = 150_000
+#: Bytes of text encoded at once; the tables of a slice take some forty times as much.
+SLICE = 2 << 20
 NONE = -1
 
 
@@ -282,7 +284,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = automaton(tokenizer_path)
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             found = own.encode(batch.column("text"))
             offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
             ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found), pa.int32()))
