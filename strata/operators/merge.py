@@ -2,27 +2,30 @@
 
 The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.  A merge
 rewrites only the buckets that hold a changed key: those folders are read
-(partition pruning), rows of changed keys are replaced, the result is
-checkpointed to cut its lineage from the files it is about to replace, and the
-buckets are overwritten in place with dynamic partition overwrite.  Buckets
-without changed keys are not touched, so a daily batch costs its own size
-plus the touched buckets, not the whole table.
+(partition pruning), rows of changed keys are replaced, and the result is
+written beside the table.  Only when all of it is there do the new buckets take
+the place of the old ones, so a failed merge changes nothing and the next merge
+completes one that was stopped half-way.  Buckets without changed keys are not
+touched.  A table takes one merge at a time.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import runtime
 from strata.operators.sizing import estimated_bytes
+from strata.warehouse.store import move, path_exists
 
 BUCKET = "_bucket"
-# Target bytes per bucket when a table is first written, and the bucket-count range.
+# Target bytes per bucket when a table is first written, and the least number of buckets.
 TARGET_BUCKET_BYTES = 128 * 1024 * 1024
-MIN_BUCKETS, MAX_BUCKETS = 16, 1 << 15
-LAYOUT = "_layout"
+MIN_BUCKETS = 16
+LAYOUT, MERGED, REPLACED = "_layout", "_merged", "_replaced"
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -30,16 +33,13 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def choose_buckets(df: DataFrame) -> int:
+def choose_buckets(stored: DataFrame) -> int:
     """A power-of-two bucket count giving about ``TARGET_BUCKET_BYTES`` per bucket.
 
-    Sized from Catalyst's estimate of ``df`` (an upper bound for file scans).
+    ``stored`` reads files, whose sizes Catalyst knows.
     """
-    est = estimated_bytes(df)
-    if est is None or est >= 1 << 60:
-        return 64
-    n = max(1, -(-est // TARGET_BUCKET_BYTES))
-    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (int(n) - 1).bit_length())))
+    n = max(1, -(-estimated_bytes(stored) // TARGET_BUCKET_BYTES))
+    return max(MIN_BUCKETS, 1 << (int(n) - 1).bit_length())
 
 
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int | None = None) -> int:
@@ -49,7 +49,12 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int | None = Non
     table's ``_layout`` folder, which Spark's readers skip, so later merges
     hash keys the same way.
     """
-    buckets = buckets or choose_buckets(df)
+    if buckets is None:
+        # The size of a joined input is only known once it is written.
+        staged = runtime.new_run_dir(df.sparkSession, "bucketed")
+        df.write.parquet(staged)
+        df = df.sparkSession.read.schema(df.schema).parquet(staged)
+        buckets = choose_buckets(df)
     (
         df.withColumn(BUCKET, bucket_of(key, buckets))
         .repartition(BUCKET)
@@ -79,6 +84,25 @@ def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, buckets:
     return df.select(*schema.fieldNames())
 
 
+def finish_merges(spark: SparkSession, path: str) -> None:
+    """Put completely written merged buckets in the place of the old ones, which are moved aside."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    waiting = hadoop.Path(f"{path}/{MERGED}")
+    files = waiting.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(waiting):
+        return
+    for run in [status.getPath() for status in files.listStatus(waiting)]:
+        if not files.exists(hadoop.Path(run, "_SUCCESS")):
+            continue
+        old = f"{path}/{REPLACED}/{run.getName()}"
+        for bucket in [status.getPath().getName() for status in files.listStatus(run)]:
+            if bucket.startswith(f"{BUCKET}="):
+                if path_exists(spark, f"{path}/{bucket}"):
+                    move(spark, f"{path}/{bucket}", f"{old}/{bucket}")
+                move(spark, f"{run.toString()}/{bucket}", f"{path}/{bucket}")
+        move(spark, run.toString(), f"{old}/{MERGED}")
+
+
 def merge_by_key(spark: SparkSession, path: str, key: str, changed: DataFrame,
                  materialized: bool = False) -> list[int]:
     """Replace the rows of the keys in ``changed`` (insert new keys); leave other keys as they are.
@@ -88,6 +112,7 @@ def merge_by_key(spark: SparkSession, path: str, key: str, changed: DataFrame,
     so it is not checkpointed again.  Returns the rewritten bucket numbers.
     """
     runtime.shared_dir(spark)
+    finish_merges(spark, path)
     buckets = table_buckets(spark, path)
     changed = changed.withColumn(BUCKET, bucket_of(key, buckets))
     if not materialized:
@@ -96,16 +121,9 @@ def merge_by_key(spark: SparkSession, path: str, key: str, changed: DataFrame,
     if not touched:
         return []
     existing = spark.read.schema(changed.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
-    # The changed rows are materialised once; the merged buckets are checkpointed
-    # again because they are written over the folders they are read from.
     keys = changed.select(F.col(key).alias("_k")).distinct()
     kept = existing.join(keys, existing[key].eqNullSafe(keys["_k"]), "left_anti")
-    merged = kept.unionByName(changed.select(*existing.columns)).checkpoint(eager=True)
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    merged = kept.unionByName(changed.select(*existing.columns))
+    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{MERGED}/{secrets.token_hex(8)}")
+    finish_merges(spark, path)
     return touched

@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path and sc is not None:
         path = sc.getCheckpointDir()
     if not path:
+        if sc is not None and not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="strata-")
         spark.conf.set(CHECKPOINT_CONF, path)
     if sc is not None and not sc.getCheckpointDir():

@@ -18,7 +18,7 @@ does not matter.  Each micro-batch then:
    rewritten);
 4. optionally applies the changes as signed deltas to a small per-category KPI
    state, written as a new version tagged with the epoch, and publishes gold
-   from it.  A replayed epoch that the state already holds is skipped.
+   from it.  A replayed epoch that the state already holds only publishes gold again.
 
 So a restart after a stop resumes from the checkpoint with no row lost and no
 change applied twice.
@@ -73,13 +73,14 @@ class StreamPaths:
         return f"{self.root}/_wal/epoch={epoch:012d}"
 
 
-def committed_appends(spark: SparkSession, landing: str, commits: DataFrame, max_files: int = 1) -> DataFrame:
-    """Stream of landed bronze order rows whose snapshot is a committed ``bronze.orders`` commit."""
-    stream = (
-        spark.readStream.schema(schemas.RAW_ORDERS)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(landing)
-    )
+def committed_appends(spark: SparkSession, landing: str, commits: DataFrame,
+                      max_files: int | None = None) -> DataFrame:
+    """Stream of landed bronze order rows whose snapshot is a committed ``bronze.orders`` commit.
+
+    All waiting files are read at a time unless ``max_files`` is given.
+    """
+    limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    stream = spark.readStream.schema(schemas.RAW_ORDERS).options(**limit).parquet(landing)
     committed = broadcast_if_small(history.table_commits(commits).select("snapshot_id"))
     return stream.join(committed, "snapshot_id", "left_semi")
 
@@ -139,6 +140,8 @@ def _apply_kpis(spark: SparkSession, paths: StreamPaths, epoch: int, changed: Da
                 now: _dt.datetime) -> None:
     state, held = _latest_state(spark, paths)
     if held >= epoch:
+        # The earlier attempt may have stopped before gold was written.
+        _publish_gold(spark, paths, state)
         return
     deltas = _measures(changed, 1).unionByName(_measures(replaced, -1))
     per_cat = deltas.groupBy("category").agg(*[F.sum(c).alias(c) for c in STATE_SUMS])
@@ -210,7 +213,7 @@ def batch_writer(spark: SparkSession, paths: StreamPaths, with_kpis: bool, bucke
 
 
 def run_orders_stream(spark: SparkSession, landing: str, commits: DataFrame, root: str, with_kpis: bool = True,
-                      max_files: int = 1, buckets: int = SILVER_BUCKETS):
+                      max_files: int | None = None, buckets: int = SILVER_BUCKETS):
     """Process every landed file available now and return the stopped query.
 
     Restarting with the same ``root`` resumes from the checkpoint.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.operators import merge
 from strata.plans import history
-from strata.warehouse.store import Warehouse
+from strata.warehouse.store import Warehouse, move
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 SCHEMA = "k string, v long"
@@ -83,3 +83,25 @@ def test_failed_reload_keeps_the_history_table(spark, tmp_path):
     with pytest.raises(Exception, match="broken workbook"):
         table.overwrite(row.withColumn("city", F.raise_error(F.lit("broken workbook")).cast("string")), T0)
     assert table.current().count() == 1
+
+
+def test_a_stopped_merge_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    base = spark.createDataFrame([(f"k{i}", i) for i in range(200)], SCHEMA)
+    merge.write_bucketed(base, path, "k", 4)
+    moves = []
+
+    def stop_at_second(*args):
+        moves.append(args)
+        if len(moves) == 2:
+            raise InterruptedError
+        move(*args)
+
+    changed = spark.createDataFrame([(f"k{i}", -1) for i in range(0, 200, 10)], SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "move", stop_at_second)
+        with pytest.raises(InterruptedError):
+            merge.merge_by_key(spark, path, "k", changed)
+    merge.merge_by_key(spark, path, "k", spark.createDataFrame([], SCHEMA))
+    got = {r["k"]: r["v"] for r in merge.read_bucketed(spark, path, base.schema).collect()}
+    assert got == {f"k{i}": -1 if i % 10 == 0 else i for i in range(200)}

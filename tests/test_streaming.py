@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata import runtime, schemas
@@ -73,6 +74,22 @@ def test_replayed_epoch_is_not_applied_twice(spark, tmp_path):
     assert orders_stream.read_gold(spark, paths.root).collect()[0]["total_orders"] == 2
 
 
+def test_gold_is_published_after_a_stop_behind_the_state(spark, tmp_path, monkeypatch):
+    paths = orders_stream.StreamPaths(str(tmp_path / "root"))
+    updates = orders_stream.kept_per_order(order_rows(spark, [(1, 11, "A", "Toys", 5.0, "SHIPPED", 1)]))
+    apply = orders_stream.batch_writer(spark, paths, with_kpis=True)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(orders_stream, "_publish_gold", stop)
+        with pytest.raises(InterruptedError):
+            apply(updates, 0)
+    apply(updates, 0)
+    assert [r["total_orders"] for r in orders_stream.read_gold(spark, paths.root).collect()] == [1]
+
+
 def test_payload_stream_loads_each_payload_once(spark, tmp_path):
     payloads = tables.user_payloads(spark, data_dir("sf0.001"))
     landing, root = str(tmp_path / "landing"), str(tmp_path / "root")
