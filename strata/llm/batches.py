@@ -49,7 +49,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     lost executor.
     """
     path = f"{new_run_dir(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

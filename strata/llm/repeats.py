@@ -166,7 +166,8 @@ def cut_runs(docs: DataFrame, wanted: DataFrame, step: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``key``, ``first`` and ``last`` start of strings that also start elsewhere."""
-    found, kind, spans = stored(find_runs(docs), "runs"), ["anchor", "content"], []
+    # The runs are found twice, which takes less than keeping them all: most have an anchor of their own.
+    found, kind, spans = find_runs(docs), ["anchor", "content"], []
     anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
     found = stored(found.join(anchors.select("anchor"), "anchor"), "shared-runs")
     for step in (STEP, 1, None):
