@@ -13,8 +13,9 @@ them.  In a bucket of candidates each text is first compared with the one that
 shares most buckets with others, which in a group of edited copies is the least
 edited.  After that only texts in different components are compared, and of them
 only those that could be similar at all: a text's matches are bounded by how many
-of its shingles any other such text has.  So a bucket of copies costs as much as
-it has rows, and no candidate link between components is left out.
+of its shingles any other such text has, and the shingles that a pair does not
+share are at least as many as the bits in which the texts' parities differ.  Both
+bounds are exact, so no candidate link between components is left out.
 
 Null and wordless texts take part with their characters as one word.  A group is
 named by its smallest ``doc_id``; rows without an id are left alone.
@@ -42,6 +43,8 @@ BANDS, ROWS = 20, 3
 #: The low bits of a hash value hold the shingle's position.
 POSITION = np.uint64((1 << 28) - 1)
 FACTORS = np.random.default_rng(5).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: 64-bit words of a text's parities: each bit tells whether an odd number of shingles falls on it.
+PARITY_WORDS = 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -115,21 +118,32 @@ def sketch(docs: DataFrame) -> DataFrame:
     return map_texts(id_and_text(docs), work, f"doc_id {id_type(docs)}, node binary, keys array<long>")
 
 
+def parities(short: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """One row of ``PARITY_WORDS`` words per text, from the hash and text number of every shingle."""
+    words = np.zeros(texts * PARITY_WORDS, dtype=np.uint64)
+    place = text * PARITY_WORDS + (short >> np.uint32(6)) % np.uint32(PARITY_WORDS)
+    np.bitwise_xor.at(words, place, np.uint64(1) << (short & np.uint32(63)).astype(np.uint64))
+    return words.view(np.int64)
+
+
 def sequences(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and its shingles (32-bit hashes) for ``nodes`` with a ``doc_id`` each."""
+    """``node``, its ``shingles`` (32-bit hashes) and their ``parity`` for ``nodes`` with a ``doc_id`` each."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2 << 20):
             flat, firsts, digests = shingles(batch.column("text"))
-            short = pa.array((flat >> np.uint64(32)).astype(np.uint32).view(np.int32))
-            lists = pa.ListArray.from_arrays(pa.array([*firsts, len(flat)], pa.int32()), short)
+            short = (flat >> np.uint64(32)).astype(np.uint32)
+            lists = pa.ListArray.from_arrays(pa.array([*firsts, len(flat)], pa.int32()), pa.array(short.view(np.int32)))
+            text = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(flat)))
+            parity = pa.FixedSizeListArray.from_arrays(pa.array(parities(short, text, len(firsts))), PARITY_WORDS)
             # An id can stand for several texts; only the wanted one counts.
             digests = pa.array(digests, pa.binary())
             same = pc.equal(digests, batch.column("node").cast(pa.binary()))
-            yield pa.RecordBatch.from_arrays([digests, lists], ["node", "shingles"]).filter(same)
+            yield pa.RecordBatch.from_arrays(
+                [digests, lists, parity.cast(pa.list_(pa.int64()))], ["node", "shingles", "parity"]).filter(same)
 
     wanted = id_and_text(docs).join(broadcast_if_small(nodes), "doc_id").select("text", "node")
-    return map_texts(wanted, work, "node binary, shingles array<int>").dropDuplicates(["node"])
+    return map_texts(wanted, work, "node binary, shingles array<int>, parity array<long>").dropDuplicates(["node"])
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -174,11 +188,11 @@ def confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
 
 def shared_shingles(texts: DataFrame) -> DataFrame:
-    """``node``, its number of shingles ``n``, and how many of them another text has too (``common``)."""
+    """``node``, ``parity``, the number of shingles ``n``, and how many of them another text has too (``common``)."""
     each = texts.select("node", F.explode("shingles").alias("shingle"))
     repeated = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
     common = each.join(repeated, "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("common"))
-    return texts.select("node", F.size("shingles").alias("n")).join(common, "node")
+    return texts.select("node", "parity", F.size("shingles").alias("n")).join(common, "node")
 
 
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -204,9 +218,14 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     reach = stored(shared_shingles(texts.join(open_.select("node").distinct(), "node", "left_semi")).where(
         F.col("common") >= F.col("n") * least), "reach")
     open_ = stored(open_.join(reach, "node"), "open")
-    few = open_.where("root != top").select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "root", "n", "common")))
-    enough = F.least("common", "common_a") * (1 + least) >= (F.col("n") + F.col("n_a")) * least
-    rest = few.join(open_, "key").where((F.col("root") != F.col("root_a")) & enough)
+    few = open_.where("root != top").select(
+        "key", *(F.col(c).alias(f"{c}_a") for c in ("node", "root", "n", "common", "parity")))
+    total = F.col("n") + F.col("n_a")
+    enough = F.least("common", "common_a") * (1 + least) >= total * least
+    differ = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("parity_a", F.lit(i)))) for i in range(PARITY_WORDS))
+    alike = differ * (1 + least) <= total * (1 - least) + 1e-6
+    once = (F.col("root") == F.col("top")) | (F.col("node_a") < F.col("node"))
+    rest = few.join(open_, "key").where((F.col("root") != F.col("root_a")) & once & enough & alike)
     rest = ordered(rest.select(F.col("node_a").alias("a"), F.col("node").alias("b")))
     more = confirmed(rest.join(pairs, ["a", "b"], "left_anti"), texts, least)
     roots = components(links.unionByName(more))

@@ -174,3 +174,32 @@ def test_secret_scan(spark):
 ])
 def test_empty_tables(spark, run):
     assert run(docs(spark, [])).count() == 0
+
+
+def test_parities_bound_the_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 50, 2_000):
+        texts = [rng.choice(3 * size, size, replace=False).astype(np.uint32) * np.uint32(2654435761) for _ in range(2)]
+        rows = near_dedup.parities(np.concatenate(texts), np.repeat([0, 1], size), 2).reshape(2, -1).view(np.uint64)
+        apart = int(np.bitwise_count(rows[0] ^ rows[1]).sum())
+        assert apart <= len(np.setxor1d(*texts))
+    assert not near_dedup.parities(np.repeat(texts[0], 2), np.zeros(4_000, np.int64), 1).any()
+
+
+def test_near_copies_of_a_text_that_is_gone(spark):
+    """Many edited copies that are mostly too far apart: every link that brute force finds is there."""
+    base, rng, rows = prose(4, 260), random.Random(8), []
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample(range(0, 260, 5), rng.choice([1, 2, 5, 6])):
+            words[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(256)} for i, t in rows}
+    root = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8 and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    got = {r["doc_id"]: r["group_id"] for r in near_dedup.group_near_duplicates(docs(spark, rows)).collect()}
+    assert got == root
