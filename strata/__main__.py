@@ -3,6 +3,11 @@
     python -m strata list
     python -m strata run sales_financial_kpis /data/lake
     python -m strata run audit_access /data/lake --out /data/reports/audit --format parquet
+    python -m strata daily-orders /data/lake /landing/2026-05-01 /data/warehouse
+
+``daily-orders`` appends a landed batch to the bronze orders of a warehouse that runs
+share, and refreshes silver and gold there.  It exits with 1 when the quality gate
+fails; gold then keeps its rows.
 
 Workbook jobs (``ingest_workbooks``, ``excel_raw_run``, ``excel_clean_run``) take the
 folder of ``.xlsx`` files instead of the data folder.
@@ -15,7 +20,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from strata import runtime
 from strata.jobs import access, bronze_excel, bronze_orders, bronze_users, excel, history, orders, quality, users
+from strata.jobs.publish import open_warehouse
+from strata.plans.quality import QualityGateError
 
 JOBS = {
     "current_bronze_orders": orders.current_bronze_orders,
@@ -82,10 +90,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here instead of showing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--rows", type=int, default=50, help="rows to show when not writing")
+    daily = sub.add_parser("daily-orders", help="append an order batch, then refresh silver and gold")
+    daily.add_argument("data", help="data folder with the raw tables")
+    daily.add_argument("batch", help="folder or file of the landed batch (JSON lines)")
+    daily.add_argument("warehouse", help="folder of the warehouse")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
+    if args.command == "daily-orders":
+        spark = SparkSession.builder.appName("strata-daily-orders").getOrCreate()
+        warehouse = open_warehouse(spark, args.data, "daily-orders", args.warehouse)
+        try:
+            bronze_orders.run_orders_pipeline(warehouse, args.batch, runtime.run_time())
+        except QualityGateError as error:
+            print(error, file=sys.stderr)
+            return 1
+        return 0
     spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data)
     if args.out:

@@ -17,8 +17,11 @@ from strata.runtime import table_path
 from strata.warehouse.store import HistoryBase, Warehouse
 
 
-def open_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
-    """A fresh warehouse whose bronze tables sit on the raw tables of ``data_dir``."""
+def open_warehouse(spark: SparkSession, data_dir: str, label: str, root: str | None = None) -> Warehouse:
+    """A warehouse whose bronze tables sit on the raw tables of ``data_dir``.
+
+    ``root`` names a warehouse that runs share; without it a fresh one is made.
+    """
     runtime.prepare(spark)
     base = HistoryBase(
         rows=table_path(data_dir, "raw_orders"),
@@ -27,7 +30,7 @@ def open_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
     )
     return Warehouse(
         spark,
-        runtime.new_run_dir(spark, label),
+        root or runtime.new_run_dir(spark, label),
         history_bases={history.ORDERS_TABLE: base},
         table_bases={"bronze.raw_users": table_path(data_dir, "raw_users")},
     )

@@ -1,7 +1,7 @@
-"""Access audit: the decision matrix of a small rule table, pattern semantics, and
-agreement of the compiled and join strategies.
+"""Access audit: decisions under a small policy, pattern semantics, and agreement
+of the compiled and join strategies.
 
-User names are made up for the tests.
+The policy, its users and its tables are those of a museum made up for the tests.
 """
 
 from __future__ import annotations
@@ -11,69 +11,49 @@ import pytest
 from strata import schemas
 from strata.plans import access
 
-# A rule table laid out as the engine's rules file: one catalog rule naming five
-# users, three schema rules, four table rules.
 RULES = [
-    (1, "catalog", 1, "admin|my-admin|demo-admin|demo-analyst|analyst", ".*", None, None, None, "all", None),
-    (2, "schema", 1, "admin|my-admin|demo-admin", None, ".*", None, None, None, True),
-    (3, "schema", 2, ".*analyst.*", None, "bronze.*", None, None, None, False),
-    (4, "schema", 3, ".*analyst.*", None, ".*", None, None, None, False),
-    (5, "table", 1, "admin|my-admin|demo-admin", None, None, None,
-     ["SELECT", "INSERT", "DELETE", "UPDATE", "OWNERSHIP"], None, None),
-    (6, "table", 2, ".*analyst.*", None, "bronze.*", ".*", [], None, None),
-    (7, "table", 3, ".*analyst.*", None, "silver.*", ".*", ["SELECT"], None, None),
-    (8, "table", 4, ".*analyst.*", None, "gold.*", ".*", ["SELECT"], None, None),
-    (9, "catalog", 2, "auditor", "lake", None, None, None, "read-only", None),
-    (10, "catalog", 3, "blocked", ".*", None, None, None, "none", None),
-    (11, "table", 5, "auditor", None, None, None, ["SELECT"], None, None),
+    # Interns stay out of the archive and read elsewhere; curators read everywhere; all others use the museum.
+    (10, "catalog", 1, r"intern_\d+", "archive", None, None, None, "none", None),
+    (11, "catalog", 2, r"intern_\d+|curator", ".*", None, None, None, "read-only", None),
+    (12, "catalog", 3, None, "museum", None, None, None, "all", None),
+    # Refunds are read-only for everyone, before the cashiers' wider rule.
+    (20, "table", 1, None, "museum", "tickets", "refunds", ["SELECT"], None, None),
+    (21, "table", 2, "cashier_.*", "museum", "tickets", None, ["SELECT", "INSERT"], None, None),
+    (22, "table", 3, "curator", None, "art|loans", ".*", ["SELECT", "UPDATE"], None, None),
+    (23, "table", 4, r"intern_\d+", None, "art", "paintings", ["SELECT"], None, None),
+    (24, "table", 5, "cashier_.*", None, "art", None, [], None, None),
+    (30, "schema", 1, "cashier_.*", None, "tickets", None, None, None, True),
+    (31, "schema", 2, None, None, "art", None, None, None, False),
 ]
 
-REQUESTS = [
-    (1, "demo-analyst", "lake", "gold", "sales_financial_kpis", "SELECT"),
-    (2, "demo-analyst", "lake", "silver", "orders_cleaned", "SELECT"),
-    (3, "demo-analyst", "lake", "bronze", "orders", "SELECT"),
-    (4, "demo-analyst", "lake", "gold", "sales_financial_kpis", "DELETE"),
-    (5, "my-admin", "lake", "bronze", "orders", "SELECT"),
-    (6, "svc-engine", "lake", "gold", "sales_financial_kpis", "SELECT"),
-    (7, "engineer", "lake", "silver", "orders_cleaned", "INSERT"),
-    (8, "analyst123", "lake", "gold", "sales_financial_kpis", "SELECT"),
-    (9, "my-admin ", "lake", "bronze", "orders", "SELECT"),
-    (10, "my-admin\n", "lake", "bronze", "orders", "SELECT"),
-    (11, "auditor", "lake", "gold", "t", "INSERT"),
-    (12, "auditor", "lake", "gold", "t", "SELECT"),
-    (13, "auditor", "lake", "gold", "t", None),
-    (14, "blocked", "lake", "gold", "t", "SELECT"),
-    (15, "demo-analyst", "lake", None, "t", "SELECT"),
-    (16, "my-admin", "lake", "gold", "t", None),
-    (17, "my-admin", "lake", "gold", "t", "select"),
+#: Request and the expected decision, level and rule.
+CASES = [
+    (("intern_7", "archive", "art", "paintings", "SELECT"), ("deny", "catalog", 10)),
+    (("intern_7", "museum", "art", "paintings", "SELECT"), ("allow", "table", 23)),
+    (("intern_7", "museum", "art", "paintings", "UPDATE"), ("deny", "catalog", 11)),
+    (("intern_x", "museum", "art", "paintings", "SELECT"), ("deny", "table", None)),
+    (("cashier_a", "museum", "tickets", "refunds", "INSERT"), ("deny", "table", 20)),
+    (("cashier_a", "museum", "tickets", "sales", "INSERT"), ("allow", "table", 21)),
+    (("cashier_a", "museum", "art", "paintings", "SELECT"), ("deny", "table", 24)),
+    (("curator", "museum", "art", "frames", "SELECT"), ("allow", "table", 22)),
+    (("curator", "archive", "loans", "lenders", "SELECT"), ("allow", "table", 22)),
+    (("cashier_a", "archive", "tickets", "sales", "SELECT"), ("deny", "catalog", None)),
+    (("visitor", "museum", "tickets", "refunds", "SELECT"), ("allow", "table", 20)),
+    (("cashier_a", "museum", "tickets", None, "INSERT"), ("allow", "table", 21)),
+    (("cashier_a", "museum", None, "sales", "SELECT"), ("deny", "table", None)),
+    (("cashier_a", "museum", "tickets", "sales", None), ("deny", "table", 21)),
+    (("cashier_a", "museum", "tickets", "sales", "insert"), ("deny", "table", 21)),
+    (("curator ", "archive", "loans", "lenders", "SELECT"), ("deny", "catalog", None)),
+    (("curator\n", "archive", "loans", "lenders", "SELECT"), ("deny", "catalog", None)),
+    (("curator", "museum", "art", "frames", None), ("deny", "catalog", 11)),
 ]
 
-EXPECTED = {
-    1: ("allow", "table", 8),
-    2: ("allow", "table", 7),
-    3: ("deny", "table", 6),
-    4: ("deny", "table", 8),
-    5: ("allow", "table", 5),
-    6: ("deny", "catalog", None),
-    7: ("deny", "catalog", None),
-    8: ("deny", "catalog", None),
-    9: ("deny", "catalog", None),
-    10: ("deny", "catalog", None),
-    11: ("deny", "catalog", 9),
-    12: ("allow", "table", 11),
-    13: ("deny", "catalog", 9),
-    14: ("deny", "catalog", 10),
-    15: ("deny", "table", None),
-    16: ("deny", "table", 5),
-    17: ("deny", "table", 5),
-}
-
 
 @pytest.fixture(scope="module")
 def frames(spark):
     rules = spark.createDataFrame(RULES, schemas.ACCESS_RULES)
     reqs = spark.createDataFrame(
-        [(rid, None, *rest) for rid, *rest in REQUESTS],
+        [(i, None, *request) for i, (request, _) in enumerate(CASES)],
         schemas.ACCESS_REQUESTS,
     )
     return reqs, rules
@@ -84,7 +64,7 @@ def test_decisions(frames, force_join):
     reqs, rules = frames
     got = {r["request_id"]: (r["decision"], r["level"], r["rule_id"])
            for r in access.audit_access(reqs, rules, force_join=force_join).collect()}
-    assert got == EXPECTED
+    assert got == {i: expected for i, (_, expected) in enumerate(CASES)}
 
 
 def test_whole_match_needs_the_whole_value(spark):
@@ -96,13 +76,13 @@ def test_whole_match_needs_the_whole_value(spark):
 @pytest.mark.parametrize("force_join", [False, True])
 def test_schema_ownership(frames, force_join):
     reqs, rules = frames
-    got = {(r["user_name"], r["schema_name"]): (r["is_owner"], r["rule_id"])
+    got = {(r["user_name"], r["catalog_name"], r["schema_name"]): (r["is_owner"], r["rule_id"])
            for r in access.schema_ownership(reqs, rules, force_join=force_join).collect()}
-    assert got[("my-admin", "bronze")] == (True, 2)
-    assert got[("demo-analyst", "bronze")] == (False, 3)
-    assert got[("demo-analyst", "gold")] == (False, 4)
-    assert got[("auditor", "gold")] == (False, None)
-    assert got[("svc-engine", "gold")] == (False, None)
+    assert got[("cashier_a", "museum", "tickets")] == (True, 30)
+    assert got[("cashier_a", "museum", "art")] == (False, 31)
+    assert got[("visitor", "museum", "tickets")] == (False, None)
+    # Neither a refused nor a read-only entry to the catalog lets a schema rule decide.
+    assert got[("cashier_a", "archive", "tickets")] == got[("curator", "museum", "art")] == (False, None)
 
 
 def test_matrix_and_counts(frames):
@@ -116,11 +96,11 @@ def test_matrix_and_counts(frames):
     labelled = access.label_requests(reqs, rules)
     hits = {r["rule_id"]: (r["decided"], r["allowed"], r["denied"])
             for r in access.rule_hit_counts(labelled, rules).collect()}
-    assert hits[None] == (6, 0, 6)
-    assert hits[2] == (0, 0, 0)
-    assert hits[8] == (2, 1, 1)
-    assert sum(v[0] for v in hits.values()) == len(REQUESTS)
+    assert hits[None] == (5, 0, 5)
+    assert hits[30] == (0, 0, 0)
+    assert hits[20] == (2, 1, 1)
+    assert sum(v[0] for v in hits.values()) == len(CASES)
     by_user = {(r["user_name"], r["schema_name"]): (r["requests"], r["denied"], r["denied_at_catalog"])
                for r in access.denied_requests_by_user(labelled).collect()}
-    assert by_user[("demo-analyst", "gold")] == (2, 1, 0)
-    assert by_user[("auditor", "gold")] == (3, 2, 2)
+    assert by_user[("cashier_a", "tickets")] == (6, 4, 1)
+    assert by_user[("curator", "art")] == (2, 1, 1)
