@@ -1,15 +1,16 @@
 """License notices in texts, recognised by how well a known notice predicts them.
 
-A line with a cue such as "license" opens a candidate block.  The block is
-compressed alone and with each template as a raw zstandard dictionary; templates
-are ranked by the share of bytes that they save.  The best ones are then compared
-word by word, and the first whose words all but a few are there wins, with the
-wording differences reported.
+Each template is aligned word by word anywhere around a cue such as "license", and
+counts where all but a few of its words are there.  The passage is compressed alone
+and with the template as a raw zstandard dictionary, which gives the share of bytes
+saved.  Where notices overlap, the one with most words wins, then the one that saves
+most; the search goes on right after its last word.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from strata.llm.batches import id_and_text, id_type, map_texts, slices
 
 CUE = r"(?i)licen[sc]e|copyright|all rights reserved|permission is hereby|redistribution and use|public domain"
-WORD = re.compile(r"[\w.+-]*\w")
+WORD = re.compile(r"\w+(?:[.+-]+\w+)*")
 #: Opening words of common notices, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -40,32 +41,93 @@ TEMPLATES = [
 ]
 
 
+def word_masks(wanted: list[str]) -> dict[str, int]:
+    """The places of each word as bits."""
+    masks: dict[str, int] = {}
+    for i, word in enumerate(wanted):
+        masks[word] = masks.get(word, 0) | 1 << i
+    return masks
+
+
+def match_ends(masks: dict[str, int], size: int, there: list[str], most: int) -> Iterator[tuple[int, int]]:
+    """Changed words and end of every passage of ``there`` that is at most ``most`` word edits from a template.
+
+    Myers' bit-parallel edit distance, with words for characters.  Of ends in a row the best one counts.
+    """
+    full, top = (1 << size) - 1, 1 << (size - 1)
+    up, down, distance, best = full, 0, size, None
+    for at, word in enumerate(there):
+        same = masks.get(word, 0)
+        zero = (((same & up) + up) ^ up) | same | down
+        more, less = down | (full & ~(zero | up)), up & zero
+        distance += bool(more & top) - bool(less & top)
+        if distance <= most:
+            best = min(best or (distance, at + 1), (distance, at + 1))
+        elif best:
+            yield best
+            best = None
+        more, less = (more << 1) & full, (less << 1) & full
+        up, down = less | (full & ~(zero | more)), more & zero
+    if best:
+        yield best
+
+
 class NoticeMatcher:
-    """Compressors primed with each template."""
+    """Templates ready to be aligned with the words of a text."""
 
     def __init__(self, templates: list[tuple[str, str]], most_changed: float):
-        self.plain, self.most_changed, self.known = zstandard.ZstdCompressor(level=3), most_changed, {}
-        self.templates = []
+        self.plain, self.cue, self.templates = zstandard.ZstdCompressor(level=3), re.compile(CUE), []
         for name, text in templates:
-            raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.templates.append((name, text, words(text), zstandard.ZstdCompressor(level=3, dict_data=raw)))
-
-    def match(self, block: str) -> tuple[str, float, list[str]] | None:
-        """Name, share of bytes saved and changed words of the notice that opens ``block``."""
-        ranked = []
-        for name, text, wanted, primed in self.templates:
-            part = block[: len(text) + len(text) // 4].encode()
-            saved = 1 - len(primed.compress(part)) / len(self.plain.compress(part))
-            ranked.append((saved, name, wanted, words(block[: 2 * len(text)])))
-        for saved, name, wanted, there in sorted(ranked, key=lambda r: -r[0]):
-            steps = [s for s in SequenceMatcher(None, wanted, there, autojunk=False).get_opcodes()]
-            while steps and steps[-1][0] == "insert":
-                steps.pop()  # what follows the notice
-            changed = [f"{' '.join(wanted[a:b])} -> {' '.join(there[c:d])}" for kind, a, b, c, d in steps if kind != "equal"]
-            lost = sum(max(b - a, d - c) for kind, a, b, c, d in steps if kind != "equal")
-            if saved > 0 and lost <= self.most_changed * len(wanted):
-                return name, saved, changed
-        return None
+            wanted = words(text)
+            most = int(most_changed * len(wanted))
+            self.templates.append((name, text, wanted, most, word_masks(wanted), word_masks(wanted[::-1])))
+        self.reach = max((len(wanted) + most for _, _, wanted, most, _, _ in self.templates), default=0)
+
+    def areas(self, text: str, starts: list[int]) -> list[list[int]]:
+        """Ranges of words that are near enough to a cue to be in a notice with it."""
+        areas: list[list[int]] = []
+        for found in self.cue.finditer(text):
+            at = bisect_right(starts, found.start()) - 1
+            low, high = max(0, at - self.reach), at + self.reach + 1
+            if areas and low <= areas[-1][1]:
+                areas[-1][1] = high
+            else:
+                areas.append([low, high])
+        return areas
+
+    def saved(self, template: str, part: str) -> float:
+        """Share of the compressed bytes of ``part`` that ``template`` as a dictionary saves."""
+        raw = zstandard.ZstdCompressionDict(template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        primed = zstandard.ZstdCompressor(level=3, dict_data=raw)
+        return 1 - len(primed.compress(part.encode())) / len(self.plain.compress(part.encode()))
+
+    def notices(self, text: str) -> list[tuple[str, int, float, list[str]]]:
+        """Name, start, share of bytes saved and changed words of every notice in ``text``."""
+        spans = [found.span() for found in WORD.finditer(text)]
+        there, found = [text[a:b].lower() for a, b in spans], []
+        for low, high in self.areas(text, [a for a, _ in spans]):
+            area = there[low:high]
+            known = set(area)
+            for name, template, wanted, most, masks, backward in self.templates:
+                if len(masks.keys() - known) > most:
+                    continue
+                for distance, end in match_ends(masks, len(wanted), area, most):
+                    before = area[max(0, end - len(wanted) - most) : end][::-1]
+                    start = end - min(match_ends(backward, len(wanted), before, most))[1]
+                    saved = self.saved(template, text[spans[low + start][0] : spans[low + end - 1][1]])
+                    if saved > 0:
+                        found.append((distance - len(wanted), -saved, low + start, low + end, name, wanted))
+        taken, rows = bytearray(len(there)), []
+        for _, saved, start, end, name, wanted in sorted(found):
+            if not any(taken[start:end]):
+                taken[start:end] = b"\1" * (end - start)
+                rows.append((name, spans[start][0], -saved, changes(wanted, there[start:end])))
+        return sorted(rows, key=lambda row: row[1])
+
+
+def changes(wanted: list[str], there: list[str]) -> list[str]:
+    steps = SequenceMatcher(None, wanted, there, autojunk=False).get_opcodes()
+    return [f"{' '.join(wanted[a:b])} -> {' '.join(there[c:d])}" for kind, a, b, c, d in steps if kind != "equal"]
 
 
 def words(text: str) -> list[str]:
@@ -75,34 +137,20 @@ def words(text: str) -> list[str]:
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, most_changed: float = 0.1) -> DataFrame:
     """One row per notice: ``doc_id``, ``license``, ``start``, ``saved`` and ``changes``.
 
-    A notice starts at a line or at the cue itself; ``start`` is its character
-    position.  Null and empty texts have none.
+    ``start`` is the position of its first character.  Null and empty texts have none.
     """
     templates = TEMPLATES if templates is None else templates
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher, cue = NoticeMatcher(templates, most_changed), re.compile(CUE)
-        longest = 2 * max((len(text) for _, text in templates), default=0)
+        matcher = NoticeMatcher(templates, most_changed)
         for batch in slices(batches):
-            rows = []
             hits = pc.indices_nonzero(pc.match_substring_regex(batch.column("text"), CUE)).to_pylist()
-            for row in hits:
-                text, done = batch.column("text")[row].as_py(), -1
-                for found in cue.finditer(text):
-                    if found.start() < done:
-                        continue
-                    line = max(text.rfind("\n", 0, found.start()), text.rfind(". ", 0, found.start()) + 1) + 1
-                    for start in dict.fromkeys((line, found.start())):
-                        if match := matcher.match(text[start : start + longest]):
-                            rows.append((row, match[0], start, match[1], match[2]))
-                            end = text.find("\n", found.end())
-                            done = len(text) if end < 0 else end
-                            break
+            rows = [(row, *notice) for row in hits for notice in matcher.notices(batch.column("text")[row].as_py())]
             if rows:
-                at, name, start, saved, changes = zip(*rows)
+                at, name, start, saved, changed = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [pc.take(batch.column("doc_id"), pa.array(at)), pa.array(name), pa.array(start, pa.int64()),
-                     pa.array(saved), pa.array(changes, pa.list_(pa.string()))],
+                     pa.array(saved), pa.array(changed, pa.list_(pa.string()))],
                     ["doc_id", "license", "start", "saved", "changes"])
 
     return map_texts(id_and_text(docs), work,

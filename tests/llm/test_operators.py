@@ -157,6 +157,15 @@ def test_license_wording(spark):
     assert {(r["doc_id"], r["license"]) for r in found} == {(1, "Apache-2.0"), (2, "CC-BY-NC-4.0")}
 
 
+def test_license_notices_in_running_text(spark):
+    rows = [(1, "Licensed under the Apache License, Version 2.0. Logo: licensed under CC BY 4.0, all rights reserved"),
+            (2, "All code here is released under the MIT License."), (3, "Licensed under CC BY 4.0\n" * 3)]
+    found = licenses.find_licenses(docs(spark, rows)).collect()
+    assert Counter((r["doc_id"], r["license"], r["start"]) for r in found) == Counter([
+        (1, "Apache-2.0", 0), (1, "CC-BY-4.0", 54), (1, "LicenseRef-all-rights-reserved", 80), (2, "MIT", 17),
+        *((3, "CC-BY-4.0", 25 * i) for i in range(3))])
+
+
 def test_secret_scan(spark):
     rng = random.Random(1)
     rows = [(i, f"the word password={rng.getrandbits(80):020x} is here") for i in range(60)]
