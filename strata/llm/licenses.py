@@ -96,7 +96,8 @@ class NoticeMatcher:
         return areas
 
     def saved(self, template: str, part: str) -> float:
-        """Share of the compressed bytes of ``part`` that ``template`` as a dictionary saves."""
+        """Share of the compressed bytes of ``part`` that ``template`` as a dictionary saves, whatever their case."""
+        template, part = template.lower(), part.lower()
         raw = zstandard.ZstdCompressionDict(template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         primed = zstandard.ZstdCompressor(level=3, dict_data=raw)
         return 1 - len(primed.compress(part.encode())) / len(self.plain.compress(part.encode()))
@@ -115,8 +116,7 @@ class NoticeMatcher:
                     before = area[max(0, end - len(wanted) - most) : end][::-1]
                     start = end - min(match_ends(backward, len(wanted), before, most))[1]
                     saved = self.saved(template, text[spans[low + start][0] : spans[low + end - 1][1]])
-                    if saved > 0:
-                        found.append((distance - len(wanted), -saved, low + start, low + end, name, wanted))
+                    found.append((distance - len(wanted), -saved, low + start, low + end, name, wanted))
         taken, rows = bytearray(len(there)), []
         for _, saved, start, end, name, wanted in sorted(found):
             if not any(taken[start:end]):

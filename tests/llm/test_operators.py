@@ -166,6 +166,14 @@ def test_license_notices_in_running_text(spark):
         *((3, "CC-BY-4.0", 25 * i) for i in range(3))])
 
 
+def test_license_notices_in_capitals():
+    matcher = licenses.NoticeMatcher(licenses.TEMPLATES, 0.1)
+    for text, name in (("ALL RIGHTS RESERVED.", "LicenseRef-all-rights-reserved"), ("RELEASED UNDER THE MIT LICENSE.", "MIT"),
+                       ("LICENSED UNDER THE APACHE LICENSE, VERSION 2.0", "Apache-2.0")):
+        [(found, start, saved, changed)] = matcher.notices(text)
+        assert (found, start, changed) == (name, 0, []) and saved > 0
+
+
 def test_secret_scan(spark):
     rng = random.Random(1)
     rows = [(i, f"the word password={rng.getrandbits(80):020x} is here") for i in range(60)]
