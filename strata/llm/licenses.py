@@ -1,7 +1,7 @@
 """License notices in texts, recognised by how well a known notice predicts them.
 
 Each template is aligned word by word anywhere around a cue such as "license", and
-counts where all but a few of its words are there.  The passage is compressed alone
+counts where all but a few of its words are there, and every word that names a license.  The passage is compressed alone
 and with the template as a raw zstandard dictionary, which gives the share of bytes
 saved.  Where notices overlap, the one with most words wins, then the one that saves
 most; the search goes on right after its last word.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -19,26 +20,17 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
+from strata.llm import notices
 from strata.llm.batches import id_and_text, id_type, map_texts, slices
 
-CUE = r"(?i)licen[sc]e|copyright|all rights reserved|permission is hereby|redistribution and use|public domain"
-WORD = re.compile(r"\w+(?:[.+-]+\w+)*")
-#: Opening words of common notices, by SPDX identifier.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("LicenseRef-all-rights-reserved", "All rights reserved"),
-]
+CUE = (r"(?i)licen[sc]e|copyright|all rights reserved|permission is hereby|permission to use|redistribution and use|"
+       r"public domain|free software|creative commons|\bcc0\b|\bcc[ -]by|\b[al]?gpl")
+#: A version such as "v. 2.0" or "version 2+" is one word.
+WORD = re.compile(r"\bv(?:ersion)?\b[.\s]*(\d+(?:\.\d+)*\+?)|\bv(\d+(?:\.\d+)*\+?)|\w+(?:[.+-]+\w+)*\+?", re.IGNORECASE)
+#: Words that tell one license from another; a notice must have just those of its template.
+NAMING = re.compile(r"v\d.*|\d+\.\d+\+?|[al]?gpl.*|gnu|general|lesser|library|affero|later|newer|apache|mozilla|eclipse|"
+                    r"boost|mit|isc|bsd|\d-clause|neither|cc.*|by-.*|attribution.*|creative|commons|organization|unlicense")
+TEMPLATES = notices.templates()
 
 
 def word_masks(wanted: list[str]) -> dict[str, int]:
@@ -81,6 +73,11 @@ class NoticeMatcher:
             wanted = words(text)
             most = int(most_changed * len(wanted))
             self.templates.append((name, text, wanted, most, word_masks(wanted), word_masks(wanted[::-1])))
+        # A template can only be where one of its ``most + 1`` rarest words is.
+        uses, self.by_word = Counter(word for _, _, _, _, masks, _ in self.templates for word in masks), {}
+        for at, (_, _, _, most, masks, _) in enumerate(self.templates):
+            for word in sorted(masks, key=uses.get)[: most + 1]:
+                self.by_word.setdefault(word, []).append(at)
         self.reach = max((len(wanted) + most for _, _, wanted, most, _, _ in self.templates), default=0)
 
     def areas(self, text: str, starts: list[int]) -> list[list[int]]:
@@ -104,17 +101,19 @@ class NoticeMatcher:
 
     def notices(self, text: str) -> list[tuple[str, int, float, list[str]]]:
         """Name, start, share of bytes saved and changed words of every notice in ``text``."""
-        spans = [found.span() for found in WORD.finditer(text)]
-        there, found = [text[a:b].lower() for a, b in spans], []
+        spans, there, found = [m.span() for m in WORD.finditer(text)], words(text), []
         for low, high in self.areas(text, [a for a, _ in spans]):
             area = there[low:high]
             known = set(area)
-            for name, template, wanted, most, masks, backward in self.templates:
+            for at in {at for word in known & self.by_word.keys() for at in self.by_word[word]}:
+                name, template, wanted, most, masks, backward = self.templates[at]
                 if len(masks.keys() - known) > most:
                     continue
                 for distance, end in match_ends(masks, len(wanted), area, most):
                     before = area[max(0, end - len(wanted) - most) : end][::-1]
                     start = end - min(match_ends(backward, len(wanted), before, most))[1]
+                    if naming(area[start:end]) != naming(wanted):
+                        continue
                     saved = self.saved(template, text[spans[low + start][0] : spans[low + end - 1][1]])
                     found.append((distance - len(wanted), -saved, low + start, low + end, name, wanted))
         taken, rows = bytearray(len(there)), []
@@ -131,7 +130,12 @@ def changes(wanted: list[str], there: list[str]) -> list[str]:
 
 
 def words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    """The words of ``text`` in lower case; "version 2.0" and "v2" are the same."""
+    return [f"v{re.sub(r'(?:[.]0)+(?=[+]?$)', '', m[1] or m[2])}" if m[1] or m[2] else m[0].lower() for m in WORD.finditer(text)]
+
+
+def naming(there: list[str]) -> list[str]:
+    return [word for word in there if NAMING.fullmatch(word)]
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, most_changed: float = 0.1) -> DataFrame:

@@ -174,6 +174,32 @@ def test_license_notices_in_capitals():
         assert (found, start, changed) == (name, 0, []) and saved > 0
 
 
+def test_license_names():
+    header = ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General "
+              "Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n"
+              "# (at your option) any later version.")
+    bsd = licenses.notices.BSD_CONDITIONS.replace(": R", ":\n1. R").replace(". R", ".\n2. R")
+    matcher = licenses.NoticeMatcher(licenses.TEMPLATES, 0.1)
+    for text, name in (
+        (header.format("", 3), "GPL-3.0-or-later"), (header.format("Lesser ", "2.1"), "LGPL-2.1-or-later"),
+        (header.format("Affero ", 3), "AGPL-3.0-or-later"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0-only"),
+        ("This work is licensed under the GNU Affero General Public License, version 3", "AGPL-3.0-only"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0-only"),
+        ("This work is licensed under the GNU General Public License, version 2 or later", "GPL-2.0-or-later"),
+        (bsd + licenses.notices.AS_IS, "BSD-2-Clause"), ("Logo released under CC BY 4.0, see below", "CC-BY-4.0"),
+        (bsd + "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote "
+         "products derived from this software without specific prior written permission. " + licenses.notices.AS_IS,
+         "BSD-3-Clause"),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+         "granted, provided that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0-only"),
+    ):
+        assert [found[0] for found in matcher.notices(text)] == [name], text
+    assert matcher.notices("This work is licensed under the European Public License, version 2") == []
+
+
 def test_secret_scan(spark):
     rng = random.Random(1)
     rows = [(i, f"the word password={rng.getrandbits(80):020x} is here") for i in range(60)]
