@@ -1,6 +1,7 @@
 """Secrets in texts, with a random forest that removes false alarms.
 
-Every word of 16 or more characters with a digit is a candidate.  The forest
+Every word of 16 or more characters with a digit is a candidate, and so is
+whatever is assigned to or follows a cue word such as "password".  The forest
 judges its length and mix of characters, how often letters, digits and signs
 take turns, how much of it is dictionary words, whether it looks like a path, and
 the words around it.  It is trained on labelled findings.
@@ -21,15 +22,26 @@ from strata.llm.batches import id_and_text, sample_rows, stored
 
 MIN_CHARS = 16
 CUES = r"(?i)pass|pwd|secret|token|key|auth|credential|bearer"
+#: The end of a cue word, and a cue word with a value assigned to it.
+CUE_WORD = r"(?i)(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth(?:orization)?|credential|bearer)s?[^A-Za-z]*$"
+ASSIGNED = rf"(?:{CUES})[\w-]*[\"']?\s{{0,3}}[=:]+\s{{0,3}}"
+LINK = r"(?i)^(?:[=:]+>?|is)$"
+#: A word; a quoted value assigned to a cue word is one, with its spaces.
+WORD = "|".join(rf"(?:[^\s\"'=:]*[=:]+)?{q}(?<=(?:{CUES})[\w-]{{0,30}}[\"']?\s{{0,3}}[=:]{{1,2}}\s{{0,3}}{q})[^{q}\n]*{q}\S*"
+                for q in "\"'") + r"|\S+"
 FEATURES = ("length", "digits", "upper", "lower", "signs", "turns", "distinct", "hex", "known_words", "path_like",
             "cue_before", "cue_inside", "assigned")
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``word`` (its number in the text), ``finding`` and the words ``before`` and ``after`` it."""
-    words = id_and_text(docs).select("doc_id", F.split("text", r"\s+").alias("words"))
-    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (F.length(F.get("words", i)) >= MIN_CHARS)
-                  & F.get("words", i).rlike("[0-9]"))
+    words = id_and_text(docs).select("doc_id", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    word = lambda i: F.get("words", i)
+    long = lambda i: (F.length(word(i)) >= MIN_CHARS) & word(i).rlike("[0-9]")
+    follows = lambda i: word(i - 1).rlike(CUE_WORD) | (word(i - 1).rlike(LINK) & word(i - 2).rlike(CUE_WORD))
+    named = lambda i: word(i).rlike(ASSIGNED + r"[^\s=:]") | (F.coalesce(follows(i), F.lit(False)) & ~word(i).rlike(LINK))
+    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1, F.lit(1)), lambda i: long(i) | named(i))
+    at = F.when(F.size("words") > 0, at)
     found = F.transform(at, lambda i: F.struct(
         i.alias("word"), F.get("words", i).alias("finding"),
         F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"),
@@ -93,11 +105,15 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None, dictionary: list[
 def label_by_format(findings: DataFrame) -> DataFrame:
     """``findings`` with a ``label`` where their form leaves no doubt, else null.
 
-    Secrets: cloud access keys, and hexadecimal or base64 values assigned to a
-    name such as ``password`` or ``token``.  False alarms: plain numbers,
-    addresses, and words that merely touch a number.
+    Secrets: cloud access keys, and hexadecimal, base64 or quoted mixed values
+    assigned to a name such as ``password`` or ``token``.  False alarms: plain
+    numbers, addresses, words that merely touch a number, and words without
+    digits that nothing assigns.
     """
     text = F.col("finding")
-    named = F.concat_ws(" ", "before", text).rlike(rf"({CUES})\w*\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{{16,}}[\"']?$")
-    return findings.withColumn("label", F.when(text.rlike("^(AKIA|ASIA)[0-9A-Z]{16}$") | named, 1.0)
-                               .when(text.rlike(r"^[0-9.,:+()-]+$|@|://|^\D*\d\D*$"), 0.0))
+    whole = F.concat_ws(" ", "before", text)
+    named = whole.rlike(rf"({CUES})\w*\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{{16,}}[\"']?$")
+    quoted = whole.rlike(ASSIGNED + r"([\"'])(?=[^\"']*[A-Za-z])(?=[^\"']*[^A-Za-z\"'])[^\"']{8,}\1\W*$")
+    return findings.withColumn("label", F.when(text.rlike("^(AKIA|ASIA)[0-9A-Z]{16}$") | named | quoted, 1.0)
+                               .when(text.rlike(r"^[0-9.,:+()-]+$|@|://|^\D*\d\D*$")
+                                     | (text.rlike(r"^\P{N}+$") & ~whole.rlike(r"[=:]\s*\S+$")), 0.0))

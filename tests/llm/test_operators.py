@@ -210,6 +210,20 @@ def test_secret_scan(spark):
     assert {r["doc_id"] for r in secrets.find_secrets(table, model, words).collect()} == set(range(60))
 
 
+def test_short_secrets_and_passphrases(spark):
+    # Invented credentials, made up for this test.
+    rng = random.Random(2)
+    made = lambda: "".join(rng.choices("abcXYZ&!", k=6)) + str(rng.randrange(1000, 9999))
+    rows = [(i, f'then password = "{made()}" is set') for i in range(60)]
+    rows += [(100 + i, f"the key {word} was about {word}") for i, word in enumerate(prose(3, 60))]
+    rows += [(200, 'password = "Tr0ub4dor&3"'), (201, 'the passphrase: "correct horse battery staple" here')]
+    table = docs(spark, rows)
+    found = {(r["doc_id"], r["finding"]) for r in secrets.candidates(table).where("doc_id >= 200").collect()}
+    assert found == {(200, '"Tr0ub4dor&3"'), (201, '"correct horse battery staple"')}
+    model = secrets.fit(secrets.label_by_format(secrets.candidates(table)), [])
+    assert {r["doc_id"] for r in secrets.find_secrets(table, model, []).collect()} == {*range(60), 200, 201}
+
+
 @pytest.mark.parametrize("run", [
     exact_dedup.label_duplicates, near_dedup.group_near_duplicates, repeats.remove_repeats, licenses.find_licenses,
     secrets.candidates, lambda d: language.identify(d, language.fit(d)),
