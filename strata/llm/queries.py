@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, decontaminate, exact_dedup, language, licenses, near_dedup, repeats, secrets, token_files, toxicity
-from strata.llm.batches import documents, sample_rows
+from strata.llm.batches import documents, stored
 from strata.runtime import new_run_dir, table_path
 
-#: Texts whose findings train the forest for secrets.
-LABELLED_TEXTS = 20_000
-
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -37,8 +34,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in all documents, by a forest trained on findings whose form leaves no doubt."""
     docs = documents(spark, data_dir)
     dictionary = secrets.common_words(docs)
-    labelled = secrets.label_by_format(secrets.candidates(sample_rows(docs.select("doc_id", "text"), LABELLED_TEXTS)))
-    return secrets.find_secrets(docs, secrets.fit(labelled, dictionary), dictionary)
+    found = stored(secrets.candidates(docs), "candidates")
+    return secrets.judge(found, secrets.fit(secrets.label_by_format(found), dictionary), dictionary)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

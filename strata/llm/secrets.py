@@ -79,24 +79,31 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
 
 def fit(labelled: DataFrame, dictionary: list[str], max_rows: int = 20_000, trees: int = 20, depth: int = 6,
         seed: int = 1) -> PipelineModel | None:
-    """A forest learnt from findings with a ``label`` (1 secret, 0 false alarm), from at most ``max_rows`` of them.
+    """A forest learnt from findings with a ``label`` (1 secret, 0 false alarm), from about ``max_rows`` at most.
 
-    ``None`` if the findings are not of both kinds.
+    Each label gives up to half of them, however rare it is.  ``None`` if the
+    findings are not of both kinds.
     """
     labelled = stored(labelled.where("label is not null"), "labelled-findings")
-    rows = with_features(sample_rows(labelled, max_rows), dictionary)
-    if rows.select("label").distinct().count() < 2:
+    kinds = [labelled.where(F.col("label") == label) for label in (0.0, 1.0)]
+    if any(kind.isEmpty() for kind in kinds):
         return None
+    rows = with_features(sample_rows(kinds[0], max_rows // 2).unionByName(sample_rows(kinds[1], max_rows // 2)), dictionary)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     return PipelineModel([assembler, forest.fit(assembler.transform(rows))])
 
 
 def find_secrets(docs: DataFrame, model: PipelineModel | None, dictionary: list[str], least: float = 0.5) -> DataFrame:
-    """``doc_id``, ``word``, ``finding`` and ``score`` of each secret; without a model all candidates, with score 1."""
-    found = candidates(docs)
+    """``doc_id``, ``word``, ``finding`` and ``score`` of each secret in ``docs``."""
+    return judge(candidates(docs), model, dictionary, least)
+
+
+def judge(found: DataFrame, model: PipelineModel | None, dictionary: list[str], least: float = 0.5) -> DataFrame:
+    """The secrets among candidates; without a model those that are no false alarm by their form, with score 1."""
     if model is None:
-        return found.select("doc_id", "word", "finding", F.lit(1.0).alias("score"))
+        return label_by_format(found).where("label is null or label = 1").select(
+            "doc_id", "word", "finding", F.lit(1.0).alias("score"))
     scored = model.transform(with_features(found, dictionary))
     return scored.select("doc_id", "word", "finding", vector_to_array("probability")[1].alias("score")).where(
         F.col("score") >= least)

@@ -210,6 +210,17 @@ def test_secret_scan(spark):
     assert {r["doc_id"] for r in secrets.find_secrets(table, model, words).collect()} == set(range(60))
 
 
+def test_rare_secrets_train_the_forest(spark):
+    # Invented credentials and numbers, made up for this test.
+    rng = random.Random(5)
+    rows = [(i, f"write to {rng.randrange(10**15, 10**16)} about it") for i in range(2_000)]
+    rows += [(5_000 + i, f"the word password={rng.getrandbits(80):020x} is here") for i in range(3)]
+    found = secrets.candidates(docs(spark, rows))
+    model = secrets.fit(secrets.label_by_format(found), [], max_rows=40)
+    assert {r["doc_id"] for r in secrets.judge(found, model, []).collect()} == {5_000, 5_001, 5_002}
+    assert {r["doc_id"] for r in secrets.judge(found, None, []).collect()} == {5_000, 5_001, 5_002}
+
+
 def test_short_secrets_and_passphrases(spark):
     # Invented credentials, made up for this test.
     rng = random.Random(2)
