@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import coded_pieces, id_and_text, id_type, map_texts, slices, stored
@@ -195,6 +195,11 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
     return texts.select("node", "parity", F.size("shingles").alias("n")).join(common, "node")
 
 
+def enough_shared(common: Column, total: Column, least: float) -> Column:
+    """Whether ``common`` matches of ``total`` shingles can reach ``least``; a tie counts despite rounding."""
+    return common * (1 + least) >= total * least - 1e-6
+
+
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """One row per input row: ``doc_id``, ``group_id``, ``group_size``, ``kept``."""
     sketches = stored(sketch(docs).where("doc_id is not null"), "sketches")
@@ -216,12 +221,12 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     largest = parts.groupBy("key").agg(F.max(F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("roots"))
     open_ = members.join(largest.where("roots > 1").select("key", F.col("top.root").alias("top")), "key")
     reach = stored(shared_shingles(texts.join(open_.select("node").distinct(), "node", "left_semi")).where(
-        F.col("common") >= F.col("n") * least), "reach")
+        F.col("common") >= F.col("n") * least - 1e-6), "reach")
     open_ = stored(open_.join(reach, "node"), "open")
     few = open_.where("root != top").select(
         "key", *(F.col(c).alias(f"{c}_a") for c in ("node", "root", "n", "common", "parity")))
     total = F.col("n") + F.col("n_a")
-    enough = F.least("common", "common_a") * (1 + least) >= total * least
+    enough = enough_shared(F.least("common", "common_a"), total, least)
     differ = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("parity_a", F.lit(i)))) for i in range(PARITY_WORDS))
     alike = differ * (1 + least) <= total * (1 - least) + 1e-6
     once = (F.col("root") == F.col("top")) | (F.col("node_a") < F.col("node"))

@@ -254,6 +254,13 @@ def test_parities_bound_the_difference():
     assert not near_dedup.parities(np.repeat(texts[0], 2), np.zeros(4_000, np.int64), 1).any()
 
 
+def test_ties_are_near_copies(spark):
+    ties = spark.range(1, 1_000).selectExpr("4 * id AS common", "9 * id AS total")
+    assert ties.where(near_dedup.enough_shared(ties["common"], ties["total"], 0.8)).count() == 999
+    short = ties.where(near_dedup.enough_shared(ties["common"] - 1, ties["total"], 0.8))
+    assert short.count() == 0
+
+
 def test_near_copies_of_a_text_that_is_gone(spark):
     """Many edited copies that are mostly too far apart: every link that brute force finds is there."""
     base, rng, rows = prose(4, 260), random.Random(8), []
