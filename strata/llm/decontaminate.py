@@ -8,7 +8,8 @@ by Myers' bit-parallel edit distance.
 
 Case and white space do not count.  Items go to the tasks in blocks of
 ``block_items``, one pass over the texts per block, so any number of items
-works.  Items shorter than ``min_chars`` are left out, since they match by chance.
+works.  Items shorter than ``min_chars`` would match by chance with edits, so they
+count only as exact copies between word boundaries.
 """
 
 from __future__ import annotations
@@ -50,13 +51,18 @@ def match_end(pattern_masks: dict[str, int], size: int, text: str, most: int) ->
     return best
 
 
+def same_word(before: str, after: str) -> bool:
+    """Whether no word ends between two characters.  Scripts from U+2E80 on are written without spaces."""
+    return before.isalnum() and after.isalnum() and max(before, after) < "\u2e80"
+
+
 class ItemIndex:
     """The pieces of a block of items, ready to search."""
 
-    def __init__(self, items: list[tuple[object, str]], error_rate: float):
-        self.items, pieces = [], {}
+    def __init__(self, items: list[tuple[object, str]], error_rate: float, min_chars: int = MIN_CHARS):
+        self.items, self.min_chars, pieces = [], min_chars, {}
         for item_id, text in items:
-            most = int(len(text) * error_rate)
+            most = int(len(text) * error_rate) if len(text) >= min_chars else 0
             masks: dict[str, int] = {}
             for i, char in enumerate(text):
                 masks[char] = masks.get(char, 0) | 1 << i
@@ -76,6 +82,9 @@ class ItemIndex:
             for item, offset in places:
                 _, size, most, _ = self.items[item]
                 start = end + 1 - length - offset
+                if size < self.min_chars and (start and same_word(text[start - 1], text[start])
+                                              or end + 1 < len(text) and same_word(text[end], text[end + 1])):
+                    continue
                 low, high = max(0, start - most), start + size + most
                 areas = regions.setdefault(item, [])
                 if areas and low <= areas[-1][1]:
@@ -101,7 +110,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE
     ``items`` has ``item_id`` and ``text``.  ``end`` is the position after the
     copy in the normalised text.  Null texts hold nothing and are in nothing.
     """
-    wanted = items.select("item_id", normal(items["text"]).alias("text")).where(F.length("text") >= min_chars)
+    wanted = items.select("item_id", normal(items["text"]).alias("text")).where(F.length("text") > 0)
     blocks = max(1, -(-wanted.count() // block_items))
     texts = id_and_text(docs)
     texts = texts.select("doc_id", normal(texts["text"]).alias("text"))
@@ -112,16 +121,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE
         part = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = [(r["item_id"], r["text"]) for r in part.collect()]
         shared = docs.sparkSession.sparkContext.broadcast(rows)
-        leaks = map_texts(texts, _searcher(shared, error_rate), schema)
+        leaks = map_texts(texts, _searcher(shared, error_rate, min_chars), schema)
         found = leaks if found is None else found.unionByName(leaks)
     return found
 
 
-def _searcher(shared, error_rate: float):
+def _searcher(shared, error_rate: float, min_chars: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not shared.value:
             return
-        index = ItemIndex(shared.value, error_rate)
+        index = ItemIndex(shared.value, error_rate, min_chars)
         for batch in slices(batches):
             rows = [(row, *match) for row, text in enumerate(batch.column("text")) for match in index.matches(text.as_py())]
             if rows:

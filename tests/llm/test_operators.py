@@ -131,6 +131,15 @@ def test_edit_distance_and_leaks(spark):
     assert {(r["doc_id"], r["item_id"]) for r in leaks} == {(1, 7), (2, 7)}
 
 
+def test_short_benchmark_items(spark):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "red cat"), (3, "首都是哪里")], "item_id long, text string")
+    rows = [(1, "Q: what is  the capital of FRANCE? Paris"), (2, "what is the capital of Frence?"), (3, "a red cat."),
+            (4, "bored cat, red cats"), (5, "法国的首都是哪里？"), (6, "red cats and a red cat")]
+    leaks = decontaminate.find_leaks(docs(spark, rows), items).collect()
+    assert {(r["doc_id"], r["item_id"], r["distance"]) for r in leaks} == {(1, 1, 0), (3, 2, 0), (5, 3, 0), (6, 2, 0)}
+    assert {r["doc_id"] for r in decontaminate.drop_leaks(docs(spark, rows), items).collect()} == {2, 4}
+
+
 def test_languages_on_unseen_words():
     rows = {" und ": 0, " the ": 1, "ung": 0, "ing": 1}
     model = language.LanguageModel(["de", "en"], rows, np.array([[-2.0, -9], [-9, -2], [-3, -9], [-9, -3]])[[0, 1, 2, 3]])
