@@ -27,7 +27,7 @@ CUE_WORD = r"(?i)(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth(?:ori
 ASSIGNED = rf"(?:{CUES})[\w-]*[\"']?\s{{0,3}}[=:]+\s{{0,3}}"
 LINK = r"(?i)^(?:[=:]+>?|is)$"
 #: A word; a quoted value assigned to a cue word is one, with its spaces.
-WORD = "|".join(rf"(?:[^\s\"'=:]*[=:]+)?{q}(?<=(?:{CUES})[\w-]{{0,30}}[\"']?\s{{0,3}}[=:]{{1,2}}\s{{0,3}}{q})[^{q}\n]*{q}\S*"
+WORD = r"[^\s\"']++(?!\S)|" + "|".join(rf"(?:[^\s\"'=:]*[=:]+)?{q}(?<=(?:{CUES})[\w-]{{0,30}}[\"']?\s{{0,3}}[=:]{{1,2}}\s{{0,3}}{q})[^{q}\n]*{q}\S*"
                 for q in "\"'") + r"|\S+"
 FEATURES = ("length", "digits", "upper", "lower", "signs", "turns", "distinct", "hex", "known_words", "path_like",
             "cue_before", "cue_inside", "assigned")
