@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, exact_dedup, language, licenses, near_dedup, repeats, secrets, token_files, toxicity
+from strata.llm import bpe, decontaminate, exact_dedup, fill_in_middle, language, licenses, near_dedup
+from strata.llm import neighbours, repeats, secrets, token_files, toxicity
 from strata.llm.batches import documents, stored
 from strata.runtime import new_run_dir, table_path
 
@@ -94,3 +95,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.decode_ids(bpe.encode_texts(documents(spark, data_dir), path), path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-middle forms of all documents, cut at lines, with digests of output and restored text."""
+    moved = fill_in_middle.move_middles(documents(spark, data_dir))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
