@@ -29,10 +29,10 @@ def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
 def load_workbooks(wh: Warehouse, folder: str, now: _dt.datetime) -> list[dict]:
     """Full refresh of bronze workbook orders from every workbook of ``folder``.
 
-    Recorded as a delete commit of all current rows, then one append commit.
+    Recorded as a delete commit that empties the table and an append commit.
     """
     rows = workbooks.ingest_workbooks(wh.spark, folder, now)
-    return wh.history(BRONZE_EXCEL).overwrite(rows, now)
+    return wh.history(BRONZE_EXCEL).reload(rows, now)
 
 
 def run_excel_raw(wh: Warehouse, folder: str, now: _dt.datetime) -> None:

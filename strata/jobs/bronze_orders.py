@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import runtime, schemas
-from strata.operators import merge
 from strata.operators.sizing import broadcast_if_small
 from strata.plans import history, orders, quality
 from strata.sources import order_batch
@@ -120,40 +119,31 @@ def orders_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- incremental merge
-def upsert_silver_orders(wh: Warehouse, path: str, batch_snapshot: int, now: _dt.datetime) -> list[int]:
-    """Merge the bronze batch written by ``batch_snapshot`` into bucketed silver orders.
+def upsert_silver_orders(wh: Warehouse, batch_snapshot: int, now: _dt.datetime) -> None:
+    """Merge the bronze batch written by ``batch_snapshot`` into silver orders.
 
     Keys of the batch get the row the silver rule keeps among all rows as of
-    that snapshot (new or existing); other keys keep their rows and stamps.
-    The row log is first cut down to the batch's keys (a size-checked broadcast
-    semi join, NULL id included), so a merge reads the history of the keys it
-    touches rather than the whole table.
+    that snapshot (new or existing); other keys keep their rows, stamps and
+    files.  The row log is scanned once and cut down to the batch's keys (a
+    size-checked broadcast semi join, NULL id included), so only their rows are
+    ranked and written.
     """
     table = wh.history(ORDERS)
-    rows = table.rows()
-    batch_keys = rows.filter(F.col("snapshot_id") == F.lit(batch_snapshot)).select(
-        F.col("order_id").alias("_k")
-    ).distinct()
-    keys = broadcast_if_small(batch_keys)
-    touched_rows = rows.join(keys, rows["order_id"].eqNullSafe(keys["_k"]), "left_semi")
-    candidates = history.rows_as_of(touched_rows, table.deletes(), table.commits(), batch_snapshot, ORDERS)
-    changed = orders.clean_orders(candidates, now)
-    return merge.merge_by_key(wh.spark, path, "order_id", changed)
+    batch = table.rows([batch_snapshot]).filter(F.col("snapshot_id") == F.lit(batch_snapshot))
+    keys = broadcast_if_small(batch.select(F.col("order_id").alias("_k")).distinct())
+    rows = table.as_of(batch_snapshot)
+    changed = rows.join(keys, rows["order_id"].eqNullSafe(keys["_k"]), "left_semi")
+    wh.merge(SILVER_ORDERS, "order_id", orders.clean_orders(changed, now))
 
 
 def upsert_orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver as of the parent of the latest commit, then merge the latest batch into it."""
     wh = open_warehouse(spark, data_dir, "upsert-orders")
-    table = wh.history(ORDERS)
-    latest, parent = table.latest()
-    path = wh.path(SILVER_ORDERS)
-    if parent is None:
-        silver = spark.createDataFrame([], schemas.SILVER_ORDERS)
-    else:
-        silver = orders.clean_orders(table.as_of(parent), runtime.run_time())
-    merge.write_bucketed(silver, path, "order_id")
-    upsert_silver_orders(wh, path, latest, runtime.run_time())
-    return merge.read_bucketed(spark, path, schemas.SILVER_ORDERS)
+    latest, parent = wh.history(ORDERS).latest()
+    if parent is not None:
+        wh.full_refresh(SILVER_ORDERS, orders.clean_orders(wh.history(ORDERS).as_of(parent), runtime.run_time()))
+    upsert_silver_orders(wh, latest, runtime.run_time())
+    return wh.read(SILVER_ORDERS)
 
 
 # ------------------------------------------------------------------ DDL + listing

@@ -1,2 +1,2 @@
-"""Reusable relational building blocks: latest row per key, size-checked broadcast,
-the per-commit sweep of kept rows, and the bucketed keyed merge."""
+"""Reusable relational building blocks: latest row per key, size-checked broadcast
+and the per-commit sweep of kept rows."""

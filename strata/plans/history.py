@@ -31,6 +31,8 @@ from strata.operators.sizing import broadcast_if_small
 ORDERS_TABLE = "bronze.orders"
 EXCEL_TABLE = "bronze.excel_orders"
 BRONZE_HISTORY_TABLES = (ORDERS_TABLE, EXCEL_TABLE)
+# Tables that are only ever reloaded as a whole: a delete commit removes every row they hold.
+RELOADED_TABLES = (EXCEL_TABLE,)
 
 SEQ = "_seq"
 
@@ -143,7 +145,8 @@ def rows_as_of(rows: DataFrame, deletes: DataFrame, snapshots: DataFrame, snapsh
     """The rows of ``table`` as of ``snapshot_id``, all columns as stored.
 
     The sequence number is looked up once, so the plan is pinned to that
-    snapshot: rows and deletes of later commits are filtered out at the scan.
+    snapshot: rows and deletes of later commits are dropped by the join with the
+    commit log, before anything is shuffled.
     """
     seq = snapshot_sequence(snapshots, snapshot_id, table)
     live = committed_rows(rows, snapshots, table).filter(F.col(SEQ) <= seq)
@@ -151,6 +154,33 @@ def rows_as_of(rows: DataFrame, deletes: DataFrame, snapshots: DataFrame, snapsh
     return live.join(broadcast_if_small(gone), "row_id", "left_anti").select(*rows.columns)
 
 
+def reload_snapshots(snapshots: DataFrame, snapshot_id: int, table: str = EXCEL_TABLE) -> list[int]:
+    """The commits whose rows a reloaded table holds as of ``snapshot_id``: those since it was last emptied.
+
+    Only the commit log is read, which has one row per commit.
+    """
+    seq = snapshot_sequence(snapshots, snapshot_id, table)
+    until = table_commits(snapshots, table).where(F.col("sequence_number") <= seq)
+    emptied = until.where("operation = 'delete'").agg(F.max("sequence_number")).first()[0]
+    since = until if emptied is None else until.where(F.col("sequence_number") > emptied)
+    return [r[0] for r in since.select("snapshot_id").collect()]
+
+
+def rows_of(rows: DataFrame, snapshots: list[int]) -> DataFrame:
+    """The rows that these commits wrote, filtered at the scan."""
+    return rows.where(F.col("snapshot_id").isin(snapshots))
+
+
+def before_latest_delete(snapshots: DataFrame, table: str = EXCEL_TABLE) -> int:
+    """The last commit before the latest delete commit of ``table``."""
+    commits = table_commits(snapshots, table)
+    deleted = commits.where("operation = 'delete'").agg(F.max("sequence_number")).first()[0]
+    earlier = commits.where(F.col("sequence_number") < F.lit(deleted)).orderBy(F.desc("sequence_number")).first()
+    if earlier is None:
+        raise UnknownSnapshotError(f"{table} has no commit before a delete commit")
+    return earlier["snapshot_id"]
+
+
 def changes_between(rows: DataFrame, deletes: DataFrame, snapshots: DataFrame,
                     from_snapshot: int, to_snapshot: int, table: str = ORDERS_TABLE) -> DataFrame:
     """Rows present as of exactly one of two snapshots, labelled ``added`` or ``removed``.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata import runtime, schemas
 from strata.plans import access
-from strata.warehouse.store import path_exists
+from strata.warehouse.files import path_exists
 
 AUDIT_SCHEMA = "request_id bigint, decision string, level string, rule_id bigint"
 

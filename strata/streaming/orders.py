@@ -14,8 +14,7 @@ does not matter.  Each micro-batch then:
    keeps only those that differ from silver (unchanged rows keep their stamp);
 2. records those changes, and the silver rows they replace, in a per-epoch
    write-ahead folder (reused as is when the epoch is replayed);
-3. merges the changes into hash-bucketed silver (only touched buckets are
-   rewritten);
+3. merges the changes into silver, which adds the changed rows alone;
 4. optionally applies the changes as signed deltas to a small per-category KPI
    state, written as a new version tagged with the epoch, and publishes gold
    from it.  A replayed epoch that the state already holds only publishes gold again.
@@ -34,13 +33,11 @@ from pyspark.sql import functions as F
 
 from strata import runtime, schemas
 from strata.functions import round_money, stamp
-from strata.operators import merge
 from strata.operators.sizing import broadcast_if_small
 from strata.plans import history, orders
-from strata.warehouse.store import path_exists
+from strata.warehouse.files import path_exists
+from strata.warehouse.plain import PlainTable
 
-# Bucket count of a silver table the stream creates (its final size is unknown then).
-SILVER_BUCKETS = 64
 _DEC = "decimal(38,6)"
 BUSINESS = [c for c in orders.SILVER_COLUMNS if c != "transformed_at"]
 PAYLOAD = ["customer_name", "category", "amount", "payment_method", "status", "order_timestamp"]
@@ -96,10 +93,8 @@ def _silver_rows(kept: DataFrame, now: _dt.datetime) -> DataFrame:
     return orders.silver_projection(flat, stamp(now))
 
 
-def _read_silver(spark: SparkSession, paths: StreamPaths, buckets: list[int] | None = None) -> DataFrame:
-    if path_exists(spark, paths.silver):
-        return merge.read_bucketed(spark, paths.silver, schemas.SILVER_ORDERS, buckets)
-    return spark.createDataFrame([], schemas.SILVER_ORDERS)
+def _silver(spark: SparkSession, paths: StreamPaths) -> PlainTable:
+    return PlainTable(spark, paths.silver, schemas.SILVER_ORDERS)
 
 
 def _measures(rows: DataFrame, sign: int) -> DataFrame:
@@ -177,35 +172,29 @@ def _publish_gold(spark: SparkSession, paths: StreamPaths, state: DataFrame) ->
     gold.write.mode("overwrite").parquet(paths.gold)
 
 
-def batch_writer(spark: SparkSession, paths: StreamPaths, with_kpis: bool, buckets: int = SILVER_BUCKETS):
+def batch_writer(spark: SparkSession, paths: StreamPaths, with_kpis: bool):
     """The ``foreachBatch`` function applying one micro-batch of kept-row updates."""
+    runtime.shared_dir(spark)
 
     def apply(updates: DataFrame, epoch: int) -> None:
         wal = paths.wal(epoch)
         if not path_exists(spark, f"{wal}/_ready"):
             now = _dt.datetime.now(_dt.timezone.utc)
-            if not path_exists(spark, paths.silver):
-                merge.write_bucketed(spark.createDataFrame([], schemas.SILVER_ORDERS), paths.silver, "order_id",
-                                     buckets)
-            n = merge.table_buckets(spark, paths.silver)
-            fresh = _silver_rows(updates, now).withColumn(merge.BUCKET, merge.bucket_of("order_id", n))
-            fresh = fresh.checkpoint(eager=True)
-            touched = [r[0] for r in fresh.select(merge.BUCKET).distinct().collect()]
-            # Only the buckets holding updated keys are read back from silver.
-            silver = _read_silver(spark, paths, touched)
-            fresh = fresh.drop(merge.BUCKET)
-            changed = fresh.join(silver, [fresh[c].eqNullSafe(silver[c]) for c in BUSINESS], "left_anti")
+            fresh = _silver_rows(updates, now).checkpoint(eager=True)
+            silver = _silver(spark, paths).read()
+            keys = broadcast_if_small(fresh.select(F.col("order_id").alias("_k")))
+            old = silver.join(keys, silver["order_id"].eqNullSafe(keys["_k"]), "left_semi").checkpoint(eager=True)
+            changed = fresh.join(old, [fresh[c].eqNullSafe(old[c]) for c in BUSINESS], "left_anti")
             changed.write.mode("overwrite").parquet(f"{wal}/changed")
             keys = spark.read.parquet(f"{wal}/changed").select(F.col("order_id").alias("_k"))
-            replaced = silver.join(keys, silver["order_id"].eqNullSafe(keys["_k"]), "left_semi")
+            replaced = old.join(keys, old["order_id"].eqNullSafe(keys["_k"]), "left_semi")
             replaced.write.mode("overwrite").parquet(f"{wal}/replaced")
             spark.createDataFrame([(epoch, now)], "epoch long, batch_time timestamp").write.mode(
                 "overwrite").parquet(f"{wal}/_ready")
         changed = spark.read.parquet(f"{wal}/changed")
         replaced = spark.read.parquet(f"{wal}/replaced")
         now = spark.read.parquet(f"{wal}/_ready").collect()[0]["batch_time"]
-        merge.merge_by_key(spark, paths.silver, "order_id", changed.select(*orders.SILVER_COLUMNS),
-                           materialized=True)
+        _silver(spark, paths).merge("order_id", changed.select(*orders.SILVER_COLUMNS))
         if with_kpis:
             _apply_kpis(spark, paths, epoch, changed, replaced, now)
 
@@ -213,7 +202,7 @@ def batch_writer(spark: SparkSession, paths: StreamPaths, with_kpis: bool, bucke
 
 
 def run_orders_stream(spark: SparkSession, landing: str, commits: DataFrame, root: str, with_kpis: bool = True,
-                      max_files: int | None = None, buckets: int = SILVER_BUCKETS):
+                      max_files: int | None = None):
     """Process every landed file available now and return the stopped query.
 
     Restarting with the same ``root`` resumes from the checkpoint.
@@ -223,7 +212,7 @@ def run_orders_stream(spark: SparkSession, landing: str, commits: DataFrame, roo
     kept = kept_per_order(committed_appends(spark, landing, commits, max_files))
     query = (
         kept.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(spark, paths, with_kpis, buckets))
+        .foreachBatch(batch_writer(spark, paths, with_kpis))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -233,7 +222,7 @@ def run_orders_stream(spark: SparkSession, landing: str, commits: DataFrame, roo
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
-    return _read_silver(spark, StreamPaths(root))
+    return _silver(spark, StreamPaths(root)).read()
 
 
 def read_gold(spark: SparkSession, root: str) -> DataFrame:

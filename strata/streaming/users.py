@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata import runtime, schemas
 from strata.functions import iso_column
 from strata.sources import json_users
-from strata.warehouse.store import path_exists
+from strata.warehouse.files import path_exists
 
 LOADED_SCHEMA = (
     "payload_id bigint, item_index int, id bigint, name string, username string, email string, "

@@ -4,15 +4,19 @@ Tables live under ``<root>/<layer>/<table>`` as Parquet folders.  Two kinds:
 
 * **Plain tables** (silver, gold, ``bronze.raw_users``): full refresh keeps the
   fixed schema and aligns columns by name; replace may change the schema;
-  append adds files.  A plain table can sit on a read-only *base* location (for
-  example an existing bronze table) that reads include until the table is
-  refreshed or replaced.
+  append adds rows; merge replaces the rows of some keys.  A plain table can sit
+  on a read-only *base* location (for example an existing bronze table) that
+  reads include until the table is refreshed or replaced.  See
+  :mod:`strata.warehouse.plain`.
 * **History tables** (``bronze.orders``, ``bronze.excel_orders``): a row log, a
   delete log and a commit log (see :mod:`strata.plans.history`).  Each write
   puts its files under a folder named for a fresh snapshot id and then appends
   one commit row; readers only see rows of committed snapshots, so a write that
   fails before its commit is invisible and a rerun is safe.  A history table
-  can also sit on read-only base logs; new commits go to its own folders.
+  can also sit on read-only base logs; new commits go to its own folders.  Reads
+  pick the folders of the commits they need before they scan anything.
+  ``bronze.excel_orders`` is only ever reloaded as a whole: each of its delete
+  commits empties it, without a list of deleted rows.
 
 Nothing here collects table data: only scalars (high-water marks, counts) and
 the single commit row are handled on the driver.
@@ -24,12 +28,14 @@ import datetime as _dt
 import secrets
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import schemas
 from strata.plans import history
+from strata.warehouse.files import names_in, path_exists
+from strata.warehouse.plain import PlainTable
 
 LAYERS = ("bronze", "silver", "gold")
 HISTORY_TABLES = (history.ORDERS_TABLE, history.EXCEL_TABLE)
@@ -78,21 +84,24 @@ class HistoryTable:
             if not path_exists(self.spark, self._own(part)):
                 self.spark.createDataFrame([], schema).write.mode("append").parquet(self._own(part) + "/init")
 
-    def _read(self, part: str, schema: T.StructType, base_path: str | None) -> DataFrame:
-        if path_exists(self.spark, self._own(part)):
-            own = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self._own(part))
+    def _read(self, part: str, schema: T.StructType, base_path: str | None, snapshots: list[int] | None = None) -> DataFrame:
+        """A log: its base and its own folders, of these ``snapshots`` alone if given."""
+        if snapshots is None:
+            folders = [self._own(part)] if path_exists(self.spark, self._own(part)) else []
         else:
-            own = self.spark.createDataFrame([], schema)
+            wanted = {f"commit-{s}" for s in snapshots}
+            folders = [f"{self._own(part)}/{name}" for name in names_in(self.spark, self._own(part)) if name in wanted]
+        own = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders) if folders else None
         if base_path is None:
-            return own
+            return self.spark.createDataFrame([], schema) if own is None else own
         base = self.spark.read.schema(schema).parquet(base_path)
-        return base.unionByName(own)
+        return base if own is None else base.unionByName(own)
 
-    def rows(self) -> DataFrame:
-        return self._read("rows", self.schema, self.base.rows if self.base else None)
+    def rows(self, snapshots: list[int] | None = None) -> DataFrame:
+        return self._read("rows", self.schema, self.base.rows if self.base else None, snapshots)
 
-    def deletes(self) -> DataFrame:
-        return self._read("deletes", DELETE_SCHEMA, self.base.deletes if self.base else None)
+    def deletes(self, snapshots: list[int] | None = None) -> DataFrame:
+        return self._read("deletes", DELETE_SCHEMA, self.base.deletes if self.base else None, snapshots)
 
     def commits(self) -> DataFrame:
         commits = self._read("commits", COMMIT_SCHEMA, self.base.commits if self.base else None)
@@ -100,10 +109,20 @@ class HistoryTable:
 
     # --------------------------------------------------------------- reads
     def current(self) -> DataFrame:
-        return history.current_rows(self.rows(), self.deletes(), self.commits(), self.name)
+        if self.name not in history.RELOADED_TABLES:
+            return history.current_rows(self.rows(), self.deletes(), self.commits(), self.name)
+        latest = self.commits().orderBy(F.desc("sequence_number")).select("snapshot_id").first()
+        return self.spark.createDataFrame([], self.schema) if latest is None else self.as_of(latest[0])
 
     def as_of(self, snapshot_id: int) -> DataFrame:
-        return history.rows_as_of(self.rows(), self.deletes(), self.commits(), snapshot_id, self.name)
+        """The rows as of a snapshot, read from the folders of the commits that can hold them."""
+        commits = self.commits()
+        if self.name in history.RELOADED_TABLES:
+            snapshots = history.reload_snapshots(commits, snapshot_id, self.name)
+            return history.rows_of(self.rows(snapshots), snapshots)
+        seq = history.snapshot_sequence(commits, snapshot_id, self.name)
+        snapshots = [r[0] for r in commits.where(F.col("sequence_number") <= seq).select("snapshot_id").collect()]
+        return history.rows_as_of(self.rows(snapshots), self.deletes(snapshots), commits, snapshot_id, self.name)
 
     def latest(self) -> tuple[int, int | None]:
         return history.latest_snapshot(self.commits(), self.name)
@@ -120,19 +139,16 @@ class HistoryTable:
         parent, seq = (None, 0) if not top else (int(top[0][0]), int(top[0][1]))
         return secrets.randbits(63), parent, seq + 1
 
-    def _commit(self, snapshot_id: int, parent: int | None, seq: int, operation: str, now: _dt.datetime) -> dict:
-        row = {
-            "snapshot_id": snapshot_id,
-            "table_name": self.name,
-            "parent_id": parent,
-            "sequence_number": seq,
-            "committed_at": now,
-            "operation": operation,
-        }
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._own("commits") + f"/commit-{snapshot_id}"
-        )
-        return row
+    def _commit(self, *steps: tuple[int, str], parent: int | None, seq: int, now: _dt.datetime) -> list[dict]:
+        """Append commits, given as snapshot ids and operations, which become visible together."""
+        rows = []
+        for snapshot_id, operation in steps:
+            rows.append({"snapshot_id": snapshot_id, "table_name": self.name, "parent_id": parent,
+                         "sequence_number": seq, "committed_at": now, "operation": operation})
+            parent, seq = snapshot_id, seq + 1
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self._own("commits") + f"/commit-{snapshot_id}")
+        return rows
 
     def _next_row_id(self) -> int:
         """First free row id: from the row-range log, or (first time only) a scan of the row ids."""
@@ -152,6 +168,10 @@ class HistoryTable:
         its own batch, not the whole table.
         """
         snapshot_id, parent, seq = self._next_commit()
+        self._write_rows(df, snapshot_id)
+        return self._commit((snapshot_id, "append"), parent=parent, seq=seq, now=now)[0]
+
+    def _write_rows(self, df: DataFrame, snapshot_id: int) -> None:
         start = self._next_row_id()
         business = align(df, schemas.TABLES[self.name])
         staged = business.select(
@@ -165,55 +185,33 @@ class HistoryTable:
         following = start if high is None else int(high) + 1
         self.spark.createDataFrame([(snapshot_id, following)], ROW_RANGE_SCHEMA).coalesce(1).write.mode(
             "overwrite").parquet(self._own("row_ranges") + f"/commit-{snapshot_id}")
-        return self._commit(snapshot_id, parent, seq, "append", now)
 
     def delete_where(self, predicate: Column, now: _dt.datetime) -> dict:
         """Delete current rows where ``predicate`` is TRUE (NULL keeps the row) as one commit."""
+        if self.name in history.RELOADED_TABLES:
+            raise ValueError(f"{self.name} is reloaded as a whole")
         snapshot_id, parent, seq = self._next_commit()
         doomed = self.current().filter(F.coalesce(predicate, F.lit(False))).select(
             "row_id", F.lit(snapshot_id).cast("bigint").alias("snapshot_id")
         )
         doomed.write.mode("overwrite").parquet(self._own("deletes") + f"/commit-{snapshot_id}")
-        commit = self._commit(snapshot_id, parent, seq, "delete", now)
+        commit, = self._commit((snapshot_id, "delete"), parent=parent, seq=seq, now=now)
         written = self.spark.read.schema(DELETE_SCHEMA).parquet(self._own("deletes") + f"/commit-{snapshot_id}")
         commit["deleted_rows"] = written.count()
         return commit
 
-    def overwrite(self, df: DataFrame, now: _dt.datetime) -> list[dict]:
-        """Full refresh: one delete commit of every current row, then one append commit.
+    def reload(self, df: DataFrame, now: _dt.datetime) -> list[dict]:
+        """Replace all rows: a delete commit that empties the table and an append commit.
 
-        The new rows are computed and stored first, so a failure in them leaves the table as it was.
+        The new rows are written first and both commits appear together, so the
+        table holds either the old rows or the new ones, whatever fails.
         """
-        staged = self._own("staged") + f"/refresh-{secrets.token_hex(8)}"
-        df.write.parquet(staged)
-        rows = self.spark.read.schema(df.schema).parquet(staged)
-        return [self.delete_where(F.lit(True), now), self.append(rows, now)]
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-    except Exception:
-        try:
-            spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(path).limit(1).count()
-            return True
-        except Exception:
-            return False
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder on its file system, making the folders above ``target``."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    source, target = hadoop.Path(source), hadoop.Path(target)
-    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files.mkdirs(target.getParent())
-    if not files.rename(source, target):
-        raise OSError(f"could not move {source} to {target}")
-    spark.catalog.refreshByPath(target.toString())
+        if self.name not in history.RELOADED_TABLES:
+            raise ValueError(f"{self.name} is not reloaded as a whole")
+        emptied, parent, seq = self._next_commit()
+        filled = secrets.randbits(63)
+        self._write_rows(df, filled)
+        return self._commit((emptied, "delete"), (filled, "append"), parent=parent, seq=seq, now=now)
 
 
 class Warehouse:
@@ -242,7 +240,7 @@ class Warehouse:
             if name in HISTORY_TABLES:
                 self.history(name).ensure()
             elif not path_exists(self.spark, self.path(name)):
-                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
+                self.plain(name).add(self.spark.createDataFrame([], schema))
         return self.list_tables()
 
     def list_layers(self) -> list[str]:
@@ -264,46 +262,30 @@ class Warehouse:
         return HistoryTable(self.spark, name, self.path(name), self.history_bases.get(name))
 
     # ---------------------------------------------------------- plain tables
+    def plain(self, name: str) -> PlainTable:
+        return PlainTable(self.spark, self.path(name), schemas.TABLES[name], self.table_bases.get(name))
+
     def read(self, name: str) -> DataFrame:
-        """Current rows of a table: a history table's current rows, or a plain table's
-        base (if any) followed by its own files."""
+        """Current rows of a table, without the row and snapshot ids of a history table."""
         if name in HISTORY_TABLES:
             return self.history(name).current().drop("row_id", "snapshot_id")
-        if path_exists(self.spark, self.path(name)):
-            own = self.spark.read.parquet(self.path(name))
-        else:
-            own = self.spark.createDataFrame([], schemas.TABLES[name])
-        base = self.table_bases.get(name)
-        if base is None:
-            return own
-        return align(self.spark.read.parquet(base), own.schema).unionByName(own)
+        return self.plain(name).read()
 
     def full_refresh(self, name: str, df: DataFrame) -> None:
         """Replace the rows of a plain table, keeping its fixed schema."""
-        self._switch(name, align(df, schemas.TABLES[name]).write)
+        self.plain(name).write(align(df, schemas.TABLES[name]).write)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Drop and recreate a plain table with ``df``'s schema."""
-        self._switch(name, df.write)
+        self.plain(name).write(df.write)
 
-    def _switch(self, name: str, writer: DataFrameWriter) -> None:
-        """Write a plain table's new rows beside it, then put them in its place.
+    def append(self, name: str, df: DataFrame, batch: str | None = None) -> None:
+        """Add rows to a plain table, keeping duplicates.  A ``batch`` that is appended again replaces itself."""
+        self.plain(name).add(align(df, schemas.TABLES[name]), batch)
 
-        If the rows cannot be computed, the table keeps its old ones.  Old rows
-        are moved to a folder of their own under ``_replaced``, not deleted.
-        """
-        run = secrets.token_hex(8)
-        staged, old = f"{self.root}/_staged/{name}-{run}", f"{self.root}/_replaced/{name}-{run}"
-        writer.parquet(staged)
-        if path_exists(self.spark, self.path(name)):
-            move(self.spark, self.path(name), old)
-        move(self.spark, staged, self.path(name))
-        self.table_bases.pop(name, None)
-
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a plain table, keeping duplicates."""
-        target = schemas.TABLES[name]
-        align(df, target).write.mode("append").parquet(self.path(name))
+    def merge(self, name: str, key: str, changed: DataFrame, removed: DataFrame | None = None) -> None:
+        """Replace, insert and remove rows of a plain table by key; other keys keep their files."""
+        self.plain(name).merge(key, align(changed, schemas.TABLES[name]), removed)
 
     def write_partitioned(self, name: str, df: DataFrame, cols: list[str]) -> None:
         """Full refresh of a plain table, one folder per distinct value of ``cols``.
@@ -312,10 +294,10 @@ class Warehouse:
         few folders; a value with very many rows is split over several tasks.
         """
         aligned = align(df, schemas.TABLES[name])
-        self._switch(name, aligned.hint("rebalance", *cols).write.partitionBy(*cols))
+        self.plain(name).write(aligned.hint("rebalance", *cols).write.partitionBy(*cols))
 
     def read_partitioned(self, name: str) -> DataFrame:
         """Read a partitioned plain table back, partition columns taken from the folders."""
-        schema = schemas.TABLES[name]
-        df = self.spark.read.option("basePath", self.path(name)).schema(schema).parquet(self.path(name))
+        schema, folder = schemas.TABLES[name], self.plain(name).rows_folder()
+        df = self.spark.read.option("basePath", folder).schema(schema).parquet(folder)
         return df.select(*schema.fieldNames())

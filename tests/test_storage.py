@@ -1,4 +1,4 @@
-"""Storage building blocks: the bucketed keyed merge and row ids of history appends.
+"""The table store: full writes, merges, reloads, and row ids of history appends.
 Rows below are made up for the tests."""
 
 from __future__ import annotations
@@ -10,40 +10,116 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.operators import merge
 from strata.plans import history
-from strata.warehouse.store import Warehouse, move
+from strata.warehouse import plain
+from strata.warehouse.store import Warehouse
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-SCHEMA = "k string, v long"
+SILVER = "silver.orders_cleaned"
 
 
-def bucket_files(path: str) -> dict[str, set[str]]:
-    out = {}
-    for d in sorted(os.listdir(path)):
-        if d.startswith(merge.BUCKET + "="):
-            out[d] = {f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")}
-    return out
+def silver(spark, rows):
+    """Silver orders with these ids and amounts."""
+    empty = spark.createDataFrame([], schemas.SILVER_ORDERS)
+    given = spark.createDataFrame(rows, "order_id string, amount double")
+    return empty.unionByName(given, allowMissingColumns=True)
 
 
-def test_merge_replaces_changed_keys_only(spark, tmp_path):
-    path = str(tmp_path / "t")
-    base = spark.createDataFrame([(f"k{i}", i) for i in range(200)] + [(None, -1)], SCHEMA)
-    merge.write_bucketed(base, path, "k", 16)
-    before = bucket_files(path)
-    changed = spark.createDataFrame([("k3", 300), (None, -2), ("new", 7)], SCHEMA)
-    touched = merge.merge_by_key(spark, path, "k", changed)
-    got = {r["k"]: r["v"] for r in merge.read_bucketed(spark, path, spark.createDataFrame([], SCHEMA).schema).collect()}
-    assert got["k3"] == 300 and got[None] == -2 and got["new"] == 7 and got["k4"] == 4
-    assert len(got) == 202
-    after = bucket_files(path)
-    untouched = [b for b in before if int(b.split("=")[1]) not in touched]
-    assert untouched and all(before[b] == after[b] for b in untouched)
+def amounts(df) -> dict:
+    rows = df.collect()
+    assert len(rows) == len({r["order_id"] for r in rows})
+    return {r["order_id"]: r["amount"] for r in rows}
 
 
-def test_bucket_count_follows_estimated_size(spark, tmp_path):
-    spark.createDataFrame([("a", 1)], SCHEMA).write.parquet(str(tmp_path / "small"))
-    assert merge.choose_buckets(spark.read.parquet(str(tmp_path / "small"))) == merge.MIN_BUCKETS
+def stored_files(path: str) -> dict[str, int]:
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(path) for f in fs}
+
+
+def test_merge_leaves_files_of_other_keys_alone(spark, tmp_path):
+    house = Warehouse(spark, str(tmp_path / "house"))
+    house.full_refresh(SILVER, silver(spark, [(f"k{i}", float(i)) for i in range(200)] + [(None, -1.0)]).repartition(5))
+    before = stored_files(house.path(SILVER))
+    want = {f"k{i}": float(i) for i in range(200)} | {None: -1.0}
+    for changed, removed in (
+        ([(f"k{i}", -1.0) for i in range(0, 200, 3)] + [("new", 1.0)], ["k1"]),
+        ([(None, 5.0), ("k1", 6.0), ("k3", 7.0)], ["new", "never there", "k6"]),
+        ([], []),
+    ):
+        gone = spark.createDataFrame([(k,) for k in removed], "order_id string")
+        house.merge(SILVER, "order_id", silver(spark, changed), gone)
+        want = {k: v for k, v in (want | dict(changed)).items() if k not in removed}
+        assert amounts(house.read(SILVER)) == want
+    after = stored_files(house.path(SILVER))
+    assert all(after[f] == t for f, t in before.items())
+
+
+def test_many_merges_are_written_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(plain, "MOST_MERGES", 3)
+    table = Warehouse(spark, str(tmp_path / "house")).plain(SILVER)
+    for i in range(7):
+        table.merge("order_id", silver(spark, [("same", float(i)), (f"k{i}", float(i))]))
+    assert table.version() == 2
+    assert amounts(table.read()) == {f"k{i}": float(i) for i in range(7)} | {"same": 6.0}
+
+
+def test_a_write_counts_only_when_it_is_complete(spark, tmp_path):
+    house = Warehouse(spark, str(tmp_path / "house"))
+    house.full_refresh(SILVER, silver(spark, [("a", 1.0), ("b", 2.0)]))
+    steps = (
+        lambda: house.full_refresh(SILVER, silver(spark, [("c", 3.0)])),
+        lambda: house.replace(SILVER, silver(spark, [("d", 4.0)])),
+        lambda: house.merge(SILVER, "order_id", silver(spark, [("d", 5.0), ("e", 5.0)])),
+        lambda: house.append(SILVER, silver(spark, [("f", 6.0)])),
+    )
+    for write in steps:
+        before, files = amounts(house.read(SILVER)), stored_files(house.path(SILVER))
+        write()
+        done = [f for f in stored_files(house.path(SILVER)) if f not in files and f.endswith("/_SUCCESS")]
+        after = amounts(house.read(SILVER))
+        assert len(done) == 1 and after != before
+        os.rename(done[0], done[0] + ".missing")  # as if the job had stopped before its last step
+        assert amounts(house.read(SILVER)) == before
+        os.rename(done[0] + ".missing", done[0])
+        assert amounts(house.read(SILVER)) == after
+
+
+def test_a_named_batch_is_appended_once(spark, tmp_path):
+    house = Warehouse(spark, str(tmp_path / "house"))
+    for amount in (1.0, 2.0):
+        house.append(SILVER, silver(spark, [("a", amount)]), "batch-1")
+    house.append(SILVER, silver(spark, [("b", 3.0)]), "batch-2")
+    assert amounts(house.read(SILVER)) == {"a": 2.0, "b": 3.0}
+
+
+def test_an_early_snapshot_reads_its_own_folders_only(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "house")).history(history.ORDERS_TABLE)
+    row = lambda i: spark.createDataFrame([(f"O{i}", "n", "e", "C", float(i), "Card", "PLACED", T0, T0)], schemas.BRONZE_ORDERS)
+    commits = [table.append(row(0), T0), table.append(row(1), T0), table.delete_where(F.col("order_id") == "O0", T0),
+               table.append(row(2), T0)]
+    ids = [str(c["snapshot_id"]) for c in commits]
+    for upto, want in ((0, ["O0"]), (1, ["O0", "O1"]), (2, ["O1"]), (3, ["O1", "O2"])):
+        rows = table.as_of(commits[upto]["snapshot_id"])
+        assert sorted(r["order_id"] for r in rows.collect()) == want
+        read = {i for i in ids if any(f"/rows/commit-{i}/" in f for f in rows.inputFiles())}
+        assert read == {i for i, c in zip(ids[: upto + 1], commits) if c["operation"] == "append"}
+        later = [i for i in ids[upto + 1 :] if any(f"/deletes/commit-{i}/" in f for f in rows.inputFiles())]
+        assert not later
+
+
+def test_a_reload_replaces_all_rows_at_once(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "house")).history(history.EXCEL_TABLE)
+    sheet = lambda *names: spark.createDataFrame([(n, 2, n, "n", "C", 1.0, None, None, T0) for n in names], schemas.BRONZE_EXCEL_ORDERS)
+    names = lambda df: sorted(r["file_name"] for r in df.collect())
+    first = table.reload(sheet("a", "b"), T0)
+    second = table.reload(sheet("b", "c", "c"), T0)
+    assert names(table.current()) == ["b", "c", "c"]
+    assert names(table.as_of(first[1]["snapshot_id"])) == ["a", "b"]
+    assert names(table.as_of(second[0]["snapshot_id"])) == []
+    assert not os.path.exists(f"{table.own}/deletes")
+    with pytest.raises(history.UnknownSnapshotError):
+        table.as_of(1)
+    with pytest.raises(ValueError, match="as a whole"):
+        table.delete_where(F.lit(True), T0)
 
 
 def test_appends_get_unique_ids_without_rescanning(spark, tmp_path):
@@ -81,27 +157,5 @@ def test_failed_reload_keeps_the_history_table(spark, tmp_path):
     row = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
     table.append(row, T0)
     with pytest.raises(Exception, match="broken workbook"):
-        table.overwrite(row.withColumn("city", F.raise_error(F.lit("broken workbook")).cast("string")), T0)
+        table.reload(row.withColumn("city", F.raise_error(F.lit("broken workbook")).cast("string")), T0)
     assert table.current().count() == 1
-
-
-def test_a_stopped_merge_is_finished_by_the_next(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "t")
-    base = spark.createDataFrame([(f"k{i}", i) for i in range(200)], SCHEMA)
-    merge.write_bucketed(base, path, "k", 4)
-    moves = []
-
-    def stop_at_second(*args):
-        moves.append(args)
-        if len(moves) == 2:
-            raise InterruptedError
-        move(*args)
-
-    changed = spark.createDataFrame([(f"k{i}", -1) for i in range(0, 200, 10)], SCHEMA)
-    with monkeypatch.context() as patch:
-        patch.setattr(merge, "move", stop_at_second)
-        with pytest.raises(InterruptedError):
-            merge.merge_by_key(spark, path, "k", changed)
-    merge.merge_by_key(spark, path, "k", spark.createDataFrame([], SCHEMA))
-    got = {r["k"]: r["v"] for r in merge.read_bucketed(spark, path, base.schema).collect()}
-    assert got == {f"k{i}": -1 if i % 10 == 0 else i for i in range(200)}
