@@ -4,10 +4,13 @@
     python -m strata run sales_financial_kpis /data/lake
     python -m strata run audit_access /data/lake --out /data/reports/audit --format parquet
     python -m strata daily-orders /data/lake /landing/2026-05-01 /data/warehouse
+    python -m strata nightly /data/lake /landing/workbooks /data/warehouse
 
 ``daily-orders`` appends a landed batch to the bronze orders of a warehouse that runs
 share, and refreshes silver and gold there.  It exits with 1 when the quality gate
-fails; gold then keeps its rows.
+fails; gold then keeps its rows.  ``nightly`` refreshes orders, workbooks and users in
+such a warehouse and shows what its tables hold.  It runs all three to the end and exits
+with 1 when any of their gates failed.
 
 Workbook jobs (``ingest_workbooks``, ``excel_raw_run``, ``excel_clean_run``) take the
 folder of ``.xlsx`` files instead of the data folder.
@@ -21,15 +24,19 @@ import sys
 from pyspark.sql import SparkSession
 
 from strata import runtime
-from strata.jobs import access, bronze_excel, bronze_orders, bronze_users, excel, history, orders, quality, users
+from strata.jobs import access, bronze_excel, bronze_orders, bronze_users, excel, history, nightly, orders, quality
+from strata.jobs import sales, users
 from strata.jobs.publish import open_warehouse
 from strata.plans.quality import QualityGateError
+from strata.sources import tables
 
 JOBS = {
     "current_bronze_orders": orders.current_bronze_orders,
     "uncommitted_order_rows": orders.uncommitted_order_rows,
     "clean_orders": orders.clean_orders,
     "sales_financial_kpis": orders.sales_financial_kpis,
+    "order_status_moves": orders.order_status_moves,
+    "monthly_sales": sales.monthly_sales,
     "check_positive_amounts": orders.check_positive_amounts,
     "check_duplicate_order_ids": orders.check_duplicate_order_ids,
     "orders_quality_gate": orders.orders_quality_gate,
@@ -42,6 +49,8 @@ JOBS = {
     "sales_kpis_as_of": history.sales_kpis_as_of,
     "sales_kpis_by_snapshot": history.sales_kpis_by_snapshot,
     "orders_gate_by_snapshot": history.orders_gate_by_snapshot,
+    "excel_orders_as_of": history.excel_orders_as_of,
+    "sheet_load_summaries": history.sheet_load_summaries,
     "clean_excel_orders": excel.clean_excel_orders,
     "excel_sales_kpis": excel.excel_sales_kpis,
     "excel_sales_kpis_raw": excel.excel_sales_kpis_raw,
@@ -50,6 +59,7 @@ JOBS = {
     "stg_users": users.stg_users,
     "stg_users_all": users.stg_users_all,
     "stg_users_detailed": users.stg_users_detailed,
+    "users_history": users.users_history,
     "users_summary": users.users_summary,
     "users_summary_detailed": users.users_summary_detailed,
     "users_summary_approx": users.users_summary_approx,
@@ -57,6 +67,8 @@ JOBS = {
     "check_unique_user_ids": users.check_unique_user_ids,
     "check_not_null_users": users.check_not_null_users,
     "quality_report_all": quality.quality_report_all,
+    "gate_failure_rows": quality.gate_failure_rows,
+    "access_requests_late": access.access_requests_late,
     "audit_access": access.audit_access,
     "effective_privileges": access.effective_privileges,
     "denied_requests_by_user": access.denied_requests_by_user,
@@ -94,6 +106,10 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("data", help="data folder with the raw tables")
     daily.add_argument("batch", help="folder or file of the landed batch (JSON lines)")
     daily.add_argument("warehouse", help="folder of the warehouse")
+    night = sub.add_parser("nightly", help="refresh orders, workbooks and users in one warehouse")
+    night.add_argument("data", help="data folder with the raw tables")
+    night.add_argument("workbooks", help="folder of the landed workbooks")
+    night.add_argument("warehouse", help="folder of the warehouse")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
@@ -107,6 +123,12 @@ def main(argv: list[str] | None = None) -> int:
             print(error, file=sys.stderr)
             return 1
         return 0
+    if args.command == "nightly":
+        spark = SparkSession.builder.appName("strata-nightly").getOrCreate()
+        warehouse = open_warehouse(spark, args.data, "nightly", args.warehouse)
+        report = nightly.run_nightly(warehouse, args.workbooks, tables.user_payloads(spark, args.data), runtime.run_time())
+        report.show(truncate=False)
+        return 0 if report.where("NOT gate_passed").isEmpty() else 1
     spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data)
     if args.out:

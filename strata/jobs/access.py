@@ -44,6 +44,12 @@ def schema_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.schema_ownership(requests, rules)
 
 
+def access_requests_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that arrived an hour or more after they were made, per user and day."""
+    runtime.prepare(spark)
+    return access.late_requests(tables.access_requests(spark, data_dir), tables.access_arrivals(spark, data_dir))
+
+
 # ------------------------------------------------------------------ result SQL
 # DuckDB SQL over ``access_requests`` and ``access_rules``, used to test the
 # queries above.  Matching joins every request with every rule of a level and
@@ -130,3 +136,11 @@ SELECT q.user_name, q.catalog_name, q.schema_name,
 FROM q LEFT JOIN cat ON cat.k = q.k LEFT JOIN access_rules cr ON cr.rule_id = cat.rule_id
        LEFT JOIN sch ON sch.k = q.k LEFT JOIN access_rules sr ON sr.rule_id = sch.rule_id
 """
+
+ACCESS_REQUESTS_LATE_SQL = """
+SELECT user_name, CAST(requested_at AS DATE) AS request_date, count(*) AS late_requests,
+       count(*) FILTER (WHERE arrived_at >= requested_at + INTERVAL 24 HOUR) AS late_by_a_day,
+       max(arrived_at) AS last_arrived_at
+FROM access_requests JOIN access_arrivals USING (request_id)
+WHERE arrived_at >= requested_at + INTERVAL 1 HOUR GROUP BY ALL
+"""

@@ -77,12 +77,12 @@ def run_users_elt(wh: Warehouse, payloads: DataFrame, now: _dt.datetime, dedup:
 
 
 def users_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users run with deduplicated silver; returns the published gold rows."""
+    """The users run with deduplicated silver; returns the published gold rows.
+
+    Raises ``QualityGateError`` when the gate fails.
+    """
     wh = open_warehouse(spark, data_dir, "users-elt")
-    try:
-        run_users_elt(wh, tables.user_payloads(spark, data_dir), runtime.run_time(), dedup=True)
-    except quality.QualityGateError:
-        pass
+    run_users_elt(wh, tables.user_payloads(spark, data_dir), runtime.run_time(), dedup=True)
     return wh.read(GOLD_USERS)
 
 

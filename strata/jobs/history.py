@@ -115,6 +115,21 @@ def orders_gate_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.orders_gate_by_snapshot(*_logs(spark, data_dir))
 
 
+def excel_orders_as_of(spark: SparkSession, data_dir: str, snapshot_id: int | None = None) -> DataFrame:
+    """Bronze workbook orders as of a reload commit; by default the last one before the latest delete."""
+    runtime.prepare(spark)
+    snaps = tables.table_snapshots(spark, data_dir)
+    if snapshot_id is None:
+        snapshot_id = history.before_latest_delete(snaps)
+    return history.rows_of(tables.excel_order_log(spark, data_dir), history.reload_snapshots(snaps, snapshot_id))
+
+
+def sheet_load_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook reload: rows loaded and bad amounts, for the whole reload and for each file."""
+    runtime.prepare(spark)
+    return history.reload_summaries(tables.excel_order_log(spark, data_dir), tables.table_snapshots(spark, data_dir))
+
+
 # ------------------------------------------------------------------ result SQL
 # DuckDB SQL over the raw tables, used to test the queries above.
 _ORDER_COMMITS_SQL = "SELECT * FROM table_snapshots WHERE table_name = 'bronze.orders'"
@@ -239,3 +254,24 @@ FROM (SELECT * EXCLUDE (rn) FROM (
   FROM ({READ_ORDERS_AS_OF_SQL})) WHERE rn = 1)
 GROUP BY ALL
 """
+
+_EXCEL_COMMITS_SQL = "SELECT * FROM table_snapshots WHERE table_name = 'bronze.excel_orders'"
+
+EXCEL_ORDERS_AS_OF_SQL = f"""
+WITH c AS ({_EXCEL_COMMITS_SQL}),
+asked AS (SELECT max(sequence_number) AS seq FROM c
+          WHERE sequence_number < (SELECT max(sequence_number) FROM c WHERE operation = 'delete')),
+emptied AS (SELECT coalesce(max(sequence_number), 0) AS seq FROM c
+            WHERE operation = 'delete' AND sequence_number <= (SELECT seq FROM asked))
+SELECT l.* FROM excel_order_log l JOIN c USING (snapshot_id)
+WHERE sequence_number <= (SELECT seq FROM asked) AND sequence_number > (SELECT seq FROM emptied)
+"""
+
+SHEET_LOAD_SUMMARIES_SQL = f"""
+WITH c AS (SELECT snapshot_id, sequence_number, committed_at FROM ({_EXCEL_COMMITS_SQL}) WHERE operation = 'append'),
+l AS (SELECT snapshot_id, file_name, (amount IS NULL OR amount <= 0)::INT AS bad FROM excel_order_log)
+SELECT c.*, NULL AS file_name, count(l.snapshot_id) AS loaded_rows, coalesce(sum(bad), 0)::BIGINT AS bad_amounts
+FROM c LEFT JOIN l USING (snapshot_id) GROUP BY ALL
+UNION ALL
+SELECT c.*, file_name, count(*), sum(bad)::BIGINT FROM c JOIN l USING (snapshot_id) GROUP BY ALL
+"""

@@ -64,6 +64,12 @@ def sales_financial_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("category").asc_nulls_last())
 
 
+def order_status_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders move between statuses over their repeated deliveries."""
+    runtime.prepare(spark)
+    return orders.order_status_moves(bronze_orders(spark, data_dir))
+
+
 def check_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders rule ``positive_amount``."""
     runtime.prepare(spark)
@@ -145,3 +151,18 @@ FROM (SELECT order_id FROM ({KEPT_ORDERS_SQL}) GROUP BY order_id HAVING count(*)
 ORDERS_QUALITY_GATE_SQL = f"""
 {CHECK_POSITIVE_AMOUNTS_SQL} UNION ALL {CHECK_DUPLICATE_ORDER_IDS_SQL}
 """
+
+ORDER_STATUS_MOVES_SQL = f"""
+WITH deliveries AS (
+  SELECT order_id, ingested_at, upper_full({STRIP_SQL.format('arg_max(status, row_id)')}) AS status
+  FROM ({CURRENT_BRONZE_ORDERS_SQL}) WHERE order_id IS NOT NULL AND status IS NOT NULL GROUP BY ALL),
+stays AS (
+  SELECT * FROM (SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY ingested_at) AS before FROM deliveries)
+  WHERE before IS DISTINCT FROM status),
+moves AS (
+  SELECT order_id, before AS from_status, status AS to_status,
+         (epoch_us(ingested_at) - epoch_us(lag(ingested_at) OVER (PARTITION BY order_id ORDER BY ingested_at))) / 3.6e9 AS hours
+  FROM stays)
+SELECT from_status, to_status, count(*) AS moves, count(DISTINCT order_id) AS orders, avg(hours) AS avg_hours
+FROM moves WHERE from_status IS NOT NULL GROUP BY ALL
+"""

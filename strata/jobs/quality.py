@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata import runtime
 from strata.jobs import excel as excel_jobs
 from strata.jobs import orders as order_jobs
-from strata.plans import quality, users
+from strata.plans import excel, orders, quality, users
 from strata.sources import tables
 
 
@@ -28,6 +28,15 @@ def quality_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def gate_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver order and workbook rows that break a gate rule, with the bronze row each was made from."""
+    runtime.prepare(spark)
+    now = runtime.run_time()
+    return quality.gate_failure_rows(
+        orders.clean_orders(order_jobs.bronze_orders(spark, data_dir), now, "row_id"),
+        excel.clean_excel_orders(tables.sheet_rows(spark, data_dir), now, "file_name", "sheet_row"))
+
+
 # ------------------------------------------------------------------ result SQL
 # DuckDB SQL over the raw tables, used to test the report above.
 def _quality_report_all_sql() -> str:
@@ -49,3 +58,21 @@ UNION ALL SELECT 'silver.stg_users', * FROM ({users})
 
 
 QUALITY_REPORT_ALL_SQL = _quality_report_all_sql()
+
+
+def _gate_failure_rows_sql() -> str:
+    from strata.jobs.excel import CLEAN_EXCEL_ORDERS_SQL
+    from strata.jobs.orders import KEPT_ORDERS_SQL
+
+    silver = CLEAN_EXCEL_ORDERS_SQL.replace("SELECT ", "SELECT file_name, sheet_row, ", 1)
+    return f"""
+SELECT 'silver.orders_cleaned' AS table_name, 'positive_amount' AS rule, order_id, amount, NULL AS file_name,
+       row_id AS source_row
+FROM ({KEPT_ORDERS_SQL}) WHERE amount <= 0
+UNION ALL
+SELECT 'silver.excel_orders_cleaned', 'unique_order_id', order_id, amount, file_name, sheet_row
+FROM ({silver}) WHERE order_id IN (SELECT order_id FROM ({silver}) GROUP BY order_id HAVING count(*) > 1)
+"""
+
+
+GATE_FAILURE_ROWS_SQL = _gate_failure_rows_sql()

@@ -39,6 +39,11 @@ def stg_users_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver(spark, data_dir, users.stg_users_detailed)
 
 
+def users_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a user that the loads show, and when it held."""
+    return users.users_history(_bronze(spark, data_dir))
+
+
 def users_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold users per city from deduplicated silver users; replaces ``gold.dim_users_summary``."""
     now = runtime.run_time()
@@ -109,6 +114,29 @@ SELECT CAST(id AS INTEGER) AS user_id, {_STRIP.format('name')} AS full_name,
 FROM raw_users WHERE id IS NOT NULL
 """
 
+USERS_HISTORY_SQL = f"""
+WITH per_load AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, ingested_at ORDER BY name DESC NULLS LAST, email DESC NULLS LAST,
+           city DESC NULLS LAST, company_name DESC NULLS LAST) AS rn
+    FROM raw_users WHERE id IS NOT NULL) WHERE rn = 1),
+cleaned AS (
+  SELECT CAST(id AS INTEGER) AS user_id, {_STRIP.format('name')} AS full_name,
+         lower_full({_STRIP.format('email')}) AS email_address, {_STRIP.format('city')} AS city,
+         {_STRIP.format('company_name')} AS company_name, ingested_at FROM per_load),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ingested_at)
+          - row_number() OVER (PARTITION BY user_id, full_name, email_address, city, company_name ORDER BY ingested_at)
+          AS island
+  FROM cleaned),
+versions AS (
+  SELECT user_id, full_name, email_address, city, company_name, CAST(min(ingested_at) AS TIMESTAMP) AS valid_from
+  FROM numbered GROUP BY user_id, full_name, email_address, city, company_name, island)
+SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) IS NULL AS is_current
+FROM versions
+"""
+
 USERS_SUMMARY_SQL = f"""
 SELECT city, count(user_id) AS total_users, count(DISTINCT company_name) AS unique_companies
 FROM ({STG_USERS_SQL}) GROUP BY city

@@ -265,3 +265,19 @@ def schema_ownership(requests: DataFrame, rules: DataFrame, compiled: list[Rule]
         .alias("is_owner"),
         F.when(entered, F.col("_sch_id")).cast("bigint").alias("rule_id"),
     )
+
+
+def late_requests(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Requests that reached the log an hour or more after they were made, per user and day of the request.
+
+    ``late_by_a_day`` counts those that took 24 hours or more.  A request without
+    an arrival is not late.  Both logs are joined by request id; only counts are
+    grouped by user, so a busy account is summed up before it is shuffled.
+    """
+    delay = F.unix_micros("arrived_at") - F.unix_micros("requested_at")
+    hour = 3_600_000_000
+    late = requests.select("request_id", "user_name", "requested_at").join(
+        arrivals.select("request_id", "arrived_at"), "request_id").where(delay >= hour)
+    return late.groupBy("user_name", F.to_date("requested_at").alias("request_date")).agg(
+        F.count(F.lit(1)).alias("late_requests"), F.count_if(delay >= 24 * hour).alias("late_by_a_day"),
+        F.max("arrived_at").alias("last_arrived_at"))

@@ -32,8 +32,11 @@ def latest_sheet_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
-def clean_excel_orders(bronze: DataFrame, now: _dt.datetime) -> DataFrame:
-    """Silver workbook orders from bronze workbook rows."""
+def clean_excel_orders(bronze: DataFrame, now: _dt.datetime, *source: str) -> DataFrame:
+    """Silver workbook orders from bronze workbook rows.
+
+    ``source`` names bronze columns to keep beside them, such as file and sheet row.
+    """
     kept = latest_sheet_rows(bronze).filter(F.col("amount") > 0)
     return kept.select(
         strip_ws("order_id").alias("order_id"),
@@ -43,6 +46,7 @@ def clean_excel_orders(bronze: DataFrame, now: _dt.datetime) -> DataFrame:
         parse_order_date(F.col("order_date")).alias("order_date"),
         strip_ws("city").alias("city"),
         stamp(now).alias("processed_at"),
+        *source,
     )
 
 

@@ -181,6 +181,21 @@ def before_latest_delete(snapshots: DataFrame, table: str = EXCEL_TABLE) -> int:
     return earlier["snapshot_id"]
 
 
+def reload_summaries(rows: DataFrame, snapshots: DataFrame, table: str = EXCEL_TABLE) -> DataFrame:
+    """Rows and bad amounts (missing, 0 or less) of every reload, in total and per file.
+
+    Both levels come from one pass over the log.  The total has no ``file_name``,
+    and is there for a reload that loaded nothing, too.
+    """
+    loads = table_commits(snapshots, table).where("operation = 'append'").select(
+        "snapshot_id", "sequence_number", "committed_at")
+    loaded = rows.join(broadcast_if_small(loads.select("snapshot_id")), "snapshot_id", "left_semi")
+    counts = loaded.groupingSets([["snapshot_id", "file_name"], ["snapshot_id"]], "snapshot_id", "file_name").agg(
+        F.count(F.lit(1)).alias("loaded_rows"), F.count_if(F.col("amount").isNull() | (F.col("amount") <= 0)).alias("bad_amounts"))
+    return loads.join(counts, "snapshot_id", "left").select(
+        *loads.columns, "file_name", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("loaded_rows", "bad_amounts")))
+
+
 def changes_between(rows: DataFrame, deletes: DataFrame, snapshots: DataFrame,
                     from_snapshot: int, to_snapshot: int, table: str = ORDERS_TABLE) -> DataFrame:
     """Rows present as of exactly one of two snapshots, labelled ``added`` or ``removed``.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,6 +80,23 @@ def check_excel_orders(silver: DataFrame) -> DataFrame:
     return _as_rows(counts, [("unique_order_id", "unique_order_id"), ("positive_amount", "positive_amount")])
 
 
+def gate_failure_rows(silver_orders: DataFrame, silver_excel: DataFrame) -> DataFrame:
+    """The silver rows that hold gold back, each with the bronze row to correct.
+
+    Both tables carry the key of their source row: ``row_id``, and ``file_name``
+    with ``sheet_row``.  An order fails with an amount of 0 or less; a workbook
+    order when its trimmed id occurs again, so all rows of such an id are listed.
+    """
+    bad_amounts = silver_orders.where("amount <= 0").select(
+        F.lit("silver.orders_cleaned").alias("table_name"), F.lit("positive_amount").alias("rule"),
+        "order_id", "amount", F.lit(None).cast("string").alias("file_name"), F.col("row_id").alias("source_row"))
+    same_id = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    repeated = silver_excel.withColumn("_rows", same_id).where("_rows > 1").select(
+        F.lit("silver.excel_orders_cleaned").alias("table_name"), F.lit("unique_order_id").alias("rule"),
+        "order_id", "amount", "file_name", F.col("sheet_row").alias("source_row"))
+    return bad_amounts.unionByName(repeated)
+
+
 def user_integrity_counts(silver_users: DataFrame) -> DataFrame:
     """One row: ``dup_ids`` (rows minus distinct non-NULL ids) and ``null_emails``."""
     return silver_users.agg(

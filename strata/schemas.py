@@ -47,6 +47,8 @@ ACCESS_REQUESTS = struct(
     ("request_id", L), ("requested_at", TS), ("user_name", S), ("catalog_name", S),
     ("schema_name", S), ("table_name", S), ("privilege", S),
 )
+EXCEL_ORDER_LOG = struct(("row_id", L), ("snapshot_id", L), *[(f.name, f.dataType) for f in SHEET_ROWS.fields])
+ACCESS_ARRIVALS = struct(("request_id", L), ("arrived_at", TS))
 
 INPUTS: dict[str, T.StructType] = {
     "raw_orders": RAW_ORDERS,
@@ -57,6 +59,8 @@ INPUTS: dict[str, T.StructType] = {
     "user_payloads": USER_PAYLOADS,
     "access_rules": ACCESS_RULES,
     "access_requests": ACCESS_REQUESTS,
+    "excel_order_log": EXCEL_ORDER_LOG,
+    "access_arrivals": ACCESS_ARRIVALS,
 }
 
 # ------------------------------------------------------------ layered tables

@@ -32,6 +32,7 @@ USER_OBJECT = T.StructType([
     T.StructField("company", T.StructType([T.StructField("name", T.StringType())])),
 ])
 PAYLOAD_SCHEMA = T.ArrayType(USER_OBJECT)
+WRAPPED = T.StructType([T.StructField("bodies", T.ArrayType(PAYLOAD_SCHEMA))])
 
 BRONZE_USER_COLUMNS = ("id", "name", "username", "email", "city", "company_name", "ingested_at")
 
@@ -58,14 +59,14 @@ def flatten_payloads(payloads: DataFrame, ingested_at) -> DataFrame:
     example the micro-batch time in a stream).
     """
     stamp = F.lit(ingested_at) if isinstance(ingested_at, str) else ingested_at
-    # The JSON reader takes a blank body for null, an object for one item, and ignores text after the array.
-    is_array = F.coalesce(F.col("body").rlike(r"^\s*\[") & F.col("body").rlike(r"\]\s*\z"), F.lit(False))
     wrong = F.raise_error(F.concat(F.lit("the body is not a JSON array, payload "), F.col("payload_id").cast("string")))
-    body = F.when(is_array, F.col("body")).otherwise(wrong.cast("string"))
-    parsed = accepted(payloads).select(
-        "payload_id",
-        F.posexplode(F.from_json(body, PAYLOAD_SCHEMA, {"mode": "FAILFAST"})).alias("item_index", "u"),
-    )
+    bracketed = F.coalesce(F.col("body").rlike(r"^\s*\[") & F.col("body").rlike(r"\]\s*\z"), F.lit(False))
+    body = F.when(bracketed, F.col("body")).otherwise(wrong.cast("string"))
+    # The JSON reader ignores what follows a value, so the body is read as the only item of an enclosing one.
+    wrapped = F.from_json(F.concat(F.lit('{"bodies":['), body, F.lit("]}")), WRAPPED, {"mode": "FAILFAST"})
+    bodies = accepted(payloads).select("payload_id", wrapped["bodies"].alias("bodies"))
+    users = F.when(F.size("bodies") == 1, F.get("bodies", F.lit(0))).otherwise(wrong.cast(PAYLOAD_SCHEMA))
+    parsed = bodies.select("payload_id", F.posexplode(users).alias("item_index", "u"))
     return parsed.select(
         "payload_id",
         F.col("item_index").cast("int"),

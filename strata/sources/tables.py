@@ -47,3 +47,11 @@ def access_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "access_requests")
+
+
+def excel_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "excel_order_log")
+
+
+def access_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "access_arrivals")

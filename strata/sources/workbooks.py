@@ -8,7 +8,8 @@ over the cluster, and each sheet is streamed with ``iterparse`` so a large
 sheet never sits in memory as a tree.
 
 Per workbook the first sheet is read; row 1 holds the headers and columns are
-found by header name (case and surrounding spaces ignored).  Supported cell
+found by header name (case and surrounding spaces ignored).  A sheet whose
+headers stand elsewhere, or nowhere, is an error.  Supported cell
 kinds: shared strings, inline strings, formula strings, booleans, numbers and
 empty (skipped) cells; Office ``_xHHHH_`` escapes are decoded.  Text columns
 keep the cell text exactly; a number in a text column is written without a
@@ -159,6 +160,7 @@ def read_sheet_rows(content: bytes, file_name: str) -> Iterator[tuple]:
         strings = _shared_strings(zf, strings_path)
         header: dict[int, str] = {}
         last = 0
+        no_headers = ValueError(f"{file_name}: no headers in row 1 of the first sheet")
         with zf.open(sheet) as fh:
             for event, row in ET.iterparse(fh, events=("end",)):
                 if row.tag != _q("row"):
@@ -186,6 +188,8 @@ def read_sheet_rows(content: bytes, file_name: str) -> Iterator[tuple]:
                     continue
                 if not values:
                     continue
+                if not header:
+                    raise no_headers
                 named = {header.get(i): v for i, v in values.items() if header.get(i) in SHEET_COLUMNS}
                 if not named:
                     continue
@@ -199,6 +203,8 @@ def read_sheet_rows(content: bytes, file_name: str) -> Iterator[tuple]:
                     _as_text(named.get("order_date"), "order_date"),
                     _as_text(named.get("city"), "city"),
                 )
+        if not header:
+            raise no_headers
 
 
 def _relative(path: str, root: str) -> str:

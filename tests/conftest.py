@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 RAW_TABLES = (
     "raw_orders", "order_deletes", "table_snapshots", "sheet_rows", "raw_users",
-    "user_payloads", "access_rules", "access_requests",
+    "user_payloads", "access_rules", "access_requests", "excel_order_log", "access_arrivals",
 )
 
 

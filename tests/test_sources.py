@@ -188,6 +188,22 @@ def test_bodies_that_are_no_array_fail(spark, body):
         json_users.flatten_payloads(row, "2026-01-01T00:00:00").collect()
 
 
+@pytest.mark.parametrize("body", ['[{"id":1}] [{"id":2}]', '[{"id":1}], [{"id":2}]', '[{"id":1}]]', '[[{"id":1}]]', '[1]'])
+def test_bodies_of_more_than_one_array_fail(spark, body):
+    row = spark.createDataFrame([(1, 200, body)], "payload_id long, status_code int, body string")
+    with pytest.raises(Exception, match="not a JSON array|MALFORMED_RECORD|CANNOT_PARSE"):
+        json_users.flatten_payloads(row, "2026-01-01").collect()
+
+
+def test_sheets_without_headers_in_the_first_row_fail():
+    cell = lambda ref, text: f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
+    names = ("order_id", "customer_name", "category", "amount", "order_date", "city")
+    headers = "".join(cell(f"{chr(65 + i)}3", name) for i, name in enumerate(names))
+    for rows in (f'<row r="3">{headers}</row><row r="4">{cell("A4", "O1")}</row>', ""):
+        with pytest.raises(ValueError, match="no headers in row 1"):
+            list(workbooks.read_sheet_rows(xlsx(rows, []), "late.xlsx"))
+
+
 def test_whole_number_ids_with_a_fraction(spark):
     row = spark.createDataFrame([(1, 200, '[{"id":7.0}]')], "payload_id long, status_code int, body string")
     assert json_users.flatten_payloads(row, "2026-01-01T00:00:00").first()["id"] == 7
