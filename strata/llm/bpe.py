@@ -6,10 +6,11 @@ each as a gadget: a new arc labelled with the merged token, and a cut of the
 path that reads the two halves one after the other.  What remains is one path
 for each byte string, and its labels are the encoding.
 
-The full table would have one cell per pair of tokens, so it is kept as the
-gadgets' tables (halves and rank of each token, merged token of each pair).
-Whether a transition is cut follows from the gadgets along the right edge of
-the first token and the left edge of the second.  Words are encoded together,
+The full table would have one cell per pair of tokens, so only the pairs that
+occur are compiled into a sparse one, each when it is met first.  Whether such a
+transition is cut follows from the gadgets (halves and rank of each token, merged
+token of each pair) along the right edge of the first token and the left edge of
+the second.  Words are encoded together,
 one byte position at a time, by numpy lookups in these tables.  Decoding emits
 the arc labels.
 
@@ -22,6 +23,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +31,17 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from strata.llm.batches import coded_pieces, id_and_text, id_type, joined, map_texts, slices
+from strata.llm.batches import id_and_text, id_type, map_texts, slices
 
 #: The published split pattern of byte-level files.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Letters alone, after a space or not, are always one word.  Only letters that every definition knows are listed.
+ONE_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 #: A space before something that no definition counts as white space always starts a word.
 WORD_START = re.compile(r"(?= [^\s\x1c-\x1f\x85])")
 ODD_SPACES = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] | [\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
-CACHED_PIECES = 150_000
+CACHED_PIECES = 150_000  # pieces whose ids a worker keeps while a task runs
+ARC_BITS = 20  # the table of transitions holds so many bits' worth of arcs
 #: Bytes of text encoded at once; the tables of a slice take some forty times as much.
 SLICE = 2 << 20
 NONE = -1
@@ -53,6 +58,7 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@cache
 def arc_labels(path: str) -> dict[int, bytes]:
     """The bytes that each id of a vocabulary file stands for."""
     with open(path, encoding="utf-8") as file:
@@ -99,6 +105,32 @@ class PairTable:
         return out
 
 
+class Runs:
+    """Many runs of ids in one array: where each begins and how long it is."""
+
+    def __init__(self, ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray):
+        self.ids, self.begins, self.sizes = ids, begins, sizes
+
+    @staticmethod
+    def joined(*runs: "Runs") -> "Runs":
+        """The runs of all, in a row."""
+        shifts = np.cumsum([0, *(len(r.ids) for r in runs)])
+        return Runs(np.concatenate([r.ids for r in runs]), np.concatenate([r.begins + s for r, s in zip(runs, shifts)]),
+                    np.concatenate([r.sizes for r in runs]))
+
+    def take(self, which: np.ndarray) -> "Runs":
+        """The chosen runs, copied one after the other."""
+        sizes = self.sizes[which]
+        ends = np.cumsum(sizes)
+        shift = self.begins[which] - (ends - sizes)
+        return Runs(self.ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))], ends - sizes, sizes)
+
+    def merged(self, counts: np.ndarray) -> "Runs":
+        """Every next ``counts`` runs as one; they must lie in a row."""
+        bounds = np.concatenate(([0], np.cumsum(self.sizes)))[np.concatenate(([0], np.cumsum(counts)))]
+        return Runs(self.ids, bounds[:-1], np.diff(bounds))
+
+
 class TokenAutomaton:
     """The automaton of one vocabulary file.  States and arc labels are numbered by rank:
     bytes first, then merged tokens in order of their merges."""
@@ -145,7 +177,8 @@ class TokenAutomaton:
             token_at[node] = token if arises[token] else NONE
         self.token_at = np.array(token_at, dtype=np.int64)
         self.arcs = PairTable(np.array([n << 8 | b for n, b in nodes]), np.array(list(nodes.values())))
-        self.known: dict[str, np.ndarray] = {}
+        self.arc_names, self.arc_open = np.full(1 << ARC_BITS, -1, dtype=np.int64), np.zeros(1 << ARC_BITS, dtype=bool)
+        self.forget()
 
     def allowed(self, first: np.ndarray, second: np.ndarray, limit: np.ndarray | None = None) -> np.ndarray:
         """Whether the arc labelled ``second`` leaves state ``first``, of the merges before ``limit``.
@@ -171,12 +204,23 @@ class TokenAutomaton:
             at, a, b, limit = at[on], a[on], b[on], limit[on]
         return ok
 
-    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
+    def arc_exists(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Read transitions from the table; those met for the first time are worked out and entered."""
+        arcs = first << 32 | second
+        at = ((arcs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - ARC_BITS)).astype(np.int64)
+        exists = self.arc_open[at]
+        new = np.flatnonzero(self.arc_names[at] != arcs)
+        if len(new):
+            exists[new] = self.allowed(first[new], second[new])
+            self.arc_names[at[new]], self.arc_open[at[new]] = arcs[new], exists[new]
+        return exists
+
+    def encode_words(self, words: pa.Array) -> "Runs":
         """The ids of each word, by transitions from byte position to byte position."""
-        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         width = int(sizes.max(initial=0))
         offsets = np.cumsum(sizes) - sizes
-        text = np.frombuffer(b"".join(words) + bytes(width + 1), dtype=np.uint8).astype(np.int64)
+        text = np.frombuffer(b"".join(words.cast(pa.binary()).to_pylist()) + bytes(width + 1), dtype=np.uint8).astype(np.int64)
         # All labels that occur: word, start, token, in order of their end and then from the longest.
         word, start = np.repeat(np.arange(len(words)), sizes), np.arange(int(sizes.sum()))
         node, end = np.zeros(len(start), dtype=np.int64), start.copy()
@@ -205,11 +249,11 @@ class TokenAutomaton:
             before = np.where(a > 0, last[s - 1], NONE)
             fits = a == 0
             ask = np.flatnonzero(~fits)
-            fits[ask] = self.allowed(before[ask], t[ask])
+            fits[ask] = self.arc_exists(before[ask], t[ask])
             last[s[fits] + n[fits] - 1] = t[fits]
         return self._paths(last, offsets, sizes)
 
-    def _paths(self, last: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    def _paths(self, last: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> "Runs":
         """Follow the labels back from the end of every word."""
         read = np.full(int(sizes.sum()), NONE, dtype=np.int64)  # the token that begins at each byte
         words = np.flatnonzero(sizes)
@@ -220,53 +264,62 @@ class TokenAutomaton:
             read[cursor] = token
             on = cursor > low
             cursor, low = cursor[on], low[on]
-        begins = np.concatenate(([0], np.cumsum(read != NONE)))
-        ids = self.ids[read[read != NONE]]
-        return [ids[a:b] for a, b in zip(begins[offsets].tolist(), begins[offsets + sizes].tolist())]
+        bounds = np.concatenate(([0], np.cumsum(read != NONE)))
+        return Runs(self.ids[read[read != NONE]], bounds[offsets], bounds[offsets + sizes] - bounds[offsets])
 
-    def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
+    def encode_pieces(self, pieces: pa.Array) -> "Runs":
         """The ids of each piece; a piece never shares a word with its neighbours."""
+        at = pc.index_in(pieces, value_set=self.known)
+        new = pc.unique(pieces.filter(pc.is_null(at)))
+        if len(new):
+            one_word = pc.match_substring_regex(new, ONE_WORD)
+            words, others = new.filter(one_word), new.filter(pc.invert(one_word))
+            split = [WORDS.findall(p) for p in others.to_pylist()]
+            parts = pa.array([w for ws in split for w in ws], pa.string()).dictionary_encode()
+            ids = self.encode_words(parts.dictionary).take(parts.indices.to_numpy())
+            self.known = pa.concat_arrays([self.known, words, others])
+            self.known_ids = Runs.joined(self.known_ids, self.encode_words(words), ids.merged(np.array([len(ws) for ws in split], dtype=np.int64)))
+            at = pc.index_in(pieces, value_set=self.known)
+        found = self.known_ids.take(at.to_numpy(zero_copy_only=False))
         if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        known = self.known
-        new = list({p for p in pieces if p not in known})
-        split = [WORDS.findall(p) for p in new]
-        words = list({w for ws in split for w in ws})
-        ids = dict(zip(words, self.encode_words([w.encode() for w in words])))
-        for piece, ws in zip(new, split):
-            known[piece] = ids[ws[0]] if len(ws) == 1 else np.concatenate([ids[w] for w in ws] or [self.ids[:0]])
-        return [known[p] for p in pieces]
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+            self.forget()
+        return found
+
+    def forget(self) -> None:
+        """Drop the ids of the pieces seen so far."""
+        self.known = pa.array([], pa.string())
+        self.known_ids = Runs(self.ids[:0], np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
+
+    def encode(self, texts: pa.Array) -> "Runs":
         """The ids of each text."""
         slow = pc.match_substring_regex(texts, ODD_SPACES)
         for name in self.special:
             slow = pc.or_(slow, pc.match_substring(texts, name))
-        slow = slow.to_numpy(zero_copy_only=False)
-        out: list[np.ndarray] = [self.ids[:0]] * len(texts)
-        for row in np.flatnonzero(slow):
-            out[row] = self._encode_parts(texts[row].as_py())
-        plain = np.flatnonzero(~slow)
-        if len(plain):
-            pieces, codes, starts = coded_pieces(texts.take(pa.array(plain)))
-            firsts = [pieces[c] for c in codes[starts]]  # only these have no space before them
-            codes = codes.astype(np.int64)
-            codes[starts] = len(pieces) + np.arange(len(starts))
-            flat, ends = joined(self.encode_pieces([" " + p for p in pieces] + firsts), codes)
-            stops = ends[np.concatenate((starts[1:], [len(codes)])) - 1].tolist()
-            for row, begin, stop in zip(plain.tolist(), [0, *stops], stops):
-                out[row] = flat[begin:stop]
-        return out
-
-    def _encode_parts(self, text: str) -> np.ndarray:
+        out = [self._encode_parts(text) for text in texts.filter(slow).to_pylist()]
+        odd = Runs.joined(*out) if out else Runs(self.ids[:0], np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
+        lists = pc.split_pattern(texts.filter(pc.invert(slow)), " ")
+        coded = lists.flatten().dictionary_encode()
+        counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+        starts, codes = np.cumsum(counts) - counts, coded.indices.to_numpy().astype(np.int64)
+        firsts = coded.dictionary.take(pa.array(codes[starts]))  # only these have no space before them
+        codes[starts] = len(coded.dictionary) + np.arange(len(starts))
+        spaced = pc.binary_join_element_wise(" ", coded.dictionary, "")
+        plain = self.encode_pieces(pa.concat_arrays([spaced, firsts])).take(codes).merged(counts)
+        rows = slow.to_numpy(zero_copy_only=False)
+        order = np.empty(len(texts), dtype=np.int64)
+        order[~rows], order[rows] = np.arange(len(plain.sizes)), len(plain.sizes) + np.arange(len(out))
+        return Runs.joined(plain, odd).take(order) if len(out) else plain
+
+    def _encode_parts(self, text: str) -> "Runs":
         """For texts with special tokens or runs of white space that a cut at every space would break."""
-        ids: list[np.ndarray] = []
+        found = []
         for part in self.special_or_text.split(text):
             if part in self.special:
-                ids.append(np.array([self.special[part]]))
+                found.append(Runs(np.array([self.special[part]]), np.array([0]), np.array([1])))
             elif part:
-                ids += self.encode_pieces(WORD_START.split(part))
-        return np.concatenate(ids)
+                found.append(self.encode_pieces(pa.array(WORD_START.split(part), pa.string())))
+        whole = Runs.joined(*found)
+        return whole.merged(np.array([len(whole.sizes)]))
 
 
 _AUTOMATA: dict[str, TokenAutomaton] = {}
@@ -279,18 +332,31 @@ def automaton(path: str) -> TokenAutomaton:
     return _AUTOMATA[path]
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each document's ``doc_id`` and ``ids``.  A null text has no ids."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = automaton(tokenizer_path)
+def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    own = automaton(path)
+    try:
         for batch in slices(batches, SLICE):
             found = own.encode(batch.column("text"))
-            offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-            ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found), pa.int32()))
+            offsets = pa.array(np.concatenate(([0], np.cumsum(found.sizes))), pa.int32())
+            ids = pa.ListArray.from_arrays(offsets, pa.array(found.ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+    finally:
+        own.forget()  # the worker lives on and needs its memory for other tasks
+
 
-    return map_texts(id_and_text(docs), work, f"doc_id {id_type(docs)}, ids array<int>")
+def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    labels = arc_labels(path)
+    for batch in batches:
+        for part in (batch.slice(at, 256) for at in range(0, batch.num_rows, 256)):
+            texts = [b"".join(map(labels.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else None
+                     for ids in part.column("ids")]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "text"])
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Each document's ``doc_id`` and ``ids``.  A null text has no ids."""
+    return map_texts(id_and_text(docs), lambda batches: _encode(batches, tokenizer_path),
+                     f"doc_id {id_type(docs)}, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -298,13 +364,11 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     The text is binary, as ids may end within a character.  Null ids give a null text.
     """
+    return map_texts(encoded.select("doc_id", "ids"), lambda batches: _decode(batches, tokenizer_path),
+                     f"doc_id {id_type(encoded)}, ids array<int>, text binary")
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = arc_labels(tokenizer_path)
-        for batch in batches:
-            for part in (batch.slice(at, 256) for at in range(0, batch.num_rows, 256)):
-                texts = [b"".join(map(labels.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else None
-                         for ids in part.column("ids")]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "text"])
 
-    return map_texts(encoded.select("doc_id", "ids"), work, f"doc_id {id_type(encoded)}, ids array<int>, text binary")
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``decode_ids(encode_texts(docs))`` in one pass through Python."""
+    return map_texts(id_and_text(docs), lambda batches: _decode(_encode(batches, tokenizer_path), tokenizer_path),
+                     f"doc_id {id_type(docs)}, ids array<int>, text binary")

@@ -92,7 +92,7 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = tokenizer_file("byte_bpe_50k.json")
-    return bpe.decode_ids(bpe.encode_texts(documents(spark, data_dir), path), path).select(
+    return bpe.round_trip(documents(spark, data_dir), path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
