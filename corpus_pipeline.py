@@ -43,7 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with the text decoded from them."""
     path = tokenizer_file("byte_bpe_50k.json")
-    return bpe.decode_ids(bpe.encode_texts(docs, path), path).select(
+    return bpe.round_trip(docs, path).select(
         "doc_id", "ids", F.size("ids").alias("n_tokens"), F.decode("text", "UTF-8").alias("text"))
 
 
