@@ -42,8 +42,8 @@ WORD_START = re.compile(r"(?= [^\s\x1c-\x1f\x85])")
 ODD_SPACES = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] | [\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
 CACHED_PIECES = 150_000  # pieces whose ids a worker keeps while a task runs
 ARC_BITS = 20  # the table of transitions holds so many bits' worth of arcs
-#: Bytes of text encoded at once; the tables of a slice take some forty times as much.
-SLICE = 2 << 20
+#: Bytes of text encoded at once; the tables of a slice take up to forty times as much.
+SLICE = 1 << 20
 NONE = -1
 
 
