@@ -1,10 +1,12 @@
-"""License notices in texts, recognised by how well a known notice predicts them.
-
-Each template is aligned word by word anywhere around a cue such as "license", and
-counts where all but a few of its words are there, and every word that names a license.  The passage is compressed alone
-and with the template as a raw zstandard dictionary, which gives the share of bytes
-saved.  Where notices overlap, the one with most words wins, then the one that saves
-most; the search goes on right after its last word.
+"""License notices in texts, found by how much each license helps to compress them.
+
+The words around every cue such as "license" are a block.  A block is compressed
+alone and with the wordings of each license as a raw zstandard dictionary.  The
+licenses that save bytes are candidates, and the exact wording confirms them: a
+standard notice may differ in a few words but in none that names a license, and a
+short notice has to grant its title ("under the terms of ...", "License: ...",
+"... licensed").  A text that only mentions a license has no notice.  Where
+confirmed notices overlap, the one whose license saves most bytes wins.
 """
 
 from __future__ import annotations
@@ -30,7 +32,18 @@ WORD = re.compile(r"\bv(?:ersion)?\b[.\s]*(\d+(?:\.\d+)*\+?)|\bv(\d+(?:\.\d+)*\+
 #: Words that tell one license from another; a notice must have just those of its template.
 NAMING = re.compile(r"v\d.*|\d+\.\d+\+?|[al]?gpl.*|gnu|general|lesser|library|affero|later|newer|apache|mozilla|eclipse|"
                     r"boost|mit|isc|bsd|\d-clause|neither|cc.*|by-.*|attribution.*|creative|commons|organization|unlicense")
-TEMPLATES = notices.templates()
+#: What makes the title after it a grant, up to the title's first letter.
+GRANT = re.compile(
+    r"(?:\b(?:this\s+\w+\s+is\s+)?(?:(?:[\w-]+ed|available)\s+)?(?:under|subject\s+to|(?:governed|covered)\s+by)\b"
+    r"|\b(?:spdx-)?licen[sc]e(?:-identifier)?[\"'*\s]*[:=\n][\"'*#=\s-]*)"
+    r"(?P<more>(?:[\s\"'(\[*]*\b(?:the|an?|terms?|conditions?|and|or|of|either|both)\b)*)[\s\"'(\[*]*\Z", re.IGNORECASE)
+GRANT_BYTES = 160
+TAIL = b"\n0123456789"
+#: What joins a title to one that is granted just before it.
+JOINED = re.compile(r"(?:\s+licen[sc]e)?[\s,)\]]*(?:/|\b(?:and/or|and|or)\b)[\s(\[]*(?:(?:terms\s+of\s+)?(?:the|an?)\s+)?", re.IGNORECASE)
+LICENSED = re.compile(r"\s+licen[sc]ed\b", re.IGNORECASE)
+#: What may follow a title that could also name something else, such as "MIT".
+ENDS = re.compile(r"\s*(?:\Z|\n|[^\w\s]|licen[sc]|or\b|and\s+(?:the\s+)?(?:apache|bsd|l?gpl|mozilla|cc)\b)", re.IGNORECASE)
 
 
 def word_masks(wanted: list[str]) -> dict[str, int]:
@@ -64,63 +77,123 @@ def match_ends(masks: dict[str, int], size: int, there: list[str], most: int) ->
         yield best
 
 
-class NoticeMatcher:
-    """Templates ready to be aligned with the words of a text."""
+class License:
+    """All wordings of one license as a dictionary for zstandard."""
+
+    def __init__(self, wordings: list[str]):
+        raw = zstandard.ZstdCompressionDict(b"\n".join(map(plain_words, wordings)), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(level=3)
+        self.primed = zstandard.ZstdCompressor(level=3, dict_data=raw)
 
-    def __init__(self, templates: list[tuple[str, str]], most_changed: float):
-        self.plain, self.cue, self.templates = zstandard.ZstdCompressor(level=3), re.compile(CUE), []
-        for name, text in templates:
+    def saved(self, block: bytes, alone: int) -> int:
+        """Bytes that this license saves on a block that takes ``alone`` bytes without it."""
+        return alone - len(self.primed.compress(block))
+
+
+class NoticeMatcher:
+    """Licenses ready to be compared with the words of a text."""
+
+    def __init__(self, headers: list[tuple[str, str]], titles: list[tuple[str, str]], most_changed: float):
+        self.plain, self.cue, self.headers = zstandard.ZstdCompressor(level=3), re.compile(CUE), []
+        wordings: dict[str, list[str]] = {}
+        self.titles: dict[str, list[tuple[list[str], str]]] = {}
+        for name, title in titles:
+            wordings.setdefault(name, []).append(f"licensed under the {title} license {title} licensed")
+            title_words = words(title)
+            self.titles.setdefault(title_words[0], []).append((title_words, name))
+        for found in self.titles.values():
+            found.sort(key=lambda title: -len(title[0]))
+        for name, text in headers:
+            wordings.setdefault(name, []).append(text)
             wanted = words(text)
             most = int(most_changed * len(wanted))
-            self.templates.append((name, text, wanted, most, word_masks(wanted), word_masks(wanted[::-1])))
-        # A template can only be where one of its ``most + 1`` rarest words is.
-        uses, self.by_word = Counter(word for _, _, _, _, masks, _ in self.templates for word in masks), {}
-        for at, (_, _, _, most, masks, _) in enumerate(self.templates):
+            self.headers.append((name, wanted, most, word_masks(wanted), word_masks(wanted[::-1])))
+        self.licenses = {name: License(texts) for name, texts in wordings.items()}
+        # A wording can only be where one of its ``most + 1`` rarest words is.
+        uses, self.by_word = Counter(word for _, _, _, masks, _ in self.headers for word in masks), {}
+        for at, (_, _, most, masks, _) in enumerate(self.headers):
             for word in sorted(masks, key=uses.get)[: most + 1]:
                 self.by_word.setdefault(word, []).append(at)
-        self.reach = max((len(wanted) + most for _, _, wanted, most, _, _ in self.templates), default=0)
+        self.reach = max((len(wanted) + most for _, wanted, most, _, _ in self.headers), default=20)
 
-    def areas(self, text: str, starts: list[int]) -> list[list[int]]:
+    def blocks(self, text: str, starts: list[int]) -> list[list[int]]:
         """Ranges of words that are near enough to a cue to be in a notice with it."""
-        areas: list[list[int]] = []
+        blocks: list[list[int]] = []
         for found in self.cue.finditer(text):
             at = bisect_right(starts, found.start()) - 1
             low, high = max(0, at - self.reach), at + self.reach + 1
-            if areas and low <= areas[-1][1]:
-                areas[-1][1] = high
+            if blocks and low <= blocks[-1][1]:
+                blocks[-1][1] = high
             else:
-                areas.append([low, high])
-        return areas
-
-    def saved(self, template: str, part: str) -> float:
-        """Share of the compressed bytes of ``part`` that ``template`` as a dictionary saves, whatever their case."""
-        template, part = template.lower(), part.lower()
-        raw = zstandard.ZstdCompressionDict(template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        primed = zstandard.ZstdCompressor(level=3, dict_data=raw)
-        return 1 - len(primed.compress(part.encode())) / len(self.plain.compress(part.encode()))
+                blocks.append([low, high])
+        return blocks
+
+    def candidates(self, block: str) -> set[str]:
+        """The licenses whose wordings save bytes on ``block``, whatever its case and marks."""
+        data = plain_words(block)
+        alone = len(self.plain.compress(data))
+        return {name for name, license_ in self.licenses.items() if license_.saved(data, alone) > 0}
+
+    def standard(self, there: list[str], likely: set[str]) -> Iterator[tuple[str, int, int, list[str]]]:
+        """License, first and last word and changes of the standard wordings in a block."""
+        known = set(there)
+        for at in {at for word in known & self.by_word.keys() for at in self.by_word[word]}:
+            name, wanted, most, masks, backward = self.headers[at]
+            if name not in likely or len(masks.keys() - known) > most:
+                continue
+            for _, end in match_ends(masks, len(wanted), there, most):
+                before = there[max(0, end - len(wanted) - most) : end][::-1]
+                start = end - min(match_ends(backward, len(wanted), before, most))[1]
+                if naming(there[start:end]) == naming(wanted):
+                    yield name, start, end, changes(wanted, there[start:end])
+
+    def granted(self, text: str, spans: list[tuple[int, int]], there: list[str], likely: set[str]
+                ) -> Iterator[tuple[str, int, int, list[str]]]:
+        """License, first and last character and added words of the short notices in a block."""
+        at, last = 0, None
+        while at < len(there):
+            title = next((t for t in self.titles.get(there[at], ()) if there[at : at + len(t[0])] == t[0]), None)
+            if title is None:
+                at += 1
+                continue
+            (start, _), (_, end) = spans[at], spans[at + len(title[0]) - 1]
+            at += len(title[0])
+            if title[1] not in likely or (title[0][0].isalpha() and len(title[0]) == 1 and not (
+                    ENDS.match(text, end) or LICENSED.match(text, end))):
+                continue
+            before, after = GRANT.search(text, max(0, start - GRANT_BYTES), start), LICENSED.match(text, end)
+            if before:
+                more = [word for word in before["more"].lower().split() if word not in ("the", "a", "an")]
+                yield title[1], before.start(), end, [f" -> {' '.join(more)}"] if more else []
+            elif after:
+                end = after.end()
+                yield title[1], start, end, []
+            elif last is not None and JOINED.fullmatch(text, last, start):
+                yield title[1], start, end, []
+            else:
+                continue
+            last = end
 
     def notices(self, text: str) -> list[tuple[str, int, float, list[str]]]:
         """Name, start, share of bytes saved and changed words of every notice in ``text``."""
         spans, there, found = [m.span() for m in WORD.finditer(text)], words(text), []
-        for low, high in self.areas(text, [a for a, _ in spans]):
-            area = there[low:high]
-            known = set(area)
-            for at in {at for word in known & self.by_word.keys() for at in self.by_word[word]}:
-                name, template, wanted, most, masks, backward = self.templates[at]
-                if len(masks.keys() - known) > most:
-                    continue
-                for distance, end in match_ends(masks, len(wanted), area, most):
-                    before = area[max(0, end - len(wanted) - most) : end][::-1]
-                    start = end - min(match_ends(backward, len(wanted), before, most))[1]
-                    if naming(area[start:end]) != naming(wanted):
-                        continue
-                    saved = self.saved(template, text[spans[low + start][0] : spans[low + end - 1][1]])
-                    found.append((distance - len(wanted), -saved, low + start, low + end, name, wanted))
-        taken, rows = bytearray(len(there)), []
-        for _, saved, start, end, name, wanted in sorted(found):
+        for low, high in self.blocks(text, [a for a, _ in spans]):
+            high = min(high, len(spans))
+            likely = self.candidates(text[spans[low][0] : spans[high - 1][1]])
+            confirmed = [(name, spans[low + start][0], spans[low + end - 1][1], changed)
+                         for name, start, end, changed in self.standard(there[low:high], likely)]
+            confirmed += self.granted(text, spans[low:high], there[low:high], likely)
+            for name, start, end, changed in confirmed:
+                passage = plain_words(text[start:end])
+                alone = len(self.plain.compress(passage))
+                saved = self.licenses[name].saved(passage, alone)
+                found.append((-saved, start - end, start, end, name, saved / alone, changed))
+        rows: list[tuple[str, int, float, list[str]]] = []
+        taken = bytearray(len(text))
+        for _, _, start, end, name, share, changed in sorted(found):
             if not any(taken[start:end]):
                 taken[start:end] = b"\1" * (end - start)
-                rows.append((name, spans[start][0], -saved, changes(wanted, there[start:end])))
+                rows.append((name, start, share, changed))
         return sorted(rows, key=lambda row: row[1])
 
 
@@ -131,22 +204,34 @@ def changes(wanted: list[str], there: list[str]) -> list[str]:
 
 def words(text: str) -> list[str]:
     """The words of ``text`` in lower case; "version 2.0" and "v2" are the same."""
-    return [f"v{re.sub(r'(?:[.]0)+(?=[+]?$)', '', m[1] or m[2])}" if m[1] or m[2] else m[0].lower() for m in WORD.finditer(text)]
+    return [f"v{re.sub(r'(?:[.]0)+(?=[+]?$)', '', m[1] or m[2])}" if m[1] or m[2] else m[0].lower().replace("licence", "license")
+            for m in WORD.finditer(text)]
+
+
+def plain_words(text: str) -> bytes:
+    """The words of ``text`` for the compressor, which finds no match that starts in the last bytes: hence the tail."""
+    return " ".join(words(text)).encode() + TAIL
 
 
 def naming(there: list[str]) -> list[str]:
     return [word for word in there if NAMING.fullmatch(word)]
 
 
-def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, most_changed: float = 0.1) -> DataFrame:
+def standard_matcher(most_changed: float = 0.1) -> NoticeMatcher:
+    """A matcher for the licenses of ``notices``."""
+    return NoticeMatcher(notices.headers(), notices.titles(), most_changed)
+
+
+def find_licenses(docs: DataFrame, most_changed: float = 0.1) -> DataFrame:
     """One row per notice: ``doc_id``, ``license``, ``start``, ``saved`` and ``changes``.
 
-    ``start`` is the position of its first character.  Null and empty texts have none.
+    ``start`` is the position of its first character, ``saved`` the share of its
+    compressed bytes that the license's wordings save.  A standard wording may have
+    ``most_changed`` of its words changed.  Null and empty texts have no notice.
     """
-    templates = TEMPLATES if templates is None else templates
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = NoticeMatcher(templates, most_changed)
+        matcher = standard_matcher(most_changed)
         for batch in slices(batches):
             hits = pc.indices_nonzero(pc.match_substring_regex(batch.column("text"), CUE)).to_pylist()
             rows = [(row, *notice) for row in hits for notice in matcher.notices(batch.column("text")[row].as_py())]

@@ -1,8 +1,7 @@
-"""The standard notices of common licenses: pairs of an SPDX identifier and a wording."""
+"""The standard wordings of common licenses, and the titles by which short notices name them."""
 
 from __future__ import annotations
 
-OPENINGS = ("This work is licensed under", "Licensed under", "Released under", "Distributed under", "under")
 LATER = ("+", " or later", " or newer", " or any later version", " or (at your option) any later version")
 #: Identifier, kind and version of the GNU licenses.
 GNU = (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"),
@@ -13,11 +12,14 @@ CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 TITLES = [
-    ("Apache-2.0", "Apache License, Version 2.0"), ("Apache-2.0", "Apache 2.0 License"), ("MIT", "MIT License"),
+    ("Apache-2.0", "Apache License, Version 2.0"), ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache 2.0 License"),
+    ("Apache-2.0", "Apache 2.0"), ("Apache-2.0", "Apache Software License, Version 2.0"), ("MIT", "MIT License"),
     ("ISC", "ISC License"), ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-2-Clause", "2-Clause BSD License"),
-    ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-3-Clause", "3-Clause BSD License"),
-    ("MPL-2.0", "Mozilla Public License, Version 2.0"), ("EPL-2.0", "Eclipse Public License, Version 2.0"),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-3-Clause", "3-Clause BSD License"), ("LicenseRef-BSD", "BSD License"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"), ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License, Version 2.0"), ("EPL-2.0", "Eclipse Public License 2.0"),
     ("Unlicense", "Unlicense"), ("CC0-1.0", "CC0 1.0"), ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("BSL-1.0", "Boost Software License 1.0"),
 ]
 BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
        "following conditions are met")
@@ -54,29 +56,36 @@ HEADERS = [
 ]
 
 
-def templates() -> list[tuple[str, str]]:
-    """Every identifier and wording."""
-    titles, headers = list(TITLES), list(HEADERS)
+def titles() -> list[tuple[str, str]]:
+    """Every identifier with each title that a short notice may give it, the identifier itself included."""
+    found = list(TITLES)
     for name, kind, number in GNU:
-        title, version = f"GNU {kind}General Public License", f"version {number}"
-        short = name.split("-")[0]
-        terms = f"is free software: you can redistribute it and/or modify it under the terms of the {title}"
-        fsf = "as published by the Free Software Foundation"
+        title, version, short = f"GNU {kind}General Public License", f"version {number}", name.split("-")[0]
+        found += [(f"LicenseRef-{short}", title), (f"LicenseRef-{short}", short), (f"LicenseRef-{short}", f"GNU {short}")]
         for license_, ends in ((f"{name}-only", ("",)), (f"{name}-or-later", LATER)):
             for end in ends:
-                titles += [(license_, f"{form}{end}") for form in (f"{title}, {version}", f"GNU {short} {version}",
-                                                                   f"{short} {version}", f"{short}v{number}")]
-                titles.append((license_, f"{version} of the {title}{end}"))
-        headers += [
+                found += [(license_, f"{form}{end}") for form in (
+                    f"{title}, {version}", f"{title} {number}", f"GNU {short} {version}", f"{short} {version}",
+                    f"{short}v{number}", name, f"{version} of the {title}")]
+    for code, title in CREATIVE_COMMONS.items():
+        for number in ("2.0", "2.5", "3.0", "4.0"):
+            found += [(f"CC-{code}-{number}", form) for form in (
+                f"CC {code} {number}", f"CC-{code} {number}", f"Creative Commons {title} {number}",
+                f"Creative Commons {title} {number} International License")]
+    names = {name for name, _ in found + HEADERS if not name.startswith("LicenseRef")}
+    return found + [(name, name) for name in sorted(names)]
+
+
+def headers() -> list[tuple[str, str]]:
+    """Every identifier with its standard wordings of a sentence or more."""
+    found = list(HEADERS)
+    for name, kind, number in GNU:
+        terms = ("is free software: you can redistribute it and/or modify it under the terms of the "
+                 f"GNU {kind}General Public License")
+        fsf, version = "as published by the Free Software Foundation", f"version {number}"
+        found += [
             (f"{name}-only", f"{terms} {fsf}, {version} of the License"),
             (f"{name}-only", f"{terms} {version} {fsf}"),
             (f"{name}-or-later", f"{terms} {fsf}, either {version} of the License, or (at your option) any later version"),
         ]
-    for code, title in CREATIVE_COMMONS.items():
-        for number in ("2.0", "2.5", "3.0", "4.0"):
-            titles += [(f"CC-{code}-{number}", form) for form in (
-                f"CC {code} {number}", f"CC-{code} {number}", f"CC-{code}-{number}", f"Creative Commons {title} {number}")]
-    names = sorted({name for name, _ in titles + headers if not name.startswith("LicenseRef")})
-    headers += [(name, f"SPDX-License-Identifier: {name}") for name in names]
-    return headers + [(name, f"{opening} {article}{title}") for name, title in titles for opening in OPENINGS
-                      for article in ("", "the ", "a ")]
+    return found

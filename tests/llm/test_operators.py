@@ -176,7 +176,7 @@ def test_license_notices_in_running_text(spark):
 
 
 def test_license_notices_in_capitals():
-    matcher = licenses.NoticeMatcher(licenses.TEMPLATES, 0.1)
+    matcher = licenses.standard_matcher()
     for text, name in (("ALL RIGHTS RESERVED.", "LicenseRef-all-rights-reserved"), ("RELEASED UNDER THE MIT LICENSE.", "MIT"),
                        ("LICENSED UNDER THE APACHE LICENSE, VERSION 2.0", "Apache-2.0")):
         [(found, start, saved, changed)] = matcher.notices(text)
@@ -188,7 +188,7 @@ def test_license_names():
               "Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n"
               "# (at your option) any later version.")
     bsd = licenses.notices.BSD_CONDITIONS.replace(": R", ":\n1. R").replace(". R", ".\n2. R")
-    matcher = licenses.NoticeMatcher(licenses.TEMPLATES, 0.1)
+    matcher = licenses.standard_matcher()
     for text, name in (
         (header.format("", 3), "GPL-3.0-or-later"), (header.format("Lesser ", "2.1"), "LGPL-2.1-or-later"),
         (header.format("Affero ", 3), "AGPL-3.0-or-later"),
@@ -209,6 +209,24 @@ def test_license_names():
     assert matcher.notices("This work is licensed under the European Public License, version 2") == []
 
 
+def test_license_notices_in_everyday_wordings():
+    matcher = licenses.standard_matcher()
+    for text, names in (
+        ("Distributed under the terms of the MIT license", ["MIT"]), ("This project is MIT licensed.", ["MIT"]),
+        ("License: MIT", ["MIT"]), ("## License\n\nMIT", ["MIT"]), ("It is licensed under MIT.", ["MIT"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license", ["Apache-2.0", "MIT"]),
+        ("dual-licensed under MIT/Apache-2.0", ["MIT", "Apache-2.0"]), ("license = \"BSD-3-Clause\"", ["BSD-3-Clause"]),
+        ("You may use it under the GPL, version 2 or later.", ["GPL-2.0-or-later"]), ("released under the GPL", ["LicenseRef-GPL"]),
+        ("Available under the Apache 2.0 licence", ["Apache-2.0"]), ("GPLv3 licensed code", ["GPL-3.0-only"]),
+        # Texts that mention a license without granting it.
+        ("We compared the MIT license with the Apache License, Version 2.0.", []), ("The MIT license is short.", []),
+        ("They studied under MIT professors and lost a license.", []), ("my driving licence, version 2", []),
+        ("Is the GPL version 3 a free license?", []),
+    ):
+        assert [found[0] for found in matcher.notices(text)] == names, text
+        assert [found[0] for found in matcher.notices("zo ma ri. " * 400 + text + "\n" + "ka lu. " * 400)] == names, text
+
+
 def test_secret_scan(spark):
     rng = random.Random(1)
     rows = [(i, f"the word password={rng.getrandbits(80):020x} is here") for i in range(60)]
