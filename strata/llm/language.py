@@ -5,9 +5,12 @@ language.  An unseen word backs off to its longest character n-grams that were
 seen, and from there to ever shorter ones.  A text takes the language with the
 best mean over its words.
 
-The model is fitted on at most ``max_texts`` labelled texts and keeps at most
-``max_words`` words and ``max_grams`` n-grams of each length per language, so it
-can be sent to every task whatever the size of the corpus.
+Scripts without spaces form long runs of letters.  These are cut into words of
+``LONGEST_WORD`` letters, in training and prediction alike.
+
+The model is fitted on about ``max_texts`` labelled texts.  It keeps the words and
+n-grams that make up at least a given share of their language, so there are at
+most ``1 / share`` of each length and the model can be sent to every task.
 """
 
 from __future__ import annotations
@@ -18,12 +21,14 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import coded_pieces, id_and_text, id_type, map_texts, sample_rows, slices
+from strata.llm.batches import coded_pieces, id_and_text, id_type, map_texts, sample_rows, slices, stored
 
-LETTERS = regex.compile(r"\p{L}+")
+LONGEST_WORD = 40
+LETTERS = rf"\p{{L}}{{1,{LONGEST_WORD}}}"
+WORD = regex.compile(LETTERS)
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 #: Log relative frequency of what a language has not shown.
@@ -55,7 +60,7 @@ class LanguageModel:
     def piece(self, piece: str) -> tuple[int, np.ndarray]:
         """Number of words in a piece of text, and the sum of their scores."""
         if (found := self.known.get(piece)) is None:
-            words = LETTERS.findall(piece.lower())
+            words = WORD.findall(piece.lower())
             total = sum(map(self.word, words)) if words else np.zeros(len(self.languages))
             found = self.known[piece] = (len(words), total)
         return found
@@ -77,24 +82,30 @@ class LanguageModel:
         return names, np.where(words > 0, share, 0.0)
 
 
-def fit(labelled: DataFrame, max_texts: int = 20_000, max_words: int = 40_000, max_grams: int = 10_000) -> LanguageModel:
-    """Learn from ``text`` and ``lang``; rows without either are left out."""
-    rows = sample_rows(labelled.where("text is not null and lang is not null").select("text", "lang"), max_texts)
-    words = rows.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).where("word != ''")
+def count_parts(labelled: DataFrame) -> DataFrame:
+    """How often (``n``) each language has each ``part``: words (between spaces, ``kind`` 0) and n-grams (``kind`` n).
+
+    ``_`` marks the edges of a word in its n-grams.
+    """
+    words = labelled.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("word"))
     words = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     edged = F.concat(F.lit("_"), F.col("word"), F.lit("_"))
-    grams = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(LONGEST_GRAM)), lambda n: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(edged) - n + 1, F.lit(1))), lambda i: F.substring(edged, i, n))))
-    grams = words.where(F.length("word") < 40).select("lang", F.explode(grams).alias("part"), "n")
-    parts = words.select("lang", F.concat(F.lit(" "), "word", F.lit(" ")).alias("part"), "n").withColumn(
-        "kind", F.lit(0)).unionByName(grams.withColumn("kind", F.length("part")))
-    counts = parts.groupBy("lang", "kind", "part").agg(F.sum("n").alias("n"))
-    totals = parts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
-    rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "part"))
-    top = counts.withColumn("rank", rank).where(
-        (F.col("rank") <= max_grams) | ((F.col("kind") == 0) & (F.col("rank") <= max_words)))
-    table = top.join(F.broadcast(totals), ["lang", "kind"]).select(
-        "lang", "part", F.log(F.col("n") / F.col("total")).alias("score")).toPandas()
+    lengths = F.sequence(F.lit(1), F.least(F.lit(LONGEST_GRAM), F.length(edged)))
+    grams = F.flatten(F.transform(lengths, lambda n: F.transform(
+        F.sequence(F.lit(1), F.length(edged) - n + 1), lambda i: F.substring(edged, i, n))))
+    parts = words.select("lang", F.lit(0).alias("kind"), F.concat(F.lit(" "), "word", F.lit(" ")).alias("part"), "n")
+    grams = words.select("lang", F.explode(grams).alias("part"), "n").select("lang", F.length("part").alias("kind"), "part", "n")
+    return parts.unionByName(grams).groupBy("lang", "kind", "part").agg(F.sum("n").alias("n"))
+
+
+def fit(labelled: DataFrame, max_texts: int = 20_000, word_share: float = 1e-6, gram_share: float = 1e-5) -> LanguageModel:
+    """Learn from ``text`` and ``lang``; rows without either are left out."""
+    rows = sample_rows(labelled.where("text is not null and lang is not null").select("text", "lang"), max_texts)
+    counts = stored(count_parts(rows), "language-parts")
+    totals = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
+    share = F.col("n") / F.col("total")
+    table = counts.join(F.broadcast(totals), ["lang", "kind"]).where(
+        share >= F.when(F.col("kind") == 0, word_share).otherwise(gram_share)).select("lang", "part", F.log(share).alias("score")).toPandas()
     languages = sorted(table["lang"].unique())
     row, names = table["part"].factorize()
     scores = np.full((len(names), len(languages)), PENALTY)

@@ -147,6 +147,32 @@ def test_languages_on_unseen_words():
     assert names == ["de", "en", "und", "und", "de"] and scores[2] == 0 and scores[0] > 0.9
 
 
+def test_language_counts_match_brute_force(spark):
+    texts = [("de", "a bcd, bcd!"), ("en", "Bcd " + "xy" * 45), ("en", "é"), ("de", "1 2")]
+    want = Counter()
+    for lang, text in texts:
+        for run in re.findall(r"[^\W\d_]+", text.lower()):
+            for word in (run[i : i + language.LONGEST_WORD] for i in range(0, len(run), language.LONGEST_WORD)):
+                want[lang, 0, f" {word} "] += 1
+                for n in range(1, language.LONGEST_GRAM + 1):
+                    for i in range(len(word) + 3 - n):
+                        want[lang, n, f"_{word}_"[i : i + n]] += 1
+    got = language.count_parts(spark.createDataFrame(texts, "lang string, text string")).collect()
+    assert {(r["lang"], r["kind"], r["part"]): r["n"] for r in got} == dict(want)
+
+
+def test_languages_of_new_texts_with_and_without_spaces(spark):
+    # Invented texts: random letters of three scripts, and one language that shares its letters with another.
+    rng = random.Random(6)
+    letters = {"zh": "的一是不了人我在有他这为之大来以个中上们", "th": "กขคงจชซญดตถทนบปผพฟมยรลวสห", "en": "etaoinshrdlu", "xx": "etaoinzqwxyj"}
+    gap = {"zh": "", "th": "", "en": " ", "xx": " "}
+    made = lambda lang: gap[lang].join("".join(rng.choices(letters[lang], k=rng.randint(2, 7))) for _ in range(60))
+    table = spark.createDataFrame([(i, made(lang), lang) for i, lang in enumerate(list(letters) * 40)], "doc_id int, text string, lang string")
+    model = language.fit(table.where("doc_id < 120"))
+    got = language.identify(table.where("doc_id >= 120"), model).join(table, "doc_id").collect()
+    assert len(got) == 40 and all(r["lang_pred"] == r["lang"] for r in got)
+
+
 def test_toxic_misspellings():
     texts, labels = [], []
     for i in range(300):
