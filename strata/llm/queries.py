@@ -32,11 +32,12 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in all documents, by a forest trained on findings whose form leaves no doubt."""
+    """Secrets in all documents, by a forest trained on their undoubted findings and on typical cases."""
     docs = documents(spark, data_dir)
     dictionary = secrets.common_words(docs)
     found = stored(secrets.candidates(docs), "candidates")
-    return secrets.judge(found, secrets.fit(secrets.label_by_format(found), dictionary), dictionary)
+    model = secrets.fit(secrets.label_by_format(found), dictionary, secrets.typical_findings(spark))
+    return secrets.judge(found, model, dictionary)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

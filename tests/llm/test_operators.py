@@ -288,6 +288,27 @@ def test_short_secrets_and_passphrases(spark):
     assert {r["doc_id"] for r in secrets.find_secrets(table, model, []).collect()} == {*range(60), 200, 201}
 
 
+def test_false_alarms_and_secrets_labelled_by_hand(spark):
+    # Invented values and credentials, made up for this test; none of these sentences is used in training.
+    rng = random.Random(12)
+    made = lambda digits: f"{rng.getrandbits(4 * digits):0{digits}x}"
+    uuid = lambda: "-".join(map(made, (8, 4, 4, 4, 12)))
+    public = [f"This was broken since commit {made(40)} of last week", f"Reverts revision {made(40)}.", f"md5 checksum {made(32)} of the image",
+              f"The session with request id {uuid()} timed out", f"uuid {uuid()} was seen twice", f"sha256 hash: {made(64)}",
+              f"compare the digest {made(64)} first", "the password must be changed", "call 0049 30 1234567890123456 now"]
+    private = [f"well, the token is {made(40)} since monday", f"my api key is {made(32)}", f"log in with password {made(20)} please",
+               f"Authorization: Bearer {made(40)}", f"export API_TOKEN={made(40)}", f"client secret: {uuid()}",
+               'password = "Tr0ub4dor&3"', f"secret key {made(64)} leaked"]
+    corpus = [(i, f"the word password={made(20)} is here") for i in range(1_000, 1_040)]
+    corpus += [(i, f"write to {rng.randrange(10**15, 10**16)} about it") for i in range(2_000, 2_040)]
+    table = docs(spark, corpus + list(enumerate(public)) + list(enumerate(private, 100)))
+    words = secrets.common_words(table)
+    found = secrets.candidates(table)
+    model = secrets.fit(secrets.label_by_format(found.where("doc_id >= 1000")), words, secrets.typical_findings(spark))
+    got = {r["doc_id"] for r in secrets.judge(found, model, words).where("doc_id < 1000").collect()}
+    assert got == set(range(100, 100 + len(private)))
+
+
 @pytest.mark.parametrize("run", [
     exact_dedup.label_duplicates, near_dedup.group_near_duplicates, repeats.remove_repeats, licenses.find_licenses,
     secrets.candidates, lambda d: language.identify(d, language.fit(d)),
