@@ -35,6 +35,8 @@ LINK = r"(?i)^(?:[=:]+>?|is)$"
 #: A word; a quoted value assigned to a cue word is one, with its spaces.
 WORD = r"[^\s\"']++(?!\S)|" + "|".join(rf"(?:[^\s\"'=:]*[=:]+)?{q}(?<=(?:{CUES})[\w-]{{0,30}}[\"']?\s{{0,3}}[=:]{{1,2}}\s{{0,3}}{q})[^{q}\n]*{q}\S*"
                 for q in "\"'") + r"|\S+"
+#: Only in texts with this does ``WORD`` differ from plain words, which are much faster to find.
+QUOTED = r"[=:]\s{0,3}[\"']"
 #: Words by which a long value is named as something public.
 PUBLIC = (r"(?i)commit|revision|\brev\b|merge|sha-?\d|md5|checksum|digest|hash|fingerprint|uuid|guid|etag|\bids?\b|_id\b|build|version|"
           r"order|invoice|ticket|request|trace|isbn|serial|tracking")
@@ -65,13 +67,19 @@ TYPICAL = [
 
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``word`` (its number in the text), ``finding`` and the words ``before`` and ``after`` it."""
-    words = id_and_text(docs).select("doc_id", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    split_by = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    words = id_and_text(docs).select(
+        "doc_id", F.when(F.col("text").rlike(QUOTED), split_by(WORD)).otherwise(split_by(r"\S+")).alias("words"),
+        F.col("text").rlike(CUES).alias("cued"))
     word = lambda i: F.get("words", i)
     long = lambda i: (F.length(word(i)) >= MIN_CHARS) & word(i).rlike("[0-9]")
     follows = lambda i: word(i - 1).rlike(CUE_WORD) | (word(i - 1).rlike(LINK) & word(i - 2).rlike(CUE_WORD))
     named = lambda i: word(i).rlike(ASSIGNED + r"[^\s=:]") | (F.coalesce(follows(i), F.lit(False)) & ~word(i).rlike(LINK))
-    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1, F.lit(1)), lambda i: long(i) | named(i))
-    at = F.when(F.size("words") > 0, at)
+    # Only a word that holds a cue, or one of the two after it, can be named: few words meet the slow patterns.
+    numbers = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1, F.lit(1)))
+    words = words.withColumn("marked", F.filter(numbers, lambda i: long(i) | (F.col("cued") & word(i).rlike(CUES))))
+    near = F.array_distinct(F.flatten(F.transform("marked", lambda i: F.array(i, i + 1, i + 2))))
+    at = F.filter(near, lambda i: (i < F.size("words")) & (long(i) | named(i)))
     found = F.transform(at, lambda i: F.struct(
         i.alias("word"), F.get("words", i).alias("finding"),
         F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"),
@@ -151,7 +159,7 @@ def fit(labelled: DataFrame, dictionary: list[str], typical: DataFrame | None =
     rows = rows if typical is None else rows.unionByName(typical)
     if rows.select("label").distinct().count() < 2:
         return None
-    rows = with_features(rows, dictionary)
+    rows = stored(with_features(rows, dictionary).select("label", *FEATURES), "finding-features")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     return PipelineModel([assembler, forest.fit(assembler.transform(rows))])
