@@ -39,8 +39,9 @@ def uncommitted_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.uncommitted_rows(tables.raw_orders(spark, data_dir), tables.table_snapshots(spark, data_dir))
 
 
-def silver_orders(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None) -> DataFrame:
-    return orders.clean_orders(bronze_orders(spark, data_dir), runtime.run_time(now))
+def silver_orders(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None, *source: str) -> DataFrame:
+    """Silver orders, with the bronze columns named in ``source`` beside them."""
+    return orders.clean_orders(bronze_orders(spark, data_dir), runtime.run_time(now), *source)
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:

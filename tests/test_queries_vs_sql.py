@@ -17,6 +17,7 @@ CASES = [
     (orders.sales_financial_kpis, orders.SALES_FINANCIAL_KPIS_SQL, ("last_calculated_at",)),
     (orders.order_status_moves, orders.ORDER_STATUS_MOVES_SQL, ()),
     (sales.monthly_sales, sales.MONTHLY_SALES_SQL, ()),
+    (sales.customer_cohorts, sales.CUSTOMER_COHORTS_SQL, ()),
     (orders.check_positive_amounts, orders.CHECK_POSITIVE_AMOUNTS_SQL, ()),
     (orders.check_duplicate_order_ids, orders.CHECK_DUPLICATE_ORDER_IDS_SQL, ()),
     (orders.orders_quality_gate, orders.ORDERS_QUALITY_GATE_SQL, ()),

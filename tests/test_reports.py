@@ -104,3 +104,16 @@ def test_months_channels_and_half_cents(spark):
         (feb, "TOYS", "workbook", 1, 1.0), (None, "TOYS", "workbook", 1, 0.0)}
     nothing = silver.where("amount IS NULL")
     assert sales.monthly_sales(nothing, workbook.limit(0)).collect()[0]["total_sales"] is None
+
+
+def test_customers_who_come_back_are_counted_by_month(spark):
+    at = lambda month, day=1: dt.datetime(2026, month, day, 23, 59, tzinfo=dt.timezone.utc)
+    bought = [(" Ann@x", 1.005, at(1, 31)), ("ann@X\t", 2.0, at(1)), ("ann@x", None, at(3)),  # one customer, away in February
+              ("bo@x", 5.0, at(1)), ("bo@x", 7.0, at(3, 31)), ("cy@x", None, at(3)),
+              (None, 9.0, at(1)), (" ", 9.0, at(1)), ("dee@x", 9.0, None)]
+    rows = [(i, 1, f"O{i}", "n", email, "C", amount, "Card", "SHIPPED", time, T0) for i, (email, amount, time) in enumerate(bought)]
+    rows += [(90, 1, "O90", "n", "ann@x", "C", 50.0, "Card", "PLACED", at(2), T0),
+             (91, 1, "O3", "n", "bo@x", "C", 4.0, "Card", "SHIPPED", at(1), day(1))]  # delivered again, with another amount
+    silver = orders.clean_orders(spark.createDataFrame(rows, schemas.RAW_ORDERS), T0, "customer_email")
+    assert sorted(tuple(r) for r in sales.customer_cohorts(silver).collect()) == [
+        (dt.date(2026, 1, 1), 0, 2, 2, 7.01), (dt.date(2026, 1, 1), 2, 2, 2, 7.0), (dt.date(2026, 3, 1), 0, 1, 1, None)]
